@@ -11,15 +11,21 @@ WITHHELD = "D"
 
 # Eighteen digits always fit a bigint, and nine an int.
 WHOLE_NUMBER = r"^-?[0-9]{1,18}\z"
-CODE = r"^[0-9]{1,9}\z"
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_CODE = r"^ *+[0-9]{1,9} *+\z"
+# A whole number between spaces, with dollar signs and commas anywhere and the mark as a digit.
+_MEASURE = rf"^[ $,]*+-?(?:[$,]*+[0-9{WITHHELD}]){{1,18}}+[ $,]*+\z"
 
 
-def parse_measure(cell: Column) -> Column:
-    """``$1,234``, ``-$5`` or ``1,204`` as a bigint. A withheld figure counts as 0."""
+def is_measure(cell: Column) -> Column:
+    """Whether the cell is an amount or count such as ``$1,234``, ``-$5``, ``1,204`` or ``D``."""
+    return cell.isNotNull() & cell.rlike(_MEASURE)
+
+
+def measure_value(cell: Column) -> Column:
+    """A cell that passes `is_measure` as a bigint. A withheld figure counts as 0."""
     digits = F.replace(F.replace(cell, F.lit("$")), F.lit(","))
-    digits = F.trim(F.replace(digits, F.lit(WITHHELD), F.lit("0")))
-    return F.regexp_extract(digits, WHOLE_NUMBER, 0).try_cast("bigint")
+    return F.replace(digits, F.lit(WITHHELD), F.lit("0")).try_cast("bigint")
 
 
 def is_withheld(cell: Column) -> Column:
@@ -29,7 +35,7 @@ def is_withheld(cell: Column) -> Column:
 
 def parse_code(cell: Column) -> Column:
     """A sector code or sector level as an int."""
-    return F.regexp_extract(F.trim(cell), CODE, 0).try_cast("int")
+    return F.when(cell.rlike(_CODE), cell.cast("int"))
 
 
 def parse_chart_value(cell: Column) -> Column:

@@ -4,6 +4,7 @@ Every repetition in these patterns is possessive. Java then matches it in a loop
 recursing, so a very long cell or page cannot overflow the stack.
 """
 
+import json
 import re
 import sys
 from html.entities import html5
@@ -11,19 +12,43 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import bind, constant
-
 _NAME_END = r"(?=[\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = rf"</?[A-Za-z!?]{_REST_OF_TAG}"
 _HIDDEN = rf"<(?=[!sS])(?is:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
-_ENTITY = r"^&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
-_REPLACEMENT_CHARACTER = "\ufffd"
+_ENTITY_OR_TEXT = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?|[^&]++|&"
 # Spark searches a map from its start, so the entities for Latin text come first.
-_NAMED_ENTITIES = dict(sorted(html5.items(), key=lambda entity: entity[1]))
+_NAMED_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
 # HTML reads the numbers 128 to 159 as Windows-1252, not as control characters.
-_WINDOWS_CHARACTERS = [bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)]
+_WINDOWS_CHARACTERS = "".join(
+    bytes([number]).decode("cp1252", "ignore") or chr(number) for number in range(128, 160)
+)
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The decoder is SQL text because building it call by call takes longer than decoding a small table.
+_CODE_POINT = r"""
+    try_cast(coalesce(conv(regexp_extract(token, '^&#[xX]0*([0-9a-fA-F]{1,6});?$'), 16, 10),
+                      regexp_extract(token, '^&#0*([0-9]{1,7});?$')) AS int)"""
+_CHARACTER = f"""n -> CASE
+    WHEN n >= 128 AND n < 160 THEN substr('{_WINDOWS_CHARACTERS}', n - 127, 1)
+    WHEN n > 0 AND n < {0xD800} OR n > {0xDFFF} AND n <= {sys.maxunicode}
+        THEN decode(X'0000FEFF' || unhex(lpad(hex(n), 8, '0')), 'UTF-32')
+    ELSE '\N{REPLACEMENT CHARACTER}' END"""
+_DECODED_TOKEN = f"""token -> CASE
+    WHEN NOT startswith(token, '&') THEN token
+    WHEN startswith(token, '&#') THEN transform(array({_CODE_POINT}), {_CHARACTER})[0]
+    ELSE coalesce(
+        from_json({_sql_text(json.dumps(_NAMED_ENTITIES))}, 'map<string, string>')[token], token)
+    END"""
+_DECODED_TEXT = f"""text -> CASE
+    WHEN NOT contains(text, '&') THEN text
+    ELSE array_join(transform(regexp_extract_all(text, '{_ENTITY_OR_TEXT}', 0), {_DECODED_TOKEN}), '')
+    END"""
 
 
 def _tag_name(tags: tuple[str, ...]) -> str:
@@ -66,44 +91,18 @@ def table_rows(html: Column) -> Column:
     return F.transform(elements(visible(html), "tr"), lambda row: elements(row, "td", "th"))
 
 
+def texts_of(pieces: Column) -> Column:
+    """What a reader sees of each piece of markup: tags removed, white space kept.
+
+    Named and numeric entities are decoded once, so ``&amp;lt;`` gives ``&lt;``.
+    """
+
+    def without_tags(piece: Column) -> Column:
+        return F.when(piece.contains("<"), F.regexp_replace(piece, _ANY_TAG, "")).otherwise(piece)
+
+    return F.call_function("transform", F.transform(pieces, without_tags), F.expr(_DECODED_TEXT))
+
+
 def text_of(markup: Column) -> Column:
-    """What a reader sees of some markup: tags removed, entities decoded, white space kept."""
-    return bind(
-        F.when(markup.contains("<"), F.regexp_replace(markup, _ANY_TAG, "")).otherwise(markup),
-        decode_entities,
-    )
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode named and numeric entities once, so ``&amp;lt;`` gives ``&lt;``."""
-    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
-
-
-def _decode_leading_entity(piece: Column) -> Column:
-    def decoded(entity: Column) -> Column:
-        character = (
-            F.when(entity.startswith("#"), bind(_code_point(entity), _character))
-            .when(entity != "", constant(_NAMED_ENTITIES, "map<string,string>")[entity])
-        )
-        return F.concat(character, F.substr(piece, F.length(entity) + 2))
-
-    return F.coalesce(bind(F.regexp_extract(piece, _ENTITY, 1), decoded), piece)
-
-
-def _code_point(entity: Column) -> Column:
-    """The number in ``#233;`` or ``#xE9;``; null if it has too many digits to be a character."""
-    decimal = F.regexp_extract(entity, r"^#0*([0-9]{1,7});?\z", 1)
-    hexadecimal = F.regexp_extract(entity, r"^#[xX]0*([0-9a-fA-F]{1,6});?\z", 1)
-    return F.coalesce(F.conv(hexadecimal, 16, 10), decimal).try_cast("int")
-
-
-def _character(code_point: Column) -> Column:
-    byte_order_mark = F.lit("0000FEFF")
-    utf32 = F.unhex(F.concat(byte_order_mark, F.lpad(F.hex(code_point), 8, "0")))
-    is_character = code_point.between(1, sys.maxunicode) & ~code_point.between(0xD800, 0xDFFF)
-    return F.coalesce(
-        F.get(constant(_WINDOWS_CHARACTERS, "array<string>"), code_point - 128),
-        F.when(is_character, F.decode(utf32, "UTF-32")),
-        F.lit(_REPLACEMENT_CHARACTER),
-    )
+    """`texts_of` for a single piece of markup."""
+    return texts_of(F.array(markup))[0]

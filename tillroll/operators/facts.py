@@ -1,9 +1,9 @@
 """From raw text rows to typed facts, and the rows and cells that cannot be typed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import is_withheld, parse_code, parse_measure
+from tillroll.functions.amounts import is_measure, is_withheld, measure_value, parse_code
 from tillroll.functions.periods import period_grain, period_start
 from tillroll.functions.places import STATE, clean_location_name, is_statewide
 from tillroll.operators.counties import counties_by_report
@@ -16,6 +16,8 @@ FACT_COLUMNS = (
     "county_name", "datetyp", "date", "naics_typ", "naics", "sales", "units",
 )
 
+_MEASURES = ("total_taxable", "units")
+
 
 class InvalidMeasureError(ValueError):
     """A strict load met an amount or a count that is no whole number."""
@@ -33,18 +35,17 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     A code or period label that cannot be read gives null and keeps its row. A withheld amount
     is 0 with ``is_suppressed`` set.
     """
-    typed = raw.withColumns(
+    return raw.where(_has_valid_measures()).withColumns(
         {
             "datetyp": period_grain(F.col("year_label")),
             "date": period_start(F.col("year_label")),
             "naics_typ": parse_code(F.col("naicstyp")),
             "naics": parse_code(F.col("naics")),
-            "sales": parse_measure(F.col("total_taxable")),
-            "units": parse_measure(F.col("units")),
+            "sales": measure_value(F.col("total_taxable")),
+            "units": measure_value(F.col("units")),
             "is_suppressed": is_withheld(F.col("total_taxable")),
         }
     )
-    return typed.where(F.col("sales").isNotNull() & F.col("units").isNotNull())
 
 
 def clean_facts(raw: DataFrame) -> DataFrame:
@@ -54,45 +55,38 @@ def clean_facts(raw: DataFrame) -> DataFrame:
     return facts.withColumn("state", F.lit(STATE)).select(*FACT_COLUMNS)
 
 
-def invalid_measures(raw: DataFrame) -> DataFrame:
-    """The location rows that `clean_facts` leaves out, unchanged, with a ``reason``."""
-    bad_sales = parse_measure(F.col("total_taxable")).isNull()
-    bad_units = parse_measure(F.col("units")).isNull()
-    reason = F.concat_ws(
-        ", ", F.when(bad_sales, "invalid total_taxable"), F.when(bad_units, "invalid units")
-    )
-    return raw.where(~is_statewide() & (bad_sales | bad_units)).withColumn("reason", reason)
-
+def rejected_rows(raw: DataFrame, need_key: bool = False) -> DataFrame:
+    """The location rows that `clean_facts` leaves out, unchanged, with the ``reason``.
 
-def incomplete_keys(raw: DataFrame) -> DataFrame:
-    """The location rows with valid measures but no period or no sector, with a ``reason``."""
-    is_valid = (
-        parse_measure(F.col("total_taxable")).isNotNull()
-        & parse_measure(F.col("units")).isNotNull()
-    )
-    lacks_key = period_start(F.col("year_label")).isNull() | parse_code(F.col("naics")).isNull()
-    rows = raw.where(~is_statewide() & lacks_key & is_valid)
-    return rows.withColumn("reason", F.lit("incomplete key"))
+    With ``need_key``, also those that name no figure for lack of a period or a sector.
+    """
+    checks = _cell_checks()
+    fields = list(checks) if need_key else _MEASURES
+    reason = F.concat_ws(", ", *(F.when(~checks[field], f"invalid {field}") for field in fields))
+    return raw.where(~is_statewide()).withColumn("reason", reason).where(F.col("reason") != "")
 
 
 def untyped_cells(raw: DataFrame) -> DataFrame:
     """One finding for each delivered row and cell that cannot be typed, with the row's copies."""
-    parsers = {
-        "total_taxable": parse_measure,
-        "units": parse_measure,
-        "naics": parse_code,
-        "year_label": period_start,
-    }
     findings = [
-        F.when(
-            parse(F.col(field)).isNull(),
-            F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value")),
-        )
-        for field, parse in parsers.items()
+        F.when(~passes, F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value")))
+        for field, passes in _cell_checks().items()
     ]
     return (
-        raw.select(*ROW_IDENTITY, F.inline(F.array(*findings)))
-        .where(F.col("field").isNotNull())
+        raw.where(F.coalesce(*findings).isNotNull())
+        .select(*ROW_IDENTITY, F.inline(F.array_compact(F.array(*findings))))
         .groupBy(*ROW_IDENTITY, "field", "raw_value")
         .agg(F.count("*").alias("n_copies"))
     )
+
+
+def _has_valid_measures() -> Column:
+    return is_measure(F.col("total_taxable")) & is_measure(F.col("units"))
+
+
+def _cell_checks() -> dict[str, Column]:
+    return {
+        **{field: is_measure(F.col(field)) for field in _MEASURES},
+        "naics": parse_code(F.col("naics")).isNotNull(),
+        "year_label": period_start(F.col("year_label")).isNotNull(),
+    }

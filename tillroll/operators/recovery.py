@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import index_of, skip, take_while
-from tillroll.functions.markup import closing_tag, open_elements, opening_tag, text_of, visible
+from tillroll.functions.markup import closing_tag, open_elements, opening_tag, texts_of, visible
 from tillroll.operators.reports import EMPTY, ERROR, REPORT_HEADERS, is_loaded, parse_reports
 
 _CELL = ("td", "th")
 _ROW_END = f"{closing_tag('tr', 'table', 'body', 'html')}|{opening_tag('table')}"
-_PADDING = r"^[\s ]++|(?<![\s ])[\s ]++\z"
+_PADDING = r"^[\s\h]++|(?<![\s\h])[\s\h]++\z"
 _HEADER_KEYS = [header.lower() for header in REPORT_HEADERS]
 
 
@@ -27,7 +27,7 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
     tables = _tolerant_tables(pages).withColumn("defect", _defect())
     irregular_rows = F.when(F.col("defect").isNotNull(), F.col("rows"))
     rows = tables.select("*", F.posexplode(irregular_rows).alias("row_pos", "cells")).withColumn(
-        "texts", F.transform("places", lambda place: _trimmed_text(F.col("cells")[place]))
+        "texts", _trimmed_texts(F.transform("places", lambda place: F.col("cells")[place]))
     )
     cells = [F.col("texts")[i].alias(name) for i, name in enumerate(REPORT_HEADERS.values())]
     tags = ["location_name", "location_id", "naicstyp", "defect", "n_ingested"]
@@ -36,14 +36,19 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
 
 def _tolerant_tables(pages: DataFrame) -> DataFrame:
     """The strict verdict on each page, with its data ``rows`` and the ``places`` of the headers."""
-    markup, grid, header = F.col("markup"), F.col("grid"), F.col("header")
+    markup, rows, grid, header = map(F.col, ["markup", "row_markup", "grid", "header"])
     is_answer = ~F.col("status").isin(ERROR, EMPTY)
+    is_cut_off = ~markup.rlike(closing_tag("body", "html")) & _has_unclosed("table")
+    # Most pages were read up to their footer or last row, and need no second look at their cells.
+    next_row = F.get(rows, F.col("n_rows") + 1)
+    was_read_whole = is_loaded() & (next_row.isNull() | (F.size(_cells(next_row)) == 1))
     below_header = take_while(skip(grid, F.col("header_pos") + 1), lambda row: F.size(row) != 1)
     return (
         parse_reports(pages.withColumn("markup", visible(F.col("html"))))
         .withColumn("n_ingested", F.when(is_loaded(), F.col("n_rows")).otherwise(0))
+        .withColumn("is_cut_off", is_cut_off)
         .withColumn("row_markup", F.when(is_answer, open_elements(markup, "tr")))
-        .withColumn("grid", _cell_grid(F.col("row_markup"), markup))
+        .withColumn("grid", F.when(F.col("is_cut_off") | ~was_read_whole, _cell_grid(rows, markup)))
         .withColumn("header_pos", index_of(F.transform(grid, _is_header), True))
         .withColumn("header", _header_keys(F.get(grid, F.col("header_pos"))))
         .withColumn("places", F.transform(F.lit(_HEADER_KEYS), lambda key: index_of(header, key)))
@@ -56,15 +61,19 @@ def _cell_grid(rows: Column, markup: Column) -> Column:
     cell_is_closed = last_row.rlike(rf"{_ROW_END}|{closing_tag(*_CELL)}\s*+(?:</?[tTrR]*+)?\z")
     is_cut_short = markup.endswith(last_row) & ~cell_is_closed
     whole_rows = F.when(is_cut_short, F.slice(rows, 1, F.size(rows) - 1)).otherwise(rows)
-    return F.transform(whole_rows, lambda row: open_elements(F.split(row, _ROW_END, 2)[0], *_CELL))
+    return F.transform(whole_rows, _cells)
 
 
-def _trimmed_text(cell: Column) -> Column:
-    return F.regexp_replace(text_of(cell), _PADDING, "")
+def _cells(row: Column) -> Column:
+    return open_elements(F.split(row, _ROW_END, 2)[0], *_CELL)
+
+
+def _trimmed_texts(cells: Column) -> Column:
+    return F.transform(texts_of(cells), lambda text: F.regexp_replace(text, _PADDING, ""))
 
 
 def _header_keys(cells: Column) -> Column:
-    return F.transform(cells, lambda cell: F.lower(_trimmed_text(cell)))
+    return F.transform(_trimmed_texts(cells), F.lower)
 
 
 def _is_header(cells: Column) -> Column:
@@ -73,17 +82,16 @@ def _is_header(cells: Column) -> Column:
     return ~shows_amount & (F.size(F.array_except(F.lit(_HEADER_KEYS), _header_keys(cells))) == 0)
 
 
-def _defect() -> Column:
-    markup = F.col("markup")
+def _has_unclosed(*tags: str) -> Column:
+    opened = F.regexp_count("markup", F.lit(opening_tag(*tags)))
+    return opened > F.regexp_count("markup", F.lit(closing_tag(*tags)))
 
-    def unclosed(*tags: str) -> Column:
-        opened = F.regexp_count(markup, F.lit(opening_tag(*tags)))
-        return opened > F.regexp_count(markup, F.lit(closing_tag(*tags)))
 
+def _defect() -> Column:
     return (
-        F.when(~markup.rlike(closing_tag("body", "html")) & unclosed("table"), "cut_off")
-        .when(F.size("rows") <= F.col("n_rows"), None)
-        .when(unclosed("tr", *_CELL), "omitted_closing_tags")
+        F.when(F.col("is_cut_off"), "cut_off")
+        .when(F.col("rows").isNull() | (F.size("rows") <= F.col("n_rows")), None)
+        .when(_has_unclosed("tr", *_CELL), "omitted_closing_tags")
         .when(F.col("header_pos") > 0, "layout_table")
         .when(F.col("location_name").isNull(), "no_location")
         .when(F.col("n_rows") == 0, "irregular_header")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import bind, index_of, skip, take_while
-from tillroll.functions.markup import decode_entities, table_rows, text_of
+from tillroll.functions.arrays import index_of, skip, take_while
+from tillroll.functions.markup import table_rows, text_of, texts_of
 from tillroll.functions.urls import requested_level, requested_location
 from tillroll.operators.rows import greatest_per_key
 
@@ -49,7 +49,7 @@ def has_no_records(html: Column) -> Column:
 def report_location(html: Column) -> Column:
     """The location that a report names; null if it names none."""
     name = F.regexp_extract(html, rf"\Q{LOCATION_MARK}\E([^<]*+)", 1)
-    return F.when(html.contains(LOCATION_MARK), bind(name, decode_entities))
+    return F.when(html.contains(LOCATION_MARK), text_of(name))
 
 
 def parse_reports(pages: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -69,7 +69,7 @@ def parse_reports(pages: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     tables = (
         pages.withColumn("rejection", rejection)
         .withColumn("grid", F.when(F.col("rejection").isNull(), table_rows(html)))
-        .withColumn("header", F.transform(F.get(grid, 0), text_of))
+        .withColumn("header", texts_of(F.get(grid, 0)))
         .withColumn("rows", take_while(skip(grid, 1), lambda row: F.size(row) == REPORT_WIDTH))
     )
 
@@ -114,7 +114,7 @@ def report_rows(parsed: DataFrame, *extra_columns: str) -> DataFrame:
     rows = (
         parsed.withColumn("places", places)
         .select("page_id", "location_seq", *tags, "places", each_row)
-        .withColumn("texts", F.transform("places", lambda place: text_of(F.col("cells")[place])))
+        .withColumn("texts", texts_of(F.transform("places", lambda place: F.col("cells")[place])))
     )
     cells = [F.col("texts")[i].alias(name) for i, name in enumerate(REPORT_HEADERS.values())]
     return rows.select("page_id", "row_pos", "location_seq", *cells, *tags)
@@ -132,7 +132,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
     data_rows = take_while(skip(grid, 1), lambda row: F.size(row) == F.size(top_row))
     return (
         pages.select("page_id", table_rows(F.col("html")).alias("grid"))
-        .select("page_id", "grid", F.transform(top_row, text_of).alias("headers"))
+        .select("page_id", "grid", texts_of(top_row).alias("headers"))
         .select("page_id", "headers", F.posexplode(data_rows).alias("row_pos", "cells"))
         .select("page_id", "headers", "row_pos", F.posexplode("cells").alias("col_pos", "markup"))
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.markup import table_rows, text_of
+from tillroll.functions.markup import table_rows, texts_of
 
 # The list has a header and this many sectors; it lacks the code for other government filers.
 LISTED_SECTORS = 20
@@ -48,7 +48,7 @@ def _listed_sectors(pages: DataFrame) -> DataFrame:
         .limit(1)
     )
     rows = latest.select(F.posexplode(F.slice("grid", 2, LISTED_SECTORS)).alias("pos", "cells"))
-    rows = rows.select("pos", F.transform("cells", text_of).alias("texts"))
+    rows = rows.select("pos", texts_of(F.col("cells")).alias("texts"))
 
     code, name = F.get("texts", 0), F.get("texts", 1)
     low, high = F.substring(code, 1, 2).try_cast("int"), F.substring(code, -2, 2).try_cast("int")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_where
-from tillroll.functions.arrays import constant
 from tillroll.functions.periods import (
     ANNUAL,
     EXTRA_PERIODS,
@@ -14,9 +13,9 @@ from tillroll.functions.periods import (
     YEARS,
     calendar_year,
     period_tokens,
-    token_period,
 )
 from tillroll.functions.places import is_statewide, opened_county
+from tillroll.operators.coverage import missing_periods
 from tillroll.operators.facts import ROW_IDENTITY, typed_rows
 from tillroll.operators.forms import FIRST_LOCATION_POS, LAST_LOCATION_POS, listed_locations
 from tillroll.operators.joins import lookup_join
@@ -113,28 +112,7 @@ def find_missing_periods(
 
     ``is_interior`` tells a hole in a series from a location that starts late or ends early.
     """
-    periods = sorted({(*token_period(token), token) for token in period_tokens(years, extra_periods)})
-    expected = constant(
-        [{"token": token, "datetyp": grain, "period_start": day} for grain, day, token in periods],
-        "array<struct<token: string, datetyp: string, period_start: date>>",
-    )
-    calendar = spark.range(1, numPartitions=1).select(F.inline(expected))
-    present = F.when(all_known("token"), F.struct(*calendar.columns))
-    locations = (
-        read_facts(spark, input_dir)
-        # One row for each requested period.
-        .join(F.broadcast(calendar), ["datetyp", "period_start"], "left")
-        .groupBy("location_id")
-        .agg(F.collect_set(present).alias("present"))
-    )
-    missing = locations.select("*", F.inline(F.array_except(expected, "present")))
-
-    same_grain = F.filter("present", lambda period: period["datetyp"] == F.col("datetyp"))
-    days = same_grain["period_start"]
-    is_interior = F.col("period_start").between(F.array_min(days), F.array_max(days))
-    return missing.select(
-        "location_id", *calendar.columns, F.coalesce(is_interior, F.lit(False)).alias("is_interior")
-    )
+    return missing_periods(read_facts(spark, input_dir), period_tokens(years, extra_periods))
 
 
 def find_misassigned_locations(

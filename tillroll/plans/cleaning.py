@@ -9,8 +9,8 @@ from tillroll.operators.csv_documents import slice_records, whole_records
 from tillroll.operators.facts import (
     InvalidMeasureError,
     clean_facts,
-    invalid_measures,
     location_rows,
+    rejected_rows,
     untyped_cells,
 )
 from tillroll.operators.sectors import with_labels
@@ -34,7 +34,7 @@ def build_facts(
     such a row stops the job before it writes anything.
     """
     raw = read_table(spark, input_dir, "slice_rows")
-    if strict and (row := invalid_measures(raw).first()):
+    if strict and (row := rejected_rows(raw).first()):
         raise InvalidMeasureError(
             f"{row.reason} in row {row.row_pos} of report {row.location_seq}: "
             f"total_taxable={row.total_taxable!r}, units={row.units!r}"
@@ -47,7 +47,7 @@ def write_facts(raw: DataFrame, sectors: DataFrame, folder: str) -> DataFrame:
     facts, _ = side_by_side(
         raw.sparkSession,
         lambda: write_table(with_labels(clean_facts(raw), sectors), f"{folder}/facts"),
-        lambda: write_table(invalid_measures(raw), f"{folder}/rejected_rows"),
+        lambda: write_table(rejected_rows(raw), f"{folder}/rejected_rows"),
     )
     return facts
 

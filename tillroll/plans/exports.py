@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.periods import ANNUAL, GRAINS
 from tillroll.functions.places import is_statewide
 from tillroll.operators import totals
-from tillroll.operators.facts import clean_facts, invalid_measures
+from tillroll.operators.facts import clean_facts, rejected_rows
 from tillroll.operators.ordering import RangeWindow
 from tillroll.operators.reshape import occurring_labels, pivot_mean, wide_cells, wide_table
 from tillroll.operators.sectors import SECTOR_CODES
@@ -27,29 +27,27 @@ def publish_totals(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, input_dir, "slice_rows")
-    published, _ = side_by_side(
+    facts, sectors, _ = side_by_side(
         spark,
-        lambda: write_county_exports(clean_facts(raw), read_sectors(spark, input_dir), folder),
-        lambda: write_table(invalid_measures(raw), f"{folder}/rejected_rows"),
+        lambda: clean_facts(raw),
+        lambda: checkpointed(read_sectors(spark, input_dir)),
+        lambda: write_table(rejected_rows(raw), f"{folder}/rejected_rows"),
     )
-    return published
+    return write_county_exports(facts, sectors, folder)
 
 
 def write_county_exports(facts: DataFrame, sectors: DataFrame, folder: str) -> DataFrame:
     """Write the four county exports from one pass over the facts, and return their rows."""
-    spark = facts.sparkSession
-    finest, sectors = side_by_side(
-        spark,
-        partial(checkpointed, totals.finest_totals(totals.countable_facts(facts))),
-        partial(checkpointed, sectors),
-    )
+    finest = totals.finest_totals(totals.countable_facts(facts))
 
     def write(export: totals.Export) -> DataFrame:
         rows = _write_export(totals.export_totals(finest, export, sectors), export, folder)
         detail = "sector" if export.by_sector else "all"
         return rows.withColumns({"detail": F.lit(detail), "datetyp": F.lit(export.grain)})
 
-    written = side_by_side(spark, *(partial(write, export) for export in totals.COUNTY_EXPORTS))
+    with cached(finest):
+        writes = [partial(write, export) for export in totals.COUNTY_EXPORTS]
+        written = side_by_side(facts.sparkSession, *writes)
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
     code = F.when(F.col("detail") == "sector", F.col("naics")).cast("int").alias("naics")
     return rows.select(

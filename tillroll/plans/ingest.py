@@ -44,15 +44,10 @@ def ingest_reports(
     Writes the rows to ``slices`` of at most ``max_rows`` and one status per page to
     ``page_statuses``. A bad page gets a status and gives no rows.
     """
-    parsed = read_parsed_reports(spark, input_dir, min_rows)
-    return write_ingest(parsed, output_folder(spark, output_dir), max_rows)
-
-
-def write_ingest(parsed: DataFrame, folder: str, max_rows: int) -> DataFrame:
-    """Write the slices and statuses of parsed pages from one parse, and return the rows."""
-    with cached(parsed):
+    folder = output_folder(spark, output_dir)
+    with cached(read_parsed_reports(spark, input_dir, min_rows)) as parsed:
         rows, _ = side_by_side(
-            parsed.sparkSession,
+            spark,
             lambda: write_csv(report_rows(parsed), f"{folder}/slices", max_rows),
             lambda: write_table(page_statuses(parsed), f"{folder}/page_statuses"),
         )
@@ -132,12 +127,18 @@ def compile_slice_files(
 ) -> DataFrame:
     """Read CSV slices with differing headers as one raw table in which every value stays text.
 
-    The slices are those of the input table, or the files in ``csv_dir``. Records with the wrong
-    field count go to ``ragged_records``.
+    The slices are those of the input table, or the files in ``csv_dir``. Writes ``raw_rows``, and
+    to ``ragged_records`` the records with the wrong field count.
     """
-    records = slice_records(read_csv_documents(spark, input_dir, "slice_files", "slice_no", csv_dir))
-    write_table(ragged_records(records), f"{output_folder(spark, output_dir)}/ragged_records")
-    return whole_records(records)
+    folder = output_folder(spark, output_dir)
+    files = read_csv_documents(spark, input_dir, "slice_files", "slice_no", csv_dir)
+    with cached(slice_records(files)) as records:
+        rows, _ = side_by_side(
+            spark,
+            lambda: write_table(whole_records(records), f"{folder}/raw_rows"),
+            lambda: write_table(ragged_records(records), f"{folder}/ragged_records"),
+        )
+    return rows
 
 
 def write_bounded_slices(

@@ -8,17 +8,18 @@ from tillroll.operators.stacking import stack_points, total_bars
 from tillroll.operators.totals import COUNTY_SECTOR_ANNUAL
 from tillroll.plans.cleaning import write_facts
 from tillroll.plans.exports import chart_totals, write_county_exports
-from tillroll.plans.ingest import write_ingest
-from tillroll.plans.inputs import read_parsed_reports, read_sectors
+from tillroll.plans.ingest import ingest_reports
+from tillroll.plans.inputs import read_sectors
 from tillroll.sources.csv_files import SLICE_ROWS, read_csv, write_csv
 from tillroll.sources.stages import Stages, files_fingerprint
 from tillroll.sources.tables import table_path
-from tillroll.sources.workspace import output_folder
+from tillroll.sources.workspace import cached, output_folder, write_table
 
 _INPUT_TABLES = ("report_pages", "sector_pages", "sector_labels")
 _COUNTY_SECTOR_SCHEMA = (
     "county_name string, short_names string, naics int, date date, sales bigint, units bigint"
 )
+_POINT_COLUMNS = ("county", "x", "z", "series_idx", "y", "y0", "y1")
 
 
 def run_pages_to_chart(
@@ -30,34 +31,46 @@ def run_pages_to_chart(
 ) -> DataFrame:
     """Go from stored report pages to stacked annual sales by sector for each county and the state.
 
-    Only the newest loaded page of each location counts. The stages write ``page_statuses`` and
-    ``slices``; ``facts`` and ``rejected_rows``; the four county exports; and ``wide``. Each reads
-    what the one before wrote, so a rerun on unchanged input starts at the first unfinished stage.
+    Only the newest loaded page of each location counts. The four stages write
+
+    1. ``page_statuses`` and ``slices``,
+    2. ``sectors``, ``facts`` and ``rejected_rows``,
+    3. the four county exports,
+    4. ``wide`` and ``chart_points``.
+
+    Each reads what the one before it wrote, so a rerun on unchanged input starts at the first
+    stage that is not finished.
     """
     folder = output_folder(spark, output_dir)
     inputs = files_fingerprint(spark, [table_path(input_dir, name) for name in _INPUT_TABLES])
     stages = Stages(spark, f"{folder}/stages", f"{inputs} in slices of {max_rows}")
-    sectors = read_sectors(spark, input_dir)
+    stages.run("ingest", lambda: ingest_reports(spark, input_dir, folder, max_rows=max_rows))
+    stages.run("clean", lambda: _clean(spark, input_dir, folder))
+    stages.run("export", lambda: _export(spark, folder))
+    stages.run("chart", lambda: _chart(spark, folder))
+    return spark.read.parquet(f"{folder}/chart_points")
 
-    stages.run(
-        "ingest", lambda: write_ingest(read_parsed_reports(spark, input_dir), folder, max_rows)
-    )
-    stages.run("clean", lambda: write_facts(_current_rows(spark, folder), sectors, folder))
-    stages.run(
-        "export",
-        lambda: write_county_exports(spark.read.parquet(f"{folder}/facts"), sectors, folder),
-    )
 
-    annual = read_csv(spark, f"{folder}/{COUNTY_SECTOR_ANNUAL.name}", _COUNTY_SECTOR_SCHEMA)
-    by_label = chart_totals(annual)
-    labels = occurring_labels(by_label)
-    stages.run("widen", lambda: write_csv(wide_table(by_label, labels), f"{folder}/wide"))
+def _clean(spark: SparkSession, input_dir: str, folder: str) -> None:
+    sectors = write_table(read_sectors(spark, input_dir), f"{folder}/sectors")
+    newest = newest_pages(spark.read.parquet(f"{folder}/page_statuses").where(is_loaded()))
+    slices = read_csv(spark, f"{folder}/slices", RAW_ROWS_SCHEMA)
+    with cached(slices.join(newest, "page_id")) as raw:
+        write_facts(raw, sectors, folder)
 
-    points = stack_points(total_bars(by_label, labels))
-    return points.select("county", "x", "z", "series_idx", "y", "y0", "y1")
 
+def _export(spark: SparkSession, folder: str) -> None:
+    facts, sectors = (spark.read.parquet(f"{folder}/{name}") for name in ("facts", "sectors"))
+    write_county_exports(facts, sectors, folder)
 
-def _current_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The ingested rows of each location's newest loaded page."""
-    current = newest_pages(spark.read.parquet(f"{folder}/page_statuses").where(is_loaded()))
-    return read_csv(spark, f"{folder}/slices", RAW_ROWS_SCHEMA).join(current, "page_id")
+
+def _chart(spark: SparkSession, folder: str) -> None:
+    annual = read_csv(spark, f"{folder}/{COUNTY_SECTOR_ANNUAL.name}", _COUNTY_SECTOR_SCHEMA)
+    with cached(chart_totals(annual)) as by_label:
+        labels = occurring_labels(by_label)
+        points = stack_points(total_bars(by_label, labels)).select(*_POINT_COLUMNS)
+        side_by_side(
+            spark,
+            lambda: write_csv(wide_table(by_label, labels), f"{folder}/wide"),
+            lambda: write_table(points, f"{folder}/chart_points"),
+        )

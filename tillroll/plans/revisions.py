@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import ANNUAL, GRAINS
-from tillroll.operators.facts import clean_facts, incomplete_keys, invalid_measures
+from tillroll.operators.facts import clean_facts, rejected_rows
 from tillroll.operators.figures import FIGURE, figure_versions, merge_figures, totals_as_of
 from tillroll.operators.refetches import report_changes
 from tillroll.operators.rows import all_known
@@ -56,7 +56,7 @@ def upsert_facts(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
         store.rewrite(CURRENT_FIGURES, touched_by=new, change=merged)
 
-    rejected = invalid_measures(raw).unionByName(incomplete_keys(raw))
+    rejected = rejected_rows(raw, need_key=True)
     side_by_side(spark, merge, lambda: write_table(rejected, f"{folder}/rejected_rows"))
     store.commit()
 
