@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         charts.list_geographies,
         charts.chart_axes,
         charts.label_segments,
+        charts.reconcile_sheet_totals,
         revisions.upsert_facts,
         revisions.refresh_annual_totals,
         revisions.figure_history,
@@ -69,10 +70,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revisions.audit_repeated_facts,
         revisions.compare_refetched_reports,
         audits.reconcile_statewide_reports,
+        audits.allocate_withheld_sales,
         audits.reconcile_quarters_with_years,
         audits.reconcile_export_totals,
         audits.suppression_rates,
         audits.find_missing_periods,
+        audits.find_county_name_variants,
         audits.find_misassigned_locations,
         comparisons.sales_cube,
         comparisons.sector_shares,

@@ -7,6 +7,8 @@ from tillroll.functions.amounts import is_measure, is_withheld, measure_value, p
 from tillroll.functions.periods import period_grain, period_start
 from tillroll.functions.places import STATE, clean_location_name, is_statewide
 from tillroll.operators.counties import counties_by_report
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.rows import all_known
 
 # Rows that agree in these columns are copies of one delivered row.
 ROW_IDENTITY = ("location_seq", "fetched_at", "row_pos")
@@ -55,6 +57,19 @@ def clean_facts(raw: DataFrame) -> DataFrame:
     return facts.withColumn("state", F.lit(STATE)).select(*FACT_COLUMNS)
 
 
+def latest_figures(raw: DataFrame) -> DataFrame:
+    """The fully typed rows of each report's latest fetch, each once; Statewide reports too."""
+    key = ["datetyp", "date", "naics"]
+    rows = (
+        typed_rows(raw)
+        .select(*ROW_IDENTITY, "location_id", *key, "sales", "units", "is_suppressed")
+        .where(all_known(*key))
+        .distinct()
+    )
+    latest_fetches = raw.groupBy("location_seq").agg(F.max("fetched_at").alias("fetched_at"))
+    return lookup_join(rows, latest_fetches, ["location_seq", "fetched_at"], "left_semi")
+
+
 def rejected_rows(raw: DataFrame, need_key: bool = False) -> DataFrame:
     """The location rows that `clean_facts` leaves out, unchanged, with the ``reason``.
 

@@ -41,8 +41,11 @@ def report_changes(pages: DataFrame) -> DataFrame:
 
 def _refetched(pages: DataFrame) -> DataFrame:
     """The pages of locations that have several; the others need no parsing."""
-    fetches = pages.groupBy("location_seq").count()
-    return lookup_join(pages, fetches.where(F.col("count") > 1), ["location_seq"], "left_semi")
+    ids = pages.select("location_seq", "page_id")
+    locations = ids.groupBy("location_seq").count().where(F.col("count") > 1)
+    # The documents join on their own ids, so one location's pages are parsed on many cores.
+    wanted = lookup_join(ids, locations, ["location_seq"], "left_semi")
+    return pages.join(wanted, "page_id", "left_semi")
 
 
 def _differing_pairs(loaded: DataFrame) -> DataFrame:

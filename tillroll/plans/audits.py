@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import sum_where
+from tillroll.functions.amounts import ratio, sum_where
 from tillroll.functions.periods import (
     ANNUAL,
     EXTRA_PERIODS,
@@ -16,7 +16,7 @@ from tillroll.functions.periods import (
 )
 from tillroll.functions.places import is_statewide, opened_county
 from tillroll.operators.coverage import missing_periods
-from tillroll.operators.facts import ROW_IDENTITY, typed_rows
+from tillroll.operators.facts import latest_figures
 from tillroll.operators.forms import FIRST_LOCATION_POS, LAST_LOCATION_POS, listed_locations
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import RangeWindow
@@ -29,29 +29,46 @@ from tillroll.session import side_by_side
 from tillroll.sources.tables import read_documents, read_table
 from tillroll.sources.workspace import checkpointed
 
+_PERIOD_SECTOR = ("datetyp", "date", "naics")
+
 
 def reconcile_statewide_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the source's own Statewide reports with the sum of the location reports.
 
     The ``gap`` is what was withheld or lost. Only each report's latest fetch counts, once.
     """
-    raw = read_table(spark, input_dir, "slice_rows")
-    keys = ["datetyp", "date", "naics"]
-    rows = (
-        typed_rows(raw)
-        .where(all_known(*keys))
-        .select(*ROW_IDENTITY, *keys, "sales", "is_suppressed", is_statewide().alias("is_state"))
-        .distinct()
+    return _statewide_gaps(latest_figures(read_table(spark, input_dir, "slice_rows")))
+
+
+def allocate_withheld_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share out what the Statewide reports hold beyond the locations' sums over the withheld cells.
+
+    Each withheld cell gets a part of its period and sector's gap in proportion to its filers, at
+    least one. So county totals can be made to add up to the state's. ``allocated_sales`` is null
+    without a Statewide figure, and 0 if the gap is not positive.
+    """
+    figures = checkpointed(latest_figures(read_table(spark, input_dir, "slice_rows")))
+    is_withheld = F.col("is_suppressed") & ~is_statewide()
+    filers = F.greatest("units", F.lit(1))
+    gaps = _statewide_gaps(figures, sum_where(is_withheld, filers).alias("withheld_filers"))
+    to_share = F.when(F.col("gap") < 0, 0).otherwise(F.col("gap"))
+    return lookup_join(figures.where(is_withheld), gaps, _PERIOD_SECTOR, "inner").select(
+        "location_seq",
+        "row_pos",
+        "location_id",
+        *_PERIOD_SECTOR,
+        (to_share * ratio(filers, "withheld_filers")).alias("allocated_sales"),
     )
-    latest_fetches = raw.groupBy("location_seq").agg(F.max("fetched_at").alias("fetched_at"))
-    current = lookup_join(rows, latest_fetches, ["location_seq", "fetched_at"], "left_semi")
 
-    is_state = F.col("is_state")
-    return current.groupBy(*keys).agg(
+
+def _statewide_gaps(figures: DataFrame, *more_sums: Column) -> DataFrame:
+    is_state = is_statewide()
+    return figures.groupBy(*_PERIOD_SECTOR).agg(
         sum_where(is_state).alias("reported_sales"),
         sum_where(~is_state).alias("location_sales"),
         (sum_where(is_state) - sum_where(~is_state)).alias("gap"),
         F.count_if(~is_state & F.col("is_suppressed")).alias("n_withheld"),
+        *more_sums,
     )
 
 
@@ -115,6 +132,27 @@ def find_missing_periods(
     return missing_periods(read_facts(spark, input_dir), period_tokens(years, extra_periods))
 
 
+def find_county_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find spellings that split a county's totals because they differ in case or white space.
+
+    ``usual_name`` is the spelling with the most rows; the greatest among equals.
+    """
+    spellings = checkpointed(
+        read_facts(spark, input_dir, known=["county_name"])
+        .groupBy("county_name")
+        .agg(F.count("*").alias("n_rows"), F.sum("sales").alias("sales"))
+        .withColumn("plain_name", F.lower(F.regexp_replace("county_name", r"[\s\h]+", "")))
+    )
+    usual = spellings.groupBy("plain_name").agg(
+        F.max(F.struct("n_rows", "county_name"))["county_name"].alias("usual_name")
+    )
+    return (
+        lookup_join(spellings, usual, ["plain_name"], "inner")
+        .where(F.col("county_name") != F.col("usual_name"))
+        .select("county_name", "usual_name", "n_rows", "sales")
+    )
+
+
 def find_misassigned_locations(
     spark: SparkSession,
     input_dir: str,

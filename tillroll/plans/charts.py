@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import sum_where
 from tillroll.functions.captions import axis_caption, segment_caption
+from tillroll.functions.places import is_statewide
 from tillroll.operators.ordering import RangeWindow
 from tillroll.operators.rows import all_known
 from tillroll.operators.stacking import baselines, file_bars, sheet_bars, stack_points
@@ -87,5 +89,22 @@ def label_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def reconcile_sheet_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare the hand-edited sheet's Statewide lines with the sum of its county lines.
+
+    A repeated line counts each time, as it would in the chart. ``n_unreadable`` counts the cells
+    on either side that are no number.
+    """
+    points = stack_points(_read_bars(spark, input_dir).where(all_known("county", "x")))
+    statewide = sum_where(is_statewide("county"), "y")
+    counties = sum_where(~is_statewide("county"), "y")
+    return points.groupBy("x", "series_idx", "z").agg(
+        statewide.alias("statewide_sales"),
+        counties.alias("county_sales"),
+        (statewide - counties).alias("gap"),
+        F.count_if(F.col("y").isNull()).alias("n_unreadable"),
+    )
+
+
 def _read_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     return sheet_bars(read_table(spark, input_dir, "wide_rows"))

@@ -105,8 +105,9 @@ def cluster_counties(
 ) -> DataFrame:
     """Group counties into kinds of local economy by their sector mix.
 
-    Writes ``cluster_centres``, with each cluster's mean ``share`` of each sector.
+    Writes ``county_clusters``, and to ``cluster_centres`` each kind's mean share of each sector.
     """
+    folder = output_folder(spark, output_dir)
     mixes = _read_mixes(spark, input_dir)
     members, centres = cluster_mixes(mixes.rows, clusters)
     shares = [
@@ -114,11 +115,9 @@ def cluster_counties(
         for cluster, centre in enumerate(centres)
         for code, share in zip(mixes.codes, centre)
     ]
-    write_table(
-        small_table(spark, shares, "cluster int, naics int, share double"),
-        f"{output_folder(spark, output_dir)}/cluster_centres",
-    )
-    return members
+    centre_table = small_table(spark, shares, "cluster int, naics int, share double")
+    write_table(centre_table, f"{folder}/cluster_centres")
+    return write_table(members, f"{folder}/county_clusters")
 
 
 def sector_mix_components(spark: SparkSession, input_dir: str, *, components: int = 3) -> DataFrame:

@@ -1,10 +1,8 @@
--- uses: typed_report_rows
+-- uses: latest_figures
 SELECT datetyp, date, naics,
        (sum(sales) FILTER (location_id = 'Statewide'))::BIGINT AS reported_sales,
        (sum(sales) FILTER (location_id <> 'Statewide'))::BIGINT AS location_sales,
        reported_sales - location_sales AS gap,
        count(*) FILTER (location_id <> 'Statewide' AND is_withheld) AS n_withheld
-FROM (SELECT DISTINCT * FROM typed_report_rows WHERE origin = 'slices'
-      QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY location_seq))
-WHERE sales IS NOT NULL AND units IS NOT NULL AND date IS NOT NULL AND naics IS NOT NULL
+FROM latest_figures
 GROUP BY datetyp, date, naics

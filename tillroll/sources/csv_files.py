@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.sources.workspace import replacing_writer
+
 SLICE_ROWS = 10_000
 
 # RFC 4180 quoting and ISO dates. Spark's defaults would trim values and cut microseconds.
@@ -25,7 +27,7 @@ def write_csv(frame: DataFrame, path: str, max_rows: int | None = None) -> DataF
     Each file has a header and at most ``max_rows`` rows. Null is an empty field and empty text
     is ``""``.
     """
-    writer = frame.write.mode("overwrite").options(**_DIALECT)
+    writer = replacing_writer(frame, path).options(**_DIALECT)
     if max_rows is not None:
         if max_rows < 1:
             raise ValueError(f"max_rows must be positive, not {max_rows}")
@@ -34,9 +36,12 @@ def write_csv(frame: DataFrame, path: str, max_rows: int | None = None) -> DataF
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Scan files made by `write_csv`, matching columns by position."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Scan files made by `write_csv`, matching columns by position.
+
+    Without a schema, Spark infers one in an extra pass and takes the code ``0100`` for a number.
+    """
     # Spark turns a bare empty field into nullValue and then every nullValue into null. A value
     # that no file holds therefore leaves quoted empty text as it is.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.schema(schema).csv(path)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)

@@ -1,7 +1,9 @@
 """Markers and manifests: small files on any file system that the session is configured for."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,13 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """Names of the finished files."""
-        entries = self._files.globStatus(self._child("[!.]*")) or []
-        return [entry.getPath().getName() for entry in entries]
+    def names(self, pattern: str = "[!.]*") -> list[str]:
+        """Names of the entries that match a glob pattern; by default all but the hidden ones."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
 
     def read(self, name: str) -> str | None:
         """A file's text, or None if there is no such file."""
@@ -46,5 +51,8 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(draft), target):
             raise FileExistsError(f"another run has already written {self.path}/{name}")
 
-    def _child(self, name: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._child(pattern)) or []
+
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path, name)

@@ -1,11 +1,13 @@
 """Parquet tables that incremental jobs change together, all or nothing.
 
 Plain Parquet has no transactions. Each change therefore writes new folders,
-``TABLE/version=V/shard=S``, and ends by publishing a manifest that lists the folders in force. A
-run that stops before then has changed nothing for a reader. One writer at a time is assumed.
+``TABLE/WRITE/shard=S``, and ends by publishing a manifest that lists the folders in force. A
+run that stops before then has changed nothing for a reader. Of two runs that start from the same
+commit, the second fails. Nothing is deleted: folders that no manifest in use lists can be expired.
 """
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -54,28 +56,28 @@ class TableStore:
         return self._scan(table, self._filled_shards(table, touched_by))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Each table takes one `append` or `rewrite` per commit."""
-        version = self.version + 1
-        path = f"{self._folder}/{table.name}/version={version}"
-        columns = StructType.fromDDL(table.schema).names
-        sharded = rows.select(*columns, self._shard(table))
+        """Add rows to a table."""
+        name = f"{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder}/{table.name}/{name}"
+        sharded = rows.select(*StructType.fromDDL(table.schema).names, self._shard(table))
         if table.shard_by:
             # Rebalancing merges small shards into one task and splits a large one over several.
             sharded = sharded.hint("rebalance", "shard")
-        writer = sharded.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("shard").parquet(path)
-        for shard in Folder(self._spark, path).names():
-            if shard.startswith("shard="):
-                self._versions(table).setdefault(shard, []).append(version)
+        sharded.write.partitionBy("shard").parquet(path)
+        for shard in Folder(self._spark, path).names("shard=*"):
+            self._writes(table).setdefault(shard, []).append(name)
 
     def rewrite(
-        self, table: Table, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]
+        self, table: Table, touched_by: DataFrame | None, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the rows of the shards that ``touched_by`` falls into by ``change(rows)``."""
+        """Replace the rows of the shards that ``touched_by`` falls into by ``change(rows)``.
+
+        None stands for all shards, which also compacts a table that has had many appends.
+        """
         shards = self._filled_shards(table, touched_by)
         stored = self._scan(table, shards)
         for shard in shards:
-            del self._versions(table)[shard]
+            del self._writes(table)[shard]
         self.append(table, change(stored))
 
     def commit(self) -> None:
@@ -83,7 +85,8 @@ class TableStore:
         self._commits.publish(str(self.version + 1), json.dumps(self._manifest))
         self.version += 1
 
-    def _versions(self, table: Table) -> dict[str, list[int]]:
+    def _writes(self, table: Table) -> dict[str, list[str]]:
+        """For each shard that has rows, the writes that hold them."""
         return self._manifest["tables"].setdefault(table.name, {})
 
     def _shard(self, table: Table) -> Column:
@@ -91,7 +94,7 @@ class TableStore:
         return F.pmod(key, self._manifest["n_shards"]).alias("shard")
 
     def _filled_shards(self, table: Table, touched_by: DataFrame | None) -> set[str]:
-        filled = set(self._versions(table))
+        filled = set(self._writes(table))
         if touched_by is None or not filled:
             return filled
         touched = touched_by.select(self._shard(table)).distinct().collect()
@@ -99,9 +102,9 @@ class TableStore:
 
     def _scan(self, table: Table, shards: set[str]) -> DataFrame:
         paths = [
-            f"{self._folder}/{table.name}/version={version}/{shard}"
+            f"{self._folder}/{table.name}/{write}/{shard}"
             for shard in sorted(shards)
-            for version in self._versions(table)[shard]
+            for write in self._writes(table)[shard]
         ]
         if not paths:
             return small_table(self._spark, [], table.schema)

@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillroll.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +46,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``, but never files of another origin."""
+    target = Folder(frame.sparkSession, path)
+    if target.has("*") and not target.has("{_SUCCESS,_temporary,part-*}"):
+        raise FileExistsError(f"{path} holds files that are no earlier result; choose another folder")
+    return frame.write.mode("overwrite")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return a scan of it."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing_writer(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import has_failed, has_no_records
-from tillroll.session import session_setting
 from tillroll.sources.store import Table, TableStore
 from tillroll.sources.workspace import cached, output_folder
 from tillroll.streaming.runner import FILES_PER_BATCH, NEARBY_REQUESTS, keep_current, read_stream
@@ -56,8 +55,8 @@ def stream_collection_health(
     )
     folder = f"{output_folder(spark, output_dir)}/collection_health"
     # The scanning tasks do the counting. The state is one row per hour and needs few stores.
-    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
-        return keep_current(counts, folder, _upsert_hours, poll_every).read(HOURLY_COUNTS)
+    settings = {"spark.sql.shuffle.partitions": "2"}
+    return keep_current(counts, folder, _upsert_hours, poll_every, settings).read(HOURLY_COUNTS)
 
 
 def _upsert_hours(store: TableStore, changed: DataFrame) -> None:

@@ -1,9 +1,10 @@
 """Reading an input table as a stream, and applying each batch to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import session_settings
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import SCHEMAS, table_path
 
@@ -29,11 +30,13 @@ def keep_current(
     folder: str,
     apply_batch: Callable[[TableStore, DataFrame], None],
     poll_every: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> TableStore:
     """Apply the stream to the tables in a folder, one commit for each batch, and return them.
 
     This ends once all files that are there have been read. With ``poll_every``, such as
-    ``"1 minute"``, it keeps looking for new ones until the query is stopped.
+    ``"1 minute"``, it keeps looking for new ones until the query is stopped. ``settings`` hold
+    for this query alone.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -49,5 +52,7 @@ def keep_current(
 
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    query.awaitTermination()
     return TableStore(stream.sparkSession, folder)
