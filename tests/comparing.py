@@ -1,20 +1,23 @@
 """Comparing a job's result with its DuckDB statement: same columns, same types, same rows."""
 
 import math
+import os
 
 import duckdb
 import pyarrow as pa
-import pyarrow.dataset
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.expected_sql import expected_sql
-from tillroll.sources.tables import SCHEMAS, table_path
+from tillroll.sources.tables import SCHEMAS, small_table, table_path
 
 
 def run_sql(sql: str, input_dir) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.register(name, pa.dataset.dataset(table_path(input_dir, name)).to_table())
+            if os.path.exists(path := table_path(input_dir, name)):
+                database.register(name, pq.read_table(path))
         return database.sql(sql).to_arrow_table()
 
 
@@ -55,3 +58,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A small result as tuples in ascending order, nulls first."""
     rows = [tuple(row) for row in frame.select(*(columns or ["*"])).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
+    """What a column function gives for each of some values."""
+    rows = small_table(spark, enumerate(values), f"i int, value {data_type}")
+    return [row[0] for row in rows.orderBy("i").select(expression(F.col("value"))).collect()]

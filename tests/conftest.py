@@ -1,17 +1,17 @@
-"""The Spark session and the sample tables that the tests share."""
+"""The Spark session and the input tables that the tests share."""
 
 import os
-from pathlib import Path
 
 import pytest
 
-from tillroll.session import build_session
+from tests.awkward import write_awkward_tables
+from tillroll.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
@@ -19,6 +19,42 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Realistic tables, from the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def tables_dir(request) -> str:
+    """Each of the two full sets of tables; the awkward one is planned as if it were large."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Keep small shuffles in several partitions and join without automatic broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def input_dir(spark, tmp_path) -> str:
+    return str(tmp_path / "input")
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -25,6 +25,7 @@ def csv_fields(record: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    content = F.regexp_replace(field, f'^"({_QUOTED_CONTENT})"?', "$1")
-    undoubled = F.replace(content, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), undoubled).otherwise(field)
+    parts = f'(?s)^"({_QUOTED_CONTENT})"?(.*)'
+    content = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    after_quote = F.regexp_extract(field, parts, 2)
+    return F.when(field.startswith('"'), F.concat(content, after_quote)).otherwise(field)

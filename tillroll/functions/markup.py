@@ -47,7 +47,8 @@ _DECODED_TOKEN = f"""token -> CASE
     END"""
 _DECODED_TEXT = f"""text -> CASE
     WHEN NOT contains(text, '&') THEN text
-    ELSE array_join(transform(regexp_extract_all(text, '{_ENTITY_OR_TEXT}', 0), {_DECODED_TOKEN}), '')
+    ELSE array_join(
+        transform(regexp_extract_all(text, '{_ENTITY_OR_TEXT}', 0), {_DECODED_TOKEN}), '')
     END"""
 
 

@@ -16,7 +16,7 @@ from tillroll.functions.arrays import array_sum
 
 
 def location_baskets(cells: DataFrame) -> DataFrame:
-    """One row per ``year`` and ``location_id``, with its ``codes`` and their positive ``amounts``."""
+    """One row per ``year`` and ``location_id``, with its ``codes`` and their ``amounts``."""
     baskets = cells.groupBy("year", "location_id").agg(
         F.collect_list(F.struct("naics", "sales")).alias("cells")
     )

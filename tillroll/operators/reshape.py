@@ -6,7 +6,7 @@ position and get their names last.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import constant
@@ -15,16 +15,20 @@ from tillroll.functions.periods import format_sheet_date
 WIDE_KEYS = ("year", "county")
 
 
-def pivot_mean(
-    rows: DataFrame, keys: Sequence[str], column: str, value: str, names: Mapping[int | str, str]
+def pivot(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    names: Mapping[int | str, str],
+    aggregate: Column,
 ) -> DataFrame:
-    """The mean of ``value`` with one column for each entry of ``names``; null without rows.
+    """An aggregate spread over one column for each entry of ``names``; null without rows.
 
     ``names`` maps the wanted values of ``column`` to column names. Other rows are ignored.
     """
-    means = [F.avg(F.when(F.col(column) == wanted, F.col(value))) for wanted in names]
-    rows = rows.where(F.col(column).isin(*names))
-    wide = rows.groupBy(*keys).agg(*means) if means else rows.select(*keys)
+    place = F.array_position(F.lit(list(names)), F.col(column))
+    wanted = rows.where(F.col(column).isin(*names)).withColumn("place", place)
+    wide = wanted.groupBy(*keys).pivot("place", list(range(1, len(names) + 1))).agg(aggregate)
     return wide.toDF(*keys, *names.values())
 
 
@@ -35,10 +39,8 @@ def occurring_labels(totals: DataFrame) -> list[str]:
 
 def wide_table(totals: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Sales of `label_totals` with one line for each year and geography, in that order."""
-    cells = totals.groupBy(
-        format_sheet_date("date").alias("year"), F.col("county_name").alias("county"), "short_names"
-    ).agg(F.sum("sales").alias("sales"))
-    wide = pivot_mean(cells, WIDE_KEYS, "short_names", "sales", {label: label for label in labels})
+    cells = totals.withColumns({"year": format_sheet_date("date"), "county": F.col("county_name")})
+    wide = pivot(cells, WIDE_KEYS, "short_names", dict(zip(labels, labels)), F.sum("sales"))
     return _by_position(wide, len(WIDE_KEYS)).orderBy(*WIDE_KEYS).toDF(*wide.columns)
 
 

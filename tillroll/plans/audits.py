@@ -184,6 +184,7 @@ def find_misassigned_locations(
 
 def _in_counties(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     # Sorting samples its input first; the checkpoint keeps that from parsing the pages again.
-    window = RangeWindow(checkpointed(entries.select(*order, "location_id", "location_name")), order)
+    names = checkpointed(entries.select(*order, "location_id", "location_name"))
+    window = RangeWindow(names, order)
     county = window.fill_forward(opened_county(F.col("location_name")))
     return window.select(*order, "location_id", county.alias("county"))

@@ -10,7 +10,7 @@ from tillroll.functions.places import is_statewide
 from tillroll.operators import totals
 from tillroll.operators.facts import clean_facts, rejected_rows
 from tillroll.operators.ordering import RangeWindow
-from tillroll.operators.reshape import occurring_labels, pivot_mean, wide_cells, wide_table
+from tillroll.operators.reshape import occurring_labels, pivot, wide_cells, wide_table
 from tillroll.operators.sectors import SECTOR_CODES
 from tillroll.plans.inputs import read_facts, read_sectors, row_fingerprint
 from tillroll.session import side_by_side
@@ -135,7 +135,7 @@ def pivot_mean_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spread the mean annual figure of each county and year over one column per sector code."""
     keys = ["county_name", "period_start"]
     facts = read_facts(spark, input_dir, ANNUAL, known=keys)
-    return pivot_mean(facts, keys, "naics", "sales", {code: f"n{code}" for code in SECTOR_CODES})
+    return pivot(facts, keys, "naics", {code: f"n{code}" for code in SECTOR_CODES}, F.avg("sales"))
 
 
 def export_sorted_facts(

@@ -37,7 +37,8 @@ def year_over_year_growth(spark: SparkSession, input_dir: str) -> DataFrame:
         "sales",
         F.first("sales").over(year_before).alias("prior_sales"),
     )
-    return compared.withColumn("growth", ratio(F.col("sales") - F.col("prior_sales"), "prior_sales"))
+    change = F.col("sales").cast("double") - F.col("prior_sales")
+    return compared.withColumn("growth", ratio(change, "prior_sales"))
 
 
 def trailing_year_sales(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -96,7 +97,9 @@ def fill_quarter_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def smooth_quarterly_sales(spark: SparkSession, input_dir: str, *, decay: float = 0.75) -> DataFrame:
+def smooth_quarterly_sales(
+    spark: SparkSession, input_dir: str, *, decay: float = 0.75
+) -> DataFrame:
     """Smooth each county and sector's quarterly sales, with recent quarters weighing most.
 
     The past keeps the share ``decay`` of its weight for each quarter that passes, gaps included.

@@ -33,7 +33,9 @@ def write_csv(frame: DataFrame, path: str, max_rows: int | None = None) -> DataF
             raise ValueError(f"max_rows must be positive, not {max_rows}")
         writer = writer.option("maxRecordsPerFile", max_rows)
     writer.csv(path)
-    return read_csv(frame.sparkSession, path, frame.schema)
+    # Spark writes, but will not read, columns whose names differ only in case.
+    numbered = frame.toDF(*(f"column_{i}" for i in range(len(frame.columns))))
+    return read_csv(frame.sparkSession, path, numbered.schema).toDF(*frame.columns)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:

@@ -53,7 +53,7 @@ def save_page_folder(pages: DataFrame, folder: str) -> int:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, number_column: str) -> DataFrame:
-    """The ``csv_text`` of each CSV file, numbered from 1 by name: ``slice_2``, then ``slice_10``."""
+    """Each CSV file as ``csv_text``, numbered from 1 by name: ``slice_2``, then ``slice_10``."""
     files = read_files(spark, folder, "*.csv")
     window = RangeWindow(files.select("path"), order_by=[_natural_order(F.col("path")), "path"])
     numbers = window.select("path", (window.position() + 1).alias(number_column))

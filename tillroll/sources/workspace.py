@@ -50,7 +50,7 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier result at ``path``, but never files of another origin."""
     target = Folder(frame.sparkSession, path)
     if target.has("*") and not target.has("{_SUCCESS,_temporary,part-*}"):
-        raise FileExistsError(f"{path} holds files that are no earlier result; choose another folder")
+        raise FileExistsError(f"{path} holds files that Spark did not write; not replacing it")
     return frame.write.mode("overwrite")
 
 

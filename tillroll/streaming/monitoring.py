@@ -158,7 +158,8 @@ def retry_outcomes(attempts: DataFrame, within_seconds: int) -> DataFrame:
     """
     slot = _slot("fetched_at", within_seconds)
     in_order = Window.partitionBy("location_seq", "slot").orderBy("fetched_at")
-    is_in_time = F.lead("fetched_at").over(in_order) <= F.col("fetched_at") + _seconds(within_seconds)
+    deadline = F.col("fetched_at") + _seconds(within_seconds)
+    is_in_time = F.lead("fetched_at").over(in_order) <= deadline
     retries = (
         attempts.groupBy("location_seq", "fetched_at")
         .agg(F.min(F.struct("page_id", "failed")).alias("attempt"))
