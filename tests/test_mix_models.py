@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.building import add_rows, fact
 from tests.comparing import rows_of, run_sql
@@ -28,30 +29,43 @@ def as_frame(spark, mixes: pd.DataFrame):
     return small_table(spark, rows, "county_name string, mix array<double>")
 
 
-def check_peers(peers: pd.DataFrame, mixes: pd.DataFrame, tolerance: float) -> None:
+def shortfalls(peers: DataFrame, mixes: pd.DataFrame) -> np.ndarray:
+    """Check the peers' form, and give how far each is below the true peer at its place."""
     unit = mixes.div(np.linalg.norm(mixes, axis=1), axis=0)
     cosines = unit @ unit.T
     count = min(5, len(mixes) - 1)
-    assert len(peers) == count * len(mixes)
-    for county, found in peers.sort_values("place").groupby("county_name"):
+    gaps = []
+    for county, found in peers.toPandas().sort_values("place").groupby("county_name"):
         others = cosines[county].drop(county)
         assert list(found["place"]) == list(range(1, count + 1)) and found["peer_name"].is_unique
         assert found["similarity"].is_monotonic_decreasing
         assert np.allclose(found["similarity"], others[found["peer_name"]], atol=1e-9)
-        assert (others.nlargest(count).to_numpy() - found["similarity"] <= tolerance + 1e-9).all()
+        gaps.extend(others.nlargest(count).to_numpy() - found["similarity"] - 1e-9)
+    assert len(gaps) == count * len(mixes)
+    return np.array(gaps)
+
+
+def mixes_with_a_third_alike(n_counties: int) -> pd.DataFrame:
+    shares = np.random.default_rng(1).dirichlet([0.3] * 20, size=n_counties)
+    shares[::3] = shares[0]
+    return pd.DataFrame(shares, index=[f"County {n}" for n in range(n_counties)])
 
 
 def test_peers_are_within_the_tolerance(spark, tables_dir):
-    check_peers(similar_counties(spark, tables_dir).toPandas(), true_mixes(tables_dir), 0.02)
+    assert all(shortfalls(similar_counties(spark, tables_dir), true_mixes(tables_dir)) <= 0.02)
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.02])
-def test_peers_when_a_third_of_the_counties_are_alike(spark, tolerance):
-    shares = np.random.default_rng(1).dirichlet([0.4] * 8, size=450)
-    shares[::3] = shares[0]
-    mixes = pd.DataFrame(shares, index=[f"County {n}" for n in range(450)])
-    peers = nearest_peers(as_frame(spark, mixes), 5, tolerance, block_rows=60)
-    check_peers(peers.toPandas(), mixes, tolerance)
+def test_the_full_reach_misses_no_peer(spark, tolerance):
+    mixes = mixes_with_a_third_alike(1200)
+    peers = nearest_peers(as_frame(spark, mixes), 5, tolerance, reach=1, block_rows=150)
+    assert all(shortfalls(peers, mixes) <= tolerance)
+
+
+def test_half_the_reach_misses_hardly_any(spark):
+    mixes = mixes_with_a_third_alike(3600)
+    peers = nearest_peers(as_frame(spark, mixes), 5, 0.02, reach=0.5)
+    assert np.mean(shortfalls(peers, mixes) <= 0.02) > 0.99
 
 
 def test_clusters_are_settled_around_their_means(spark, tables_dir, output_dir):
@@ -90,7 +104,7 @@ def test_counties_that_all_have_one_mix(spark, input_dir, n_counties, codes):
     facts = [fact(county_name=f"C{n}", naics=code, sales=n * code) for n in sizes for code in codes]
     add_rows(input_dir, "stored_facts", facts)
 
-    check_peers(similar_counties(spark, input_dir).toPandas(), true_mixes(input_dir), 0)
+    assert all(shortfalls(similar_counties(spark, input_dir), true_mixes(input_dir)) <= 0)
     assert rows_of(cluster_counties(spark, input_dir), "cluster") == [(0,)] * n_counties
     variances = [row.variance for row in sector_mix_components(spark, input_dir).collect()]
     assert variances == pytest.approx([0] * len(codes) ** 2 if n_counties > 1 else [])

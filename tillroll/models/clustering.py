@@ -25,7 +25,8 @@ def cluster_mixes(mixes: DataFrame, k: int) -> tuple[DataFrame, Centres]:
     """
     k = mixes.select("mix").distinct().limit(k).count()
     if k > 1:
-        model = KMeans(k=k, seed=SEED, featuresCol="mix").fit(mixes)
+        vectors = mixes.select(array_to_vector(F.col("mix")).alias("features"))
+        model = KMeans(k=k, seed=SEED).fit(vectors)
         start = np.array(model.clusterCenters()).tolist()
     else:
         start = [row.mix for row in mixes.take(k)]

@@ -24,6 +24,9 @@ from tillroll.sources.workspace import checkpointed
 MIN_SECTOR_SERIES = 10
 # Log growth beyond this is cut off in the common growth, so that spikes and shifts barely move it.
 COMMON_GROWTH_LIMIT = 0.5
+# Some locations feel a general boom or slump more than others. A step in its direction counts only
+# for what it has beyond this many times the general swing.
+EXTRA_EXPOSURE = 2.0
 # Turns a median absolute deviation into the standard deviation of normal noise.
 MAD_TO_DEVIATION = 1.4826
 MIN_NOISE = 0.01
@@ -43,6 +46,7 @@ def level_shifts(facts: DataFrame, min_factor: float, min_score: float) -> DataF
         {
             "n_quarters": F.count(excess).over(first_year),
             "step": F.avg(excess).over(first_year),
+            "swing": F.avg("swing").over(first_year),
             "lowest": F.min(excess).over(first_year),
             "highest": F.max(excess).over(first_year),
             "change_before": F.zeroifnull(F.sum(excess).over(in_order.rangeBetween(-8, -1))) / 4,
@@ -53,9 +57,10 @@ def level_shifts(facts: DataFrame, min_factor: float, min_score: float) -> DataF
     size, direction = F.abs(step), F.signum(step)
     weakest = F.when(step > 0, F.col("lowest")).otherwise(-F.col("highest"))
     undone = -F.least(direction * F.col("change_before"), direction * F.col("change_after"))
+    explained = EXTRA_EXPOSURE * F.greatest(direction * F.col("swing"), F.lit(0.0))
     candidates = steps.withColumn("score", size * F.sqrt("n_quarters") / F.col("noise")).where(
         (F.col("n_quarters") >= 3)
-        & (size >= math.log(min_factor))
+        & (size - explained >= math.log(min_factor))
         & (F.col("score") >= min_score)
         & (weakest > size / 3)
         & (undone < size / 2)
@@ -69,7 +74,7 @@ def level_shifts(facts: DataFrame, min_factor: float, min_score: float) -> DataF
 
 
 def _excess_growth(facts: DataFrame) -> DataFrame:
-    """Per location and quarter, its ``excess`` log growth; per location, that value's ``noise``."""
+    """Per location and quarter: its ``excess`` log growth, its ``noise``, the general ``swing``."""
     growth = checkpointed(_yearly_growth(facts))
     location = Window.partitionBy("location_id")
     deviation = MAD_TO_DEVIATION * F.median(F.abs("excess")).over(location)
@@ -78,9 +83,11 @@ def _excess_growth(facts: DataFrame) -> DataFrame:
         .groupBy("location_id", "quarter_no")
         .agg(
             F.median(F.col("growth") - F.col("common")).alias("relative"),
+            F.avg("common").alias("common"),
             F.count("*").cast("int").alias("n_sectors"),
         )
         .withColumn("excess", F.col("relative") - F.median("relative").over(location))
+        .withColumn("swing", F.col("common") - F.median("common").over(location))
         .withColumn("noise", F.greatest(deviation, F.lit(MIN_NOISE)))
     )
 

@@ -4,14 +4,17 @@ The search is a pivot-based nearest-neighbour join (Lu et al., VLDB 2012) on uni
 
 1. A sample of pivots divides the counties into cells, and large cells are split into blocks.
 2. Each county finds its best peers in its own block.
-3. It then visits only those cells that could still hold a peer better than its last one by more
-   than the tolerance. The denser the data, the fewer these are.
+3. It then visits only the cells whose border is near enough for them to hold a peer that beats its
+   last one by more than the ``tolerance``. The denser the data, the nearer that has to be.
 
-So at every place the similarity found is within the tolerance of the true one, and with tolerance
-0 the search is exact. No task holds more than about ``block_rows`` counties on either side.
+``reach`` is the share of that distance within which cells are visited. At 1, every similarity is
+sure to be within the tolerance of the true one at its place, and tolerance 0 is then exact. But in
+many dimensions a peer seldom lies straight across a border, and half the reach finds nearly all of
+them with a fraction of the visits. No task holds more than about ``block_rows`` counties a side.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,35 +24,36 @@ from pyspark.sql import functions as F
 from tillroll.functions.arrays import array_sum, bind, constant
 from tillroll.sources.workspace import checkpointed
 
-MAX_PIVOTS = 4096
 BLOCK_ROWS = 2000
+# Bounds the pivots, which every task receives, and each product with them at 32 MB.
+MAX_MATRIX_ENTRIES = 4_000_000
+# With no more cells than this, a shorter reach would save nothing.
+FEW_CELLS = 32
 
 _PEERS = "peers array<string>, similarities array<double>"
+_AT_HOME = f"county_name string, vector array<double>, home int, home_block int, {_PEERS}"
 
 
 def nearest_peers(
-    mixes: DataFrame, count: int, tolerance: float, block_rows: int = BLOCK_ROWS
+    mixes: DataFrame, count: int, tolerance: float, reach: float, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``county_name, place, peer_name, similarity``: ``count`` peers each, by cosine of mixes."""
     points = mixes.select("county_name", _unit_vector(F.col("mix")).alias("vector"))
-    pivots = _sample_pivots(points)
+    pivots = _sample_pivots(points, block_rows)
+    reach = reach if len(pivots) > FEW_CELLS else 1.0
     members = checkpointed(points.withColumn("cell", _nearest_pivot(pivots)))
     n_blocks = _parts_per_cell(members, len(pivots), block_rows)
     members = members.withColumn("block", F.pmod(F.hash("county_name"), n_blocks))
 
     def search_home(block: pd.DataFrame) -> pd.DataFrame:
         found = _best_peers(block, block, count)
-        last = np.array([min(s) if len(s) == count else -np.inf for s in found["similarities"]])
-        cells = _promising_cells(_matrix(block), block["cell"].iloc[0], pivots, last + tolerance)
-        return found.assign(visits=cells).rename(columns={"cell": "home", "block": "home_block"})
-
-    at_home = checkpointed(
-        members.groupBy("cell", "block").applyInPandas(
-            search_home,
-            f"""county_name string, vector array<double>, home int, home_block int, {_PEERS},
-            visits array<int>""",
-        )
-    )
+        radii = np.array([_search_radius(s, count, tolerance) for s in found["similarities"]])
+        cells = _cells_within(_matrix(block), block["cell"].iloc[0], pivots, reach * radii)
+        found = found.rename(columns={"cell": "home", "block": "home_block"})
+        return found.assign(visits=list(cells))
+
+    blocks = members.groupBy("cell", "block")
+    at_home = checkpointed(blocks.applyInPandas(search_home, f"{_AT_HOME}, visits array<int>"))
     visitors = at_home.select(
         "county_name", "vector", "home", "home_block", F.explode("visits").alias("cell")
     )
@@ -95,21 +99,31 @@ def _unit_vector(mix: Column) -> Column:
     return bind(length, lambda known: F.transform(mix, lambda share: share / known))
 
 
-def _sample_pivots(points: DataFrame) -> np.ndarray:
-    size = min(math.isqrt(points.count()), MAX_PIVOTS)
-    sample = points.orderBy(F.xxhash64("county_name")).take(size)
+def _sample_pivots(points: DataFrame, block_rows: int) -> np.ndarray:
+    """Enough pivots for the average cell to fill at most half a block."""
+    n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    wanted = max(math.isqrt(n_points), 2 * n_points // block_rows)
+    size = min(wanted, MAX_MATRIX_ENTRIES // (width or 1))
+    # Thinning by hash first keeps each task from sending its own top rows to be merged.
+    lot = F.xxhash64("county_name")
+    thinned = points.where(F.pmod(lot, n_points // (4 * size + 100) + 1) == 0)
+    sample = thinned.orderBy(lot).take(size)
     return np.unique([row.vector for row in sample], axis=0)
 
 
 def _nearest_pivot(pivots: np.ndarray) -> Column:
     @F.pandas_udf("int")
     def nearest(vectors: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / BLOCK_ROWS))
+        chunks = _chunks(np.stack(vectors), pivots)
         return pd.Series(np.concatenate([(chunk @ pivots.T).argmax(axis=1) for chunk in chunks]))
 
     return nearest("vector")
 
 
+def _chunks(rows: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) * len(pivots) / MAX_MATRIX_ENTRIES))
+
+
 def _parts_per_cell(rows: DataFrame, n_cells: int, part_rows: int) -> Column:
     """Into how many parts of about ``part_rows`` the rows of the current ``cell`` divide."""
     sizes = dict(rows.groupBy("cell").count().collect())
@@ -138,15 +152,19 @@ def _best_peers(seekers: pd.DataFrame, block: pd.DataFrame, count: int) -> pd.Da
     )
 
 
-def _promising_cells(
-    vectors: np.ndarray, home: int, pivots: np.ndarray, to_beat: np.ndarray
-) -> list[np.ndarray]:
-    """For each vector, the cells that may hold one more similar to it than ``to_beat``.
+def _search_radius(similarities: np.ndarray, count: int, tolerance: float) -> float:
+    """How near a border must be to matter: beyond one at d, no cosine tops the root of 1 - d*d."""
+    if len(similarities) < count:
+        return math.inf
+    return math.sqrt(max(0.0, 1 - (min(similarities) + tolerance) ** 2))
+
 
-    Another cell lies wholly beyond the plane halfway between its pivot and the home pivot. At
-    distance d from that plane, no vector beyond it has a cosine above the root of 1 - d * d.
-    """
-    closeness = vectors @ pivots.T
+def _cells_within(
+    vectors: np.ndarray, home: int, pivots: np.ndarray, radii: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each vector, the cells whose border, halfway to their pivot, lies within its radius."""
     pivot_gaps = np.maximum(np.linalg.norm(pivots - pivots[home], axis=1), 1e-6)
-    to_plane = np.clip((closeness[:, [home]] - closeness) / pivot_gaps, 0, 1)
-    return [np.flatnonzero(row) for row in np.sqrt(1 - to_plane**2) > to_beat[:, None]]
+    for chunk, chunk_radii in zip(_chunks(vectors, pivots), _chunks(radii, pivots)):
+        closeness = chunk @ pivots.T
+        to_border = (closeness[:, [home]] - closeness) / pivot_gaps
+        yield from map(np.flatnonzero, to_border < chunk_radii[:, None])

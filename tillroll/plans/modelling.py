@@ -91,13 +91,19 @@ def impute_suppressed_sales(
 
 
 def similar_counties(
-    spark: SparkSession, input_dir: str, *, peers: int = 5, tolerance: float = 0.02
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    peers: int = 5,
+    tolerance: float = 0.02,
+    reach: float = 0.5,
 ) -> DataFrame:
     """Find each county's peers: the counties with the most similar sector mix.
 
-    No ``similarity`` is more than ``tolerance`` below that of the true peer at its place.
+    Nearly every ``similarity`` is within ``tolerance`` of that of the true peer at its place; with
+    a ``reach`` of 1, which takes longer, every one is.
     """
-    return nearest_peers(_read_mixes(spark, input_dir).rows, peers, tolerance)
+    return nearest_peers(_read_mixes(spark, input_dir).rows, peers, tolerance, reach)
 
 
 def cluster_counties(

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillroll.session import session_settings
 from tillroll.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,7 +40,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the writes of one block. Lost partitions are computed again."""
-    frame.persist()
+    # By default a cached plan keeps all its shuffle partitions, however small they are.
+    merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(frame.sparkSession, merge_partitions):
+        frame.persist()
     try:
         yield frame
     finally:
