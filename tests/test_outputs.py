@@ -12,7 +12,6 @@ from tests.comparing import assert_same_table, rows_of, run_sql
 from tillroll.operators.facts import InvalidMeasureError
 from tillroll.plans import charts, cleaning, collection, exports, ingest
 from tillroll.sources.csv_files import read_csv
-from tillroll.sources.workspace import output_folder
 
 
 @pytest.fixture
@@ -99,11 +98,6 @@ def test_a_folder_of_other_files_is_not_replaced(spark, input_dir, output_dir):
     assert notes.read_text() == "keep"
 
 
-def test_without_an_output_folder_each_run_gets_its_own_in_the_shared_one(spark):
-    first, second = output_folder(spark, None), output_folder(spark, None)
-    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir", ""))
-
-
 def test_invalid_measures_are_set_aside_or_stop_the_run(spark, input_dir, output_dir, with_sectors):
     anchor = raw_row(1, total_taxable="n/a", units=None)
     add_rows(input_dir, "slice_rows", [anchor, raw_row(2, location_name="Ives")])

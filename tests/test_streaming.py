@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the batches, the order of arrival and the stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from unittest.mock import patch
 
@@ -89,3 +91,22 @@ def test_a_late_retry_changes_the_outcome(spark, input_dir, output_dir):
         add_rows(input_dir, "report_pages", [page])
         outcomes = stream_retry_outcomes(spark, input_dir, output_dir)
         assert rows_of(outcomes, "page_id", "retry_page_id", "outcome") == [outcome]
+
+
+def test_a_polling_stream_takes_up_files_until_stopped(spark, input_dir, output_dir, tmp_path):
+    first = add_rows(input_dir, "report_pages", [report_page(1, None)])
+    second = add_rows(tmp_path, "report_pages", [report_page(2, None, seconds=5)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            stream_collection_sessions, spark, input_dir, output_dir, poll_every="1 second"
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            first.with_name("later.parquet").hardlink_to(second)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(running.result(), "n_pages") == [(2,)]

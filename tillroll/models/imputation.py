@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.figures import FIGURE
 from tillroll.operators.rows import greatest_per_key
-from tillroll.sources.workspace import checkpointed
+from tillroll.sources.workspace import checkpointed, measured
 
 NEARBY_YEARS = 3
 
@@ -33,7 +33,7 @@ def estimated_figures(facts: DataFrame, held_back_from: date) -> DataFrame:
     estimated as if withheld, to test it. ``baseline`` is the sector's geometric mean.
     """
     figures = checkpointed(_with_series_means(_current_figures(facts, held_back_from)))
-    sectors = checkpointed(_sector_models(figures))
+    sectors = measured(_sector_models(figures))
     (overall,) = sectors.agg(F.sum(F.col("mean") * F.col("n")) / F.sum("n")).first()
     overall_mean = F.lit(overall).cast("double")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.periods import quarter_number, quarter_start
 from tillroll.operators.rows import greatest_per_key
-from tillroll.sources.workspace import checkpointed
+from tillroll.sources.workspace import checkpointed, measured
 
 # A sector with fewer series in a quarter takes the growth of all sectors, so that a location does
 # not become its own yardstick.
@@ -79,7 +79,7 @@ def _excess_growth(facts: DataFrame) -> DataFrame:
     location = Window.partitionBy("location_id")
     deviation = MAD_TO_DEVIATION * F.median(F.abs("excess")).over(location)
     return (
-        growth.join(_common_growth(growth), ["naics", "quarter_no"])
+        growth.join(measured(_common_growth(growth)), ["naics", "quarter_no"])
         .groupBy("location_id", "quarter_no")
         .agg(
             F.median(F.col("growth") - F.col("common")).alias("relative"),

@@ -85,26 +85,43 @@ def column_types(files: DataFrame) -> DataFrame:
 
     Ragged records are ignored. A leading zero, as in the code ``0100``, marks text.
     """
+    header, tally = F.col("header"), F.col("column.tally")
+
+    def add_record(tallies: Column, fields: Column) -> Column:
+        added = F.zip_with(tallies, fields, _add_field)
+        return F.when(F.size(fields) == F.size(header), added).otherwise(tallies)
+
+    tallies = F.aggregate(
+        F.transform(skip(F.col("records"), 1), csv_fields),
+        F.array_repeat(_tally(F.lit(0).cast("bigint"), F.lit(0)), F.size(header)),
+        add_record,
+    )
+    columns = F.arrays_zip(header.alias("name"), tallies.alias("tally"))
     keys = files.drop("csv_text").columns
-    field, is_header = F.col("field"), F.col("record_pos") == 0
-    fitting_fields = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    is_value = ~is_header & (field != "")
-    widest_type = F.max(F.when(is_value, _type_rank(F.trim(field))).otherwise(0))
     return (
         _with_header(files)
-        .withColumn("width", F.size("header"))
-        .select(*keys, "width", F.posexplode_outer("records").alias("record_pos", "record"))
-        .withColumn("fields", csv_fields(F.col("record")))
-        .select(*keys, "record_pos", F.posexplode(fitting_fields).alias("col_pos", "field"))
-        .groupBy(*keys, "col_pos")
-        .agg(
-            F.collect_list(F.when(is_header, field))[0].alias("column_name"),
-            F.count_if(is_value).alias("n_values"),
-            F.lit(list(VALUE_TYPES))[widest_type].alias("inferred_type"),
+        .select(*keys, F.posexplode(columns).alias("col_pos", "column"))
+        .select(
+            *keys,
+            "col_pos",
+            F.col("column.name").alias("column_name"),
+            tally["n_values"].alias("n_values"),
+            F.lit(list(VALUE_TYPES))[tally["type_rank"]].alias("inferred_type"),
         )
     )
 
 
+def _tally(n_values: Column, type_rank: Column) -> Column:
+    return F.struct(n_values.alias("n_values"), type_rank.alias("type_rank"))
+
+
+def _add_field(tally: Column, field: Column) -> Column:
+    rank = tally["type_rank"]
+    can_widen = rank < VALUE_TYPES.index("string")
+    widest = F.greatest(rank, F.when(can_widen, _type_rank(F.trim(field))))
+    return F.when(field != "", _tally(tally["n_values"] + 1, widest)).otherwise(tally)
+
+
 def _type_rank(text: Column) -> Column:
     rank = VALUE_TYPES.index
     return (

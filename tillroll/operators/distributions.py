@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import ratio, widened
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import RangeWindow
-from tillroll.sources.workspace import checkpointed
+from tillroll.sources.workspace import checkpointed, measured
 
 
 def exact_quantiles(
@@ -30,7 +30,7 @@ def exact_quantiles(
     ordered = _in_one_order(rows, keys, value, tie_breaker)
     groups = ordered.groupBy(*keys).agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
     offset = F.col("fraction") * (F.col("n") - 1)
-    wanted = (
+    wanted = measured(
         groups.withColumn("fraction", F.explode(F.lit([float(f) for f in fractions.values()])))
         .withColumn("offset", F.explode(F.array(F.floor(offset), F.ceil(offset))))
         .withColumn("pos", F.col("first_pos") + F.col("offset"))

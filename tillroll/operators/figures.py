@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import RangeWindow
-from tillroll.operators.rows import greatest_per_key
+from tillroll.operators.rows import all_known, greatest_per_key
 from tillroll.operators.totals import sums
 from tillroll.sources.workspace import checkpointed
 
@@ -26,7 +26,8 @@ def merge_figures(stored: DataFrame, new: DataFrame) -> DataFrame:
     both = stored.select(*FIGURE, *values, F.lit(False).alias("is_new")).unionByName(
         new.select(*FIGURE, *values, F.lit(True).alias("is_new"))
     )
-    figures = both.groupBy(*FIGURE).agg(
+    named = both.where(all_known(*FIGURE))
+    figures = named.groupBy(*FIGURE).agg(
         F.max(F.struct("loaded_at", "is_new", "sales", "units", "county_name")).alias("winner"),
         F.bool_and("is_new").alias("only_new"),
     )

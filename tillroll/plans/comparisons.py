@@ -35,11 +35,12 @@ def sector_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     facts = read_facts(spark, input_dir, ANNUAL, known=_COUNTY_SECTOR_PERIOD)
     cells = sales_by(facts, "county_name", calendar_year(), "naics")
     county_total = F.sum(widened("sales")).over(Window.partitionBy("county_name", "year"))
-    return cells.join(_state_totals(cells), ["year", "naics"]).select(
+    shares = cells.join(_state_totals(cells), ["year", "naics"]).select(
         *cells.columns,
         ratio("sales", county_total).alias("county_share"),
         ratio("sector_total", "state_total").alias("state_share"),
-    ).withColumn("location_quotient", ratio("county_share", "state_share"))
+    )
+    return shares.withColumn("location_quotient", ratio("county_share", "state_share"))
 
 
 def shift_share(spark: SparkSession, input_dir: str) -> DataFrame:

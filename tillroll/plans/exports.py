@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import ANNUAL, GRAINS
-from tillroll.functions.places import is_statewide
 from tillroll.operators import totals
 from tillroll.operators.facts import clean_facts, rejected_rows
 from tillroll.operators.ordering import RangeWindow
@@ -121,16 +120,12 @@ def export_wide_table(
     columns depend on the data, the result lists the written cells one per row.
     """
     folder = output_folder(spark, output_dir)
-    with cached(chart_totals(export_county_sector_annual(spark, input_dir, folder))) as by_label:
+    annual = export_county_sector_annual(spark, input_dir, folder)
+    with cached(totals.chart_totals(annual)) as by_label:
         wide = write_csv(wide_table(by_label, occurring_labels(by_label)), f"{folder}/wide")
     return wide_cells(wide)
 
 
-def chart_totals(county_sector_annual: DataFrame) -> DataFrame:
-    """Label totals for the chart, without any county that bears the subtotal's name."""
-    return totals.label_totals(county_sector_annual.where(~is_statewide("county_name")))
-
-
 def pivot_mean_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spread the mean annual figure of each county and year over one column per sector code."""
     keys = ["county_name", "period_start"]

@@ -25,7 +25,7 @@ from tillroll.session import side_by_side
 from tillroll.sources.csv_files import SLICE_ROWS, write_csv
 from tillroll.sources.store import Table, TableStore
 from tillroll.sources.tables import read_documents, read_table
-from tillroll.sources.workspace import cached, output_folder, write_table
+from tillroll.sources.workspace import cached, measured, output_folder, write_table
 
 INGESTED_ROWS = Table("raw_rows", RAW_ROWS_SCHEMA)
 FINISHED_PAGES = Table("finished_pages", "page_id bigint, run_no int, status string")
@@ -70,12 +70,17 @@ def ingest_new_pages(pages: DataFrame, target_dir: str, run_no: int) -> None:
     """Append the rows of the pages that no earlier run finished, and record those pages.
 
     Rows and record are committed together, so a run that stops between the two has stored
-    neither. A run without new pages reads only page ids and writes nothing.
+    neither. New pages are found from their ids alone, and a run without any changes nothing.
     """
     store = TableStore(pages.sparkSession, target_dir)
-    new_pages = pages.join(store.read(FINISHED_PAGES), "page_id", "left_anti")
-    if new_pages.isEmpty():
+    ids = pages.select("page_id", "fetched_at")
+    new_ids = measured(ids.join(store.read(FINISHED_PAGES), "page_id", "left_anti"))
+    (earliest,) = new_ids.agg(F.min("fetched_at").cast("string")).first()
+    if earliest is None:
         return
+
+    # The bound on time lets the scan skip the documents of older files.
+    new_pages = pages.where(F.col("fetched_at") >= earliest).join(new_ids, "page_id", "left_semi")
     with cached(parse_reports(new_pages)) as parsed:
         store.append(INGESTED_ROWS, report_rows(parsed))
         store.append(FINISHED_PAGES, parsed.withColumn("run_no", F.lit(run_no)))

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.reports import RAW_ROWS_SCHEMA, is_loaded, newest_pages
 from tillroll.operators.reshape import occurring_labels, wide_table
 from tillroll.operators.stacking import stack_points, total_bars
-from tillroll.operators.totals import COUNTY_SECTOR_ANNUAL
+from tillroll.operators.totals import COUNTY_SECTOR_ANNUAL, chart_totals
 from tillroll.plans.cleaning import write_facts
-from tillroll.plans.exports import chart_totals, write_county_exports
+from tillroll.plans.exports import write_county_exports
 from tillroll.plans.ingest import ingest_reports
 from tillroll.plans.inputs import read_sectors
 from tillroll.session import side_by_side

@@ -9,7 +9,6 @@ from tillroll.functions.periods import ANNUAL, GRAINS
 from tillroll.operators.facts import clean_facts, rejected_rows
 from tillroll.operators.figures import FIGURE, figure_versions, merge_figures, totals_as_of
 from tillroll.operators.refetches import report_changes
-from tillroll.operators.rows import all_known
 from tillroll.operators.totals import sums
 from tillroll.plans.inputs import read_facts
 from tillroll.session import side_by_side
@@ -40,26 +39,31 @@ def upsert_facts(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, input_dir, "slice_rows")
-    store = TableStore(spark, f"{folder}/current_figures")
-    merge_no = F.lit(store.version + 1)
+    new = clean_facts(raw).withColumnsRenamed({"date": "period_start", "fetched_at": "loaded_at"})
+    merged, _ = side_by_side(
+        spark,
+        lambda: merge_into(f"{folder}/current_figures", new, seed=read_facts(spark, input_dir)),
+        lambda: write_table(rejected_rows(raw, need_key=True), f"{folder}/rejected_rows"),
+    )
+    return merged
 
-    def merge() -> None:
-        new = (
-            clean_facts(raw)
-            .withColumnsRenamed({"date": "period_start", "fetched_at": "loaded_at"})
-            .where(all_known(*FIGURE))
-        )
 
-        def merged(current: DataFrame) -> DataFrame:
-            stored = current if store.version else read_facts(spark, input_dir, known=FIGURE)
-            return merge_figures(stored, new).withColumn("merge_no", merge_no)
+def merge_into(target_dir: str, new: DataFrame, seed: DataFrame) -> DataFrame:
+    """Merge facts into a table of current figures in one commit, and return the whole table.
+
+    A table that does not exist yet starts from ``seed``.
+    """
+    store = TableStore(new.sparkSession, target_dir)
+    merge_no = F.lit(store.version + 1)
 
-        store.rewrite(CURRENT_FIGURES, touched_by=new, change=merged)
+    def merged(stored: DataFrame) -> DataFrame:
+        figures = merge_figures(stored if store.version else seed, new)
+        return figures.withColumn("merge_no", merge_no)
 
-    rejected = rejected_rows(raw, need_key=True)
-    side_by_side(spark, merge, lambda: write_table(rejected, f"{folder}/rejected_rows"))
+    store.rewrite(CURRENT_FIGURES, touched_by=new, change=merged)
     store.commit()
 
+    # Shards that this merge left alone still show what an earlier one did.
     action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("kept")
     return store.read(CURRENT_FIGURES).withColumn("action", action).drop("merge_no")
 

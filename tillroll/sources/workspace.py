@@ -37,6 +37,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """Compute a frame once as a table in the shared folder, so that Spark knows its true size.
+
+    A join then broadcasts it if it is small, before the other side has been shuffled, and is an
+    ordinary shuffle join if it is not.
+    """
+    return write_table(frame, output_folder(frame.sparkSession, None))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the writes of one block. Lost partitions are computed again."""
