@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tillroll.operators.counties import with_counties_by_record
 from tillroll.operators.ordering import RangeWindow
 from tillroll.session import session_settings
 
@@ -57,3 +58,14 @@ def test_a_hot_group_is_spread_over_the_tasks(rows):
 def test_without_rows(rows):
     ranged = RangeWindow(rows.where("id < 0"), ["id"])
     assert ranged.select("*", ranged.position()).collect() == []
+
+
+def test_counties_carry_over_stretches_and_files(spark, as_if_large):
+    anchors = [7, 8, 31, 140]
+    name = F.when(F.col("id").isin(anchors), F.concat(F.lit("Unincorporated "), "id"))
+    records = spark.range(160).selectExpr("id", "id div 40 AS slice_no", "id % 40 AS record_no")
+    filled = with_counties_by_record(records.withColumn("location_name", name), stretch_rows=6)
+    assert rows_of(filled, "id", "county_name") == [
+        (n, next((str(anchor) for anchor in reversed(anchors) if anchor <= n), None))
+        for n in range(160)
+    ]

@@ -1,6 +1,6 @@
 """Giving each location the county of the nearest anchor at or before it in list order.
 
-The county is carried along a summary with one row per report or file, never along the rows
+The county is carried along a summary with one row per report or stretch, never along the rows
 themselves. Both functions expect cleaned names, and no ``Statewide`` rows: that report comes
 last, so it would fall into the last county and double the state's total.
 """
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.places import opened_county
 from tillroll.operators.ordering import RangeWindow
 
+STRETCH_ROWS = 50_000
+
 
 def counties_by_report(rows: DataFrame) -> DataFrame:
     """``location_seq, county_name``. Of several anchors in one place, the greatest name counts."""
@@ -25,22 +27,20 @@ def counties_by_report(rows: DataFrame) -> DataFrame:
     return window.select("location_seq", window.fill_forward(F.col("opened")).alias("county_name"))
 
 
-def with_counties_by_record(records: DataFrame) -> DataFrame:
-    """Add ``county_name`` to records whose only order is ``slice_no, record_no``."""
+def with_counties_by_record(records: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Add ``county_name`` to records whose only order is ``slice_no, record_no``.
+
+    Files are cut into stretches of bounded length. Each is filled on its own, starting from the
+    county that the stretches before it left open.
+    """
+    stretch = ["slice_no", "stretch_no"]
+    cut = records.withColumn("stretch_no", F.floor(F.col("record_no") / stretch_rows))
     opened = opened_county(F.col("location_name"))
     last_opened = F.max_by(opened, F.when(opened.isNotNull(), F.col("record_no")))
-    files = RangeWindow(
-        records.groupBy("slice_no").agg(last_opened.alias("last_opened")), order_by=["slice_no"]
-    )
-    still_open = files.fill_forward(F.col("last_opened"), include_current=False)
+    stretches = RangeWindow(cut.groupBy(*stretch).agg(last_opened.alias("last")), order_by=stretch)
+    left_open = stretches.fill_forward(F.col("last"), include_current=False).alias("left_open")
 
-    # A file was one value in one task when it was parsed, so its records fit one window.
-    so_far = (
-        Window.partitionBy("slice_no")
-        .orderBy("record_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    county = F.coalesce(F.last(opened, ignorenulls=True).over(so_far), "still_open")
-    return records.join(
-        files.select("slice_no", still_open.alias("still_open")), "slice_no", "left"
-    ).select(*records.columns, county.alias("county_name"))
+    so_far = Window.partitionBy(*stretch).orderBy("record_no")
+    county = F.coalesce(F.last(opened, ignorenulls=True).over(so_far), "left_open")
+    joined = cut.join(stretches.select(*stretch, left_open), stretch, "left")
+    return joined.select(*records.columns, county.alias("county_name"))

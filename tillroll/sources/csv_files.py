@@ -9,7 +9,7 @@ from tillroll.sources.workspace import replacing_writer
 
 SLICE_ROWS = 10_000
 
-# RFC 4180 quoting and ISO dates. Spark's defaults would trim values and cut microseconds.
+# RFC 4180 quoting and ISO dates. Spark's defaults would trim values and alter line breaks.
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -17,8 +17,9 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# The writer would cut microseconds. The reader keeps them, and is faster without a pattern.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_csv(frame: DataFrame, path: str, max_rows: int | None = None) -> DataFrame:
@@ -27,7 +28,9 @@ def write_csv(frame: DataFrame, path: str, max_rows: int | None = None) -> DataF
     Each file has a header and at most ``max_rows`` rows. Null is an empty field and empty text
     is ``""``.
     """
-    writer = replacing_writer(frame, path).options(**_DIALECT)
+    writer = replacing_writer(frame, path).options(
+        **_DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT
+    )
     if max_rows is not None:
         if max_rows < 1:
             raise ValueError(f"max_rows must be positive, not {max_rows}")

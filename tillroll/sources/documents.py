@@ -1,7 +1,5 @@
 """Folders in which each file is one document: saved pages, or CSV files with their own headers."""
 
-import os
-import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import RangeWindow
+from tillroll.sources.folders import Folder
 
 _PAGE_PATH = r"([^/]+)/(-?[0-9]+)\.html\z"
 
@@ -36,13 +35,14 @@ def save_page_folder(pages: DataFrame, folder: str) -> int:
 
     Executors write the files. A repeated task writes the same bytes to the same names.
     """
-    files, root = FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    uri = Folder(pages.sparkSession, folder).uri
+    files, root = FileSystem.from_uri(uri.replace("s3a://", "s3://"))
     files.create_dir(root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind in batch["kind"].unique().to_pylist():
-                files.create_dir(posixpath.join(root, kind))
+                files.create_dir(f"{root}/{kind}")
             for kind, page_id, content in zip(*batch.columns):
                 with files.open_output_stream(f"{root}/{kind}/{page_id}.html") as file:
                     file.write(content.as_buffer())

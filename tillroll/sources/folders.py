@@ -16,6 +16,11 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, as Spark resolves it against the default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self, pattern: str = "[!.]*") -> list[str]:
         """Names of the entries that match a glob pattern; by default all but the hidden ones."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
