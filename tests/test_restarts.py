@@ -17,6 +17,7 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, rows_of
 from tillroll.plans import ingest, pages_to_chart, revisions
+from tillroll.sources import store as store_module
 from tillroll.sources.store import Table, TableStore
 from tillroll.sources.tables import read_table
 
@@ -120,3 +121,15 @@ def test_of_two_writers_the_second_to_commit_fails(spark, output_dir):
     with pytest.raises(FileExistsError):
         second.commit()
     assert rows_of(TableStore(spark, output_dir).read(numbers)) == [(0,), (1,)]
+
+
+def test_a_shard_with_many_appends_is_compacted(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_WRITES", 3)
+    numbers = Table("numbers", "id bigint", shard_by="id div 100")
+    store = TableStore(spark, output_dir)
+    for number in range(4):
+        store.append(numbers, spark.range(number, number + 1))
+        store.commit()
+    assert rows_of(store.read(numbers)) == [(0,), (1,), (2,), (3,)]
+    assert len(store.read(numbers).inputFiles()) == 2
+    assert rows_of(spark.read.parquet(*store.unused_folders(numbers))) == [(0,), (1,), (2,)]

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
@@ -19,6 +20,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. One that writes nothing has its result saved."""
     options = vars(build_parser().parse_args(argv))
     name, input_dir, output_dir, show = map(options.pop, ("job", "input_dir", "output_dir", "show"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+
     job, spark = JOBS[name], build_session()
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, input_dir, output_dir, **options)

@@ -1,56 +1,21 @@
 """Elements and text of generated HTML pages.
 
-Every repetition in these patterns is possessive. Java then matches it in a loop instead of
+Every repeated group in these patterns is possessive. Java then matches it in a loop instead of
 recursing, so a very long cell or page cannot overflow the stack.
 """
 
-import json
 import re
-import sys
-from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.entities import decode_entities
+
 _NAME_END = r"(?=[\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ANY_TAG = rf"</?[A-Za-z!?]{_REST_OF_TAG}"
 _HIDDEN = rf"<(?=[!sS])(?is:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
-_ENTITY_OR_TEXT = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?|[^&]++|&"
-# Spark searches a map from its start, so the entities for Latin text come first.
-_NAMED_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get)}
-# HTML reads the numbers 128 to 159 as Windows-1252, not as control characters.
-_WINDOWS_CHARACTERS = "".join(
-    bytes([number]).decode("cp1252", "ignore") or chr(number) for number in range(128, 160)
-)
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-# The decoder is SQL text because building it call by call takes longer than decoding a small table.
-_CODE_POINT = r"""
-    try_cast(coalesce(conv(regexp_extract(token, '^&#[xX]0*([0-9a-fA-F]{1,6});?$'), 16, 10),
-                      regexp_extract(token, '^&#0*([0-9]{1,7});?$')) AS int)"""
-_CHARACTER = f"""n -> CASE
-    WHEN n >= 128 AND n < 160 THEN substr('{_WINDOWS_CHARACTERS}', n - 127, 1)
-    WHEN n > 0 AND n < {0xD800} OR n > {0xDFFF} AND n <= {sys.maxunicode}
-        THEN decode(X'0000FEFF' || unhex(lpad(hex(n), 8, '0')), 'UTF-32')
-    ELSE '\N{REPLACEMENT CHARACTER}' END"""
-_DECODED_TOKEN = f"""token -> CASE
-    WHEN NOT startswith(token, '&') THEN token
-    WHEN startswith(token, '&#') THEN transform(array({_CODE_POINT}), {_CHARACTER})[0]
-    ELSE coalesce(
-        from_json({_sql_text(json.dumps(_NAMED_ENTITIES))}, 'map<string, string>')[token], token)
-    END"""
-_DECODED_TEXT = f"""text -> CASE
-    WHEN NOT contains(text, '&') THEN text
-    ELSE array_join(
-        transform(regexp_extract_all(text, '{_ENTITY_OR_TEXT}', 0), {_DECODED_TOKEN}), '')
-    END"""
-
 
 def _tag_name(tags: tuple[str, ...]) -> str:
     return f"(?i:{'|'.join(map(re.escape, tags))}){_NAME_END}"
@@ -93,15 +58,12 @@ def table_rows(html: Column) -> Column:
 
 
 def texts_of(pieces: Column) -> Column:
-    """What a reader sees of each piece of markup: tags removed, white space kept.
-
-    Named and numeric entities are decoded once, so ``&amp;lt;`` gives ``&lt;``.
-    """
+    """What a reader sees of each piece of markup: tags removed, entities decoded, spaces kept."""
 
     def without_tags(piece: Column) -> Column:
         return F.when(piece.contains("<"), F.regexp_replace(piece, _ANY_TAG, "")).otherwise(piece)
 
-    return F.call_function("transform", F.transform(pieces, without_tags), F.expr(_DECODED_TEXT))
+    return decode_entities(F.transform(pieces, without_tags))
 
 
 def text_of(markup: Column) -> Column:

@@ -53,8 +53,18 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 def clean_facts(raw: DataFrame) -> DataFrame:
     """Typed facts of single locations, with counties. An invalid row still opens its county."""
     rows = location_rows(raw)
-    facts = typed_rows(rows).join(counties_by_report(rows), "location_seq", "left")
-    return facts.withColumn("state", F.lit(STATE)).select(*FACT_COLUMNS)
+    return _as_facts(typed_rows(rows).join(counties_by_report(rows), "location_seq", "left"))
+
+
+def page_facts(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """`clean_facts` of the rows that came from these pages, given as page statuses.
+
+    The pages get their counties first, so choosing and placing the rows takes one join.
+    """
+    places = location_rows(pages)
+    placed = places.join(counties_by_report(places), "location_seq")
+    rows = typed_rows(location_rows(raw))
+    return _as_facts(rows.join(placed.select("page_id", "fetched_at", "county_name"), "page_id"))
 
 
 def latest_figures(raw: DataFrame) -> DataFrame:
@@ -95,6 +105,10 @@ def untyped_cells(raw: DataFrame) -> DataFrame:
     )
 
 
+def _as_facts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("state", F.lit(STATE)).select(*FACT_COLUMNS)
+
+
 def _has_valid_measures() -> Column:
     return is_measure(F.col("total_taxable")) & is_measure(F.col("units"))
 

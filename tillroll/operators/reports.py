@@ -120,9 +120,9 @@ def report_rows(parsed: DataFrame, *extra_columns: str) -> DataFrame:
     return rows.select("page_id", "row_pos", "location_seq", *cells, *tags)
 
 
-def newest_pages(pages: DataFrame) -> DataFrame:
-    """``fetched_at, page_id`` of the last page of each ``location_seq``, in that order."""
-    return greatest_per_key(pages, ["location_seq"], ["fetched_at", "page_id"]).drop("location_seq")
+def newest_pages(pages: DataFrame, *columns: str) -> DataFrame:
+    """The last page of each ``location_seq`` by ``fetched_at, page_id``, with these columns too."""
+    return greatest_per_key(pages, ["location_seq"], ["fetched_at", "page_id", *columns])
 
 
 def table_cells(pages: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ def sector_lookup(pages: DataFrame, renames: DataFrame) -> DataFrame:
     return (
         _listed_sectors(pages)
         .unionByName(unlisted)
+        # Twenty ranges of two-digit codes are too few to be worth a shuffle.
+        .coalesce(1)
         .groupBy("codes")
         .agg(F.min_by("names", "pos").alias("names"))
         .join(renames, F.col("names") == F.col("long_name"), "left")

@@ -39,13 +39,9 @@ def build_facts(
             f"{row.reason} in row {row.row_pos} of report {row.location_seq}: "
             f"total_taxable={row.total_taxable!r}, units={row.units!r}"
         )
-    return write_facts(raw, read_sectors(spark, input_dir), output_folder(spark, output_dir))
-
-
-def write_facts(raw: DataFrame, sectors: DataFrame, folder: str) -> DataFrame:
-    """Write the labelled facts and the rejected rows of some raw rows, and return the facts."""
+    folder, sectors = output_folder(spark, output_dir), read_sectors(spark, input_dir)
     facts, _ = side_by_side(
-        raw.sparkSession,
+        spark,
         lambda: write_table(with_labels(clean_facts(raw), sectors), f"{folder}/facts"),
         lambda: write_table(rejected_rows(raw), f"{folder}/rejected_rows"),
     )

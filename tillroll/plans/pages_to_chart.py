@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.facts import page_facts, rejected_rows
 from tillroll.operators.reports import RAW_ROWS_SCHEMA, is_loaded, newest_pages
 from tillroll.operators.reshape import occurring_labels, wide_table
+from tillroll.operators.sectors import with_labels
 from tillroll.operators.stacking import stack_points, total_bars
 from tillroll.operators.totals import COUNTY_SECTOR_ANNUAL, chart_totals
-from tillroll.plans.cleaning import write_facts
 from tillroll.plans.exports import write_county_exports
 from tillroll.plans.ingest import ingest_reports
 from tillroll.plans.inputs import read_sectors
@@ -53,11 +54,17 @@ def run_pages_to_chart(
 
 
 def _clean(spark: SparkSession, input_dir: str, folder: str) -> None:
-    sectors = write_table(read_sectors(spark, input_dir), f"{folder}/sectors")
-    newest = newest_pages(spark.read.parquet(f"{folder}/page_statuses").where(is_loaded()))
-    slices = read_csv(spark, f"{folder}/slices", RAW_ROWS_SCHEMA)
-    with cached(slices.join(newest, "page_id")) as raw:
-        write_facts(raw, sectors, folder)
+    loaded = spark.read.parquet(f"{folder}/page_statuses").where(is_loaded())
+    pages = newest_pages(loaded, "location_id", "location_name")
+    raw = read_csv(spark, f"{folder}/slices", RAW_ROWS_SCHEMA)
+    rejected = rejected_rows(raw).join(pages, "page_id", "left_semi")
+    facts, sectors, _ = side_by_side(
+        spark,
+        lambda: page_facts(raw, pages),
+        lambda: write_table(read_sectors(spark, input_dir), f"{folder}/sectors"),
+        lambda: write_table(rejected, f"{folder}/rejected_rows"),
+    )
+    write_table(with_labels(facts, sectors), f"{folder}/facts")
 
 
 def _export(spark: SparkSession, folder: str) -> None:

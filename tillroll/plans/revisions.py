@@ -1,6 +1,8 @@
 """Figures that arrive late, twice or restated: merging them in, and tracing what changed."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,24 +42,25 @@ def upsert_facts(spark: SparkSession, input_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, input_dir, "slice_rows")
     new = clean_facts(raw).withColumnsRenamed({"date": "period_start", "fetched_at": "loaded_at"})
+    read_seed = partial(read_facts, spark, input_dir)
     merged, _ = side_by_side(
         spark,
-        lambda: merge_into(f"{folder}/current_figures", new, seed=read_facts(spark, input_dir)),
+        lambda: merge_into(f"{folder}/current_figures", new, read_seed),
         lambda: write_table(rejected_rows(raw, need_key=True), f"{folder}/rejected_rows"),
     )
     return merged
 
 
-def merge_into(target_dir: str, new: DataFrame, seed: DataFrame) -> DataFrame:
+def merge_into(target_dir: str, new: DataFrame, read_seed: Callable[[], DataFrame]) -> DataFrame:
     """Merge facts into a table of current figures in one commit, and return the whole table.
 
-    A table that does not exist yet starts from ``seed``.
+    A table that does not exist yet starts from the facts of ``read_seed``.
     """
     store = TableStore(new.sparkSession, target_dir)
     merge_no = F.lit(store.version + 1)
 
     def merged(stored: DataFrame) -> DataFrame:
-        figures = merge_figures(stored if store.version else seed, new)
+        figures = merge_figures(stored if store.version else read_seed(), new)
         return figures.withColumn("merge_no", merge_no)
 
     store.rewrite(CURRENT_FIGURES, touched_by=new, change=merged)

@@ -1,5 +1,6 @@
 """Remembering which stages of a long job are done, so that a rerun can go on from there."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """Text that changes when a file under these paths is added, removed or written again."""
@@ -26,6 +29,7 @@ class Stages:
     def run(self, name: str, stage: Callable[[], object]) -> None:
         """Run a stage unless it and all stages before it are finished."""
         if self._skipping and self._markers.read(name) == self._finished:
+            logger.info("stage %s is already finished", name)
             return
         self._skipping = False
         self._markers.write(name, "started")

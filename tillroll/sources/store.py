@@ -3,10 +3,11 @@
 Plain Parquet has no transactions. Each change therefore writes new folders,
 ``TABLE/WRITE/shard=S``, and ends by publishing a manifest that lists the folders in force. A
 run that stops before then has changed nothing for a reader. Of two runs that start from the same
-commit, the second fails. Nothing is deleted: folders that no manifest in use lists can be expired.
+commit, the second fails. Nothing is deleted; `unused_folders` tells what can be expired.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,6 +20,10 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.tables import small_table
 
 SHARDS_SETTING = "spark.tillroll.shards"
+# A shard that is spread over this many writes is compacted before the next append.
+MAX_WRITES = 32
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,35 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
+        crowded = {shard for shard, held in self._writes(table).items() if len(held) >= MAX_WRITES}
+        if crowded and table.shard_by:
+            self._write(table, self._take_out(table, crowded))
+        self._write(table, rows)
+
+    def rewrite(
+        self, table: Table, touched_by: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of the shards that ``touched_by`` falls into by ``change(rows)``."""
+        stored = self._take_out(table, self._filled_shards(table, touched_by))
+        self._write(table, change(stored))
+
+    def commit(self) -> None:
+        """Make all changes since the last commit visible at once."""
+        self._commits.publish(str(self.version + 1), json.dumps(self._manifest))
+        self.version += 1
+        logger.info("committed version %d of %s", self.version, self._folder)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that only older versions, or runs that have not committed, use."""
+        root = f"{self._folder}/{table.name}"
+        return [
+            f"{root}/{write}/{shard}"
+            for write in Folder(self._spark, root).names()
+            for shard in Folder(self._spark, f"{root}/{write}").names("shard=*")
+            if write not in self._writes(table).get(shard, [])
+        ]
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
         name = f"{self.version + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder}/{table.name}/{name}"
         sharded = rows.select(*StructType.fromDDL(table.schema).names, self._shard(table))
@@ -67,23 +101,12 @@ class TableStore:
         for shard in Folder(self._spark, path).names("shard=*"):
             self._writes(table).setdefault(shard, []).append(name)
 
-    def rewrite(
-        self, table: Table, touched_by: DataFrame | None, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the rows of the shards that ``touched_by`` falls into by ``change(rows)``.
-
-        None stands for all shards, which also compacts a table that has had many appends.
-        """
-        shards = self._filled_shards(table, touched_by)
-        stored = self._scan(table, shards)
+    def _take_out(self, table: Table, shards: set[str]) -> DataFrame:
+        """The rows of these shards, which leave the manifest."""
+        rows = self._scan(table, shards)
         for shard in shards:
             del self._writes(table)[shard]
-        self.append(table, change(stored))
-
-    def commit(self) -> None:
-        """Make all changes since the last commit visible at once."""
-        self._commits.publish(str(self.version + 1), json.dumps(self._manifest))
-        self.version += 1
+        return rows
 
     def _writes(self, table: Table) -> dict[str, list[str]]:
         """For each shard that has rows, the writes that hold them."""

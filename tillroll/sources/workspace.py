@@ -1,5 +1,6 @@
 """Where jobs put intermediate and final results, so that losing an executor loses nothing."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from tillroll.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines reach. Only a local session may go without naming one."""
@@ -54,6 +57,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     with session_settings(frame.sparkSession, merge_partitions):
         frame.persist()
     try:
+        # Filled first, or writes that run side by side would each compute it.
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
@@ -64,6 +69,7 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     target = Folder(frame.sparkSession, path)
     if target.has("*") and not target.has("{_SUCCESS,_temporary,part-*}"):
         raise FileExistsError(f"{path} holds files that Spark did not write; not replacing it")
+    logger.info("writing %s", path)
     return frame.write.mode("overwrite")
 
 
