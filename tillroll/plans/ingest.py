@@ -22,11 +22,15 @@ from tillroll.operators.reports import (
 )
 from tillroll.plans.inputs import read_csv_documents, read_parsed_reports
 from tillroll.session import side_by_side
-from tillroll.sources.csv_files import SLICE_ROWS, write_csv
+from tillroll.sources.csv_files import write_csv
 from tillroll.sources.store import Table, TableStore
 from tillroll.sources.tables import read_documents, read_table
 from tillroll.sources.workspace import cached, measured, output_folder, write_table
 
+# Slices for the next job to scan, at about 100 MB each, and slices for people to open.
+SLICE_ROWS = 1_000_000
+SMALL_SLICE_ROWS = 10_000
+
 INGESTED_ROWS = Table("raw_rows", RAW_ROWS_SCHEMA)
 FINISHED_PAGES = Table("finished_pages", "page_id bigint, run_no int, status string")
 
@@ -151,7 +155,7 @@ def write_bounded_slices(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    max_rows: int = SLICE_ROWS,
+    max_rows: int = SMALL_SLICE_ROWS,
 ) -> DataFrame:
     """Save the raw rows as CSV ``slices`` of bounded size, and read them back with their files."""
     raw = read_table(spark, input_dir, "slice_rows")

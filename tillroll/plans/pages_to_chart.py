@@ -9,10 +9,10 @@ from tillroll.operators.sectors import with_labels
 from tillroll.operators.stacking import stack_points, total_bars
 from tillroll.operators.totals import COUNTY_SECTOR_ANNUAL, chart_totals
 from tillroll.plans.exports import write_county_exports
-from tillroll.plans.ingest import ingest_reports
+from tillroll.plans.ingest import SLICE_ROWS, ingest_reports
 from tillroll.plans.inputs import read_sectors
 from tillroll.session import side_by_side
-from tillroll.sources.csv_files import SLICE_ROWS, read_csv, write_csv
+from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.stages import Stages, files_fingerprint
 from tillroll.sources.tables import table_path
 from tillroll.sources.workspace import cached, output_folder, write_table

@@ -7,8 +7,6 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources.workspace import replacing_writer
 
-SLICE_ROWS = 10_000
-
 # RFC 4180 quoting and ISO dates. Spark's defaults would trim values and alter line breaks.
 _DIALECT = {
     "header": True,
