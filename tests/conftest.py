@@ -15,7 +15,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    # Four cores, and a second attempt for a failed task.
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture(scope="session")

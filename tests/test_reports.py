@@ -15,7 +15,10 @@ from tests.building import (
     table_row,
 )
 from tests.comparing import rows_of
+from tillroll.operators.facts import clean_facts, page_facts
+from tillroll.operators.reports import is_loaded, page_statuses, parse_reports, report_rows
 from tillroll.plans.ingest import audit_report_pages, ingest_reports, recover_irregular_tables
+from tillroll.sources.tables import read_table
 
 ROWS = [data_row("$1"), data_row("$22"), data_row("$333")]
 FOOTER = table_row("D: held back") + data_row("$999")
@@ -48,6 +51,13 @@ def test_a_single_row_loads_only_on_request(spark, input_dir):
     assert ingest_reports(spark, input_dir, min_rows=1).count() == 1
 
 
+def test_placing_pages_gives_the_same_facts_as_placing_rows(spark, awkward_dir):
+    parsed = parse_reports(read_table(spark, awkward_dir, "report_pages"))
+    by_row = clean_facts(report_rows(parsed, "fetched_at"))
+    by_page = page_facts(report_rows(parsed), page_statuses(parsed).where(is_loaded()))
+    assert rows_of(by_page) == rows_of(by_row) != []
+
+
 def test_damaged_pages_give_back_the_rows_of_the_sound_one(spark, input_dir):
     spacer = table_row("continued", "&nbsp;")
     damaged = [

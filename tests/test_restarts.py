@@ -4,6 +4,7 @@ from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 
 from tests.building import (
     add_rows,
@@ -16,6 +17,7 @@ from tests.building import (
     sector_page,
 )
 from tests.comparing import assert_matches_sql, rows_of
+from tillroll.operators.ordering import RangeWindow
 from tillroll.plans import ingest, pages_to_chart, revisions
 from tillroll.sources import store as store_module
 from tillroll.sources.store import Table, TableStore
@@ -133,3 +135,19 @@ def test_a_shard_with_many_appends_is_compacted(spark, output_dir, monkeypatch):
     assert rows_of(store.read(numbers)) == [(0,), (1,), (2,), (3,)]
     assert len(store.read(numbers).inputFiles()) == 2
     assert rows_of(spark.read.parquet(*store.unused_folders(numbers))) == [(0,), (1,), (2,)]
+
+
+def test_tasks_that_fail_after_giving_their_rows_double_nothing(spark, output_dir, as_if_large):
+    def flaky(frame):
+        def fail_once(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost, as made up for the test")
+
+        return frame.mapInArrow(fail_once, frame.schema)
+
+    window = RangeWindow(flaky(spark.range(500)), ["id"])
+    numbers = Table("numbers", "id bigint, position bigint")
+    store = TableStore(spark, output_dir)
+    store.append(numbers, flaky(window.select("id", window.position().alias("position"))))
+    assert rows_of(store.read(numbers)) == [(n, n) for n in range(500)]

@@ -126,6 +126,7 @@ def _chunks(rows: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
 
 def _parts_per_cell(rows: DataFrame, n_cells: int, part_rows: int) -> Column:
     """Into how many parts of about ``part_rows`` the rows of the current ``cell`` divide."""
+    # One count for each pivot.
     sizes = dict(rows.groupBy("cell").count().collect())
     parts = [math.ceil(sizes.get(cell, 1) / part_rows) for cell in range(n_cells)]
     return constant(parts, "array<int>")[F.col("cell")]

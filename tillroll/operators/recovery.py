@@ -26,9 +26,9 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
     """
     tables = _tolerant_tables(pages).withColumn("defect", _defect())
     irregular_rows = F.when(F.col("defect").isNotNull(), F.col("rows"))
-    rows = tables.select("*", F.posexplode(irregular_rows).alias("row_pos", "cells")).withColumn(
-        "texts", _trimmed_texts(F.transform("places", lambda place: F.col("cells")[place]))
-    )
+    wanted_cells = F.transform("places", lambda place: F.col("cells")[place])
+    rows = tables.select("*", F.posexplode(irregular_rows).alias("row_pos", "cells"))
+    rows = rows.withColumn("texts", _trimmed_texts(wanted_cells))
     cells = [F.col("texts")[i].alias(name) for i, name in enumerate(REPORT_HEADERS.values())]
     tags = ["location_name", "location_id", "naicstyp", "defect", "n_ingested"]
     return rows.select("page_id", "row_pos", "location_seq", *cells, *tags)

@@ -120,6 +120,7 @@ class TableStore:
         filled = set(self._writes(table))
         if touched_by is None or not filled:
             return filled
+        # At most one row for each shard.
         touched = touched_by.select(self._shard(table)).distinct().collect()
         return filled & {f"shard={row.shard}" for row in touched}
 
