@@ -10,7 +10,7 @@ import pytest
 from tests.building import add_rows, csv_files, csv_text, fact, raw_row, sector_page
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tillroll.operators.facts import InvalidMeasureError
-from tillroll.plans import charts, cleaning, collection, exports, ingest
+from tillroll.plans import charts, cleaning, collection, exports, ingest, pages_to_chart
 from tillroll.sources.csv_files import read_csv
 
 
@@ -81,6 +81,12 @@ def test_the_wide_file_has_one_column_per_label(spark, input_dir, output_dir, wi
     ]
 
 
+def test_the_written_wide_files_stack_to_the_same_chart(spark, sample_dir, output_dir):
+    points = pages_to_chart.run_pages_to_chart(spark, sample_dir, output_dir)
+    from_files = charts.stack_chart_files(spark, sample_dir, csv_dir=f"{output_dir}/wide")
+    assert rows_of(from_files, *points.columns) == rows_of(points) != []
+
+
 def test_a_rerun_replaces_the_exports(spark, input_dir, output_dir, with_sectors):
     for location_seq in (1, 2):
         add_rows(input_dir, "slice_rows", [raw_row(location_seq)])

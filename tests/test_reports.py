@@ -1,6 +1,8 @@
 """Strict and tolerant reading of report pages. The damaged pages are made up for the tests."""
 
+import itertools
 import re
+from html.parser import HTMLParser
 
 import pytest
 
@@ -101,3 +103,54 @@ def test_recovered_rows_extend_the_ingested_ones(spark, sample_dir):
         if page_id in pages
     }
     assert ingested and ingested < set(recovered)
+
+
+class TableReader(HTMLParser):
+    """Python's tolerant reader, gathering the text of each row's cells."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.rows, self.in_cell = [], False
+        self.feed(page)
+        if self.in_cell:
+            self.rows.pop()
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "tr":
+            self.rows.append([])
+            self.in_cell = False
+        elif tag in ("td", "th"):
+            self.rows[-1].append("")
+            self.in_cell = True
+
+    def handle_endtag(self, tag):
+        self.in_cell &= tag not in ("td", "th", "tr", "table")
+
+    def handle_data(self, data):
+        if self.in_cell:
+            self.rows[-1][-1] += data
+
+
+def test_strict_and_recovered_rows_are_all_that_python_reads(spark, sample_dir):
+    wanted = ["year", "naics", "total taxable", "units"]
+    expected = set()
+    for page in read_table(spark, sample_dir, "report_pages").collect():
+        rows = ([cell.strip() for cell in row] for row in TableReader(page.html or "").rows)
+        headers = ([cell.lower() for cell in row] for row in rows)
+        header = next((names for names in headers if set(wanted) <= set(names)), [])
+        above_footer = itertools.takewhile(lambda row: len(row) != 1, rows)
+        for row_pos, row in enumerate(row for row in above_footer if len(row) == len(header)):
+            expected.add((page.page_id, row_pos, *(row[header.index(name)] for name in wanted)))
+
+    columns = ["page_id", "row_pos", "year_label", "naics", "total_taxable", "units"]
+    recovered = set(rows_of(recover_irregular_tables(spark, sample_dir), *columns))
+    ingested = {
+        (page_id, row_pos, *(cell.strip() for cell in cells))
+        for page_id, row_pos, *cells in rows_of(ingest_reports(spark, sample_dir), *columns)
+    }
+    assert recovered - ingested and ingested | recovered <= expected
+
+    # A sound report of one row is left out by rule, not because it is damaged.
+    single_rows = audit_report_pages(spark, sample_dir).where("status = 'single_row'")
+    unread = sorted(row[:1] for row in expected - ingested - recovered)
+    assert unread == rows_of(single_rows, "page_id")

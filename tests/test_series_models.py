@@ -107,18 +107,22 @@ def test_nothing_is_estimated_without_amounts_to_learn_from(spark, input_dir):
     assert modelling.impute_suppressed_sales(spark, input_dir).count() == 0
 
 
-@pytest.mark.parametrize(
-    "job, report, share_of_baseline",
-    [
-        (modelling.forecast_county_sales, "forecast_errors", 1.0),
-        (modelling.impute_suppressed_sales, "estimate_errors", 0.2),
-    ],
-)
-def test_models_beat_their_baselines(spark, sample_dir, output_dir, job, report, share_of_baseline):
-    job(spark, sample_dir, output_dir)
-    (errors,) = spark.read.parquet(f"{output_dir}/{report}").collect()
-    assert errors.n_tested >= 100
-    assert errors.model_error < share_of_baseline * errors.baseline_error
+def test_forecasts_beat_last_years_quarters(spark, sample_dir, output_dir):
+    forecasts = modelling.forecast_county_sales(spark, sample_dir, output_dir)
+    tested = forecasts.where("actual > 0").toPandas()
+    errors = (tested[["forecast", "baseline"]].div(tested["actual"], axis=0) - 1).abs().median()
+    assert len(tested) >= 100 and errors["forecast"] < errors["baseline"]
+    (reported,) = rows_of(spark.read.parquet(f"{output_dir}/forecast_errors"))
+    assert reported == pytest.approx((len(tested), *errors), rel=0.05)
+
+
+def test_estimates_are_far_better_than_the_sector_mean(spark, sample_dir, output_dir):
+    estimates = modelling.impute_suppressed_sales(spark, sample_dir, output_dir)
+    tested = estimates.where("actual IS NOT NULL").toPandas()
+    error = np.log(tested["estimate"] / tested["actual"]).abs().mean()
+    (reported,) = spark.read.parquet(f"{output_dir}/estimate_errors").collect()
+    assert len(tested) >= 100 and error < 0.2 * reported.baseline_error
+    assert (reported.n_tested, reported.model_error) == pytest.approx((len(tested), error))
 
 
 @pytest.mark.parametrize(

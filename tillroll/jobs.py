@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         cleaning.assign_counties,
         cleaning.fill_counties_across_files,
         exports.publish_totals,
+        exports.publish_current_totals,
         exports.export_county_sector_quarterly,
         exports.export_county_sector_annual,
         exports.export_county_quarterly,

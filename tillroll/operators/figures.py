@@ -14,6 +14,8 @@ from tillroll.operators.totals import sums
 from tillroll.sources.workspace import checkpointed
 
 FIGURE = ("location_id", "datetyp", "period_start", "naics")
+# A figure's current row is its greatest by these columns.
+RECENCY = ("loaded_at", "sales", "units", "county_name")
 
 
 def merge_figures(stored: DataFrame, new: DataFrame) -> DataFrame:

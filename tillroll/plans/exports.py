@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.periods import ANNUAL, GRAINS
 from tillroll.operators import totals
 from tillroll.operators.facts import clean_facts, rejected_rows
+from tillroll.operators.figures import FIGURE, RECENCY
 from tillroll.operators.ordering import RangeWindow
 from tillroll.operators.reshape import occurring_labels, pivot, wide_cells, wide_table
+from tillroll.operators.rows import greatest_per_key
 from tillroll.operators.sectors import SECTOR_CODES
 from tillroll.plans.inputs import read_facts, read_sectors, row_fingerprint
 from tillroll.session import side_by_side
@@ -35,6 +37,20 @@ def publish_totals(spark: SparkSession, input_dir: str, output_dir: str | None =
     return write_county_exports(facts, sectors, folder)
 
 
+def publish_current_totals(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the four county exports from the stored facts, counting each figure once.
+
+    The other exports count every stored row, so repeats and restatements inflate them. Here a
+    figure's latest row with a county stands for it. The result is laid out as `publish_totals`.
+    """
+    facts = read_facts(spark, input_dir, *GRAINS, known=["county_name", *FIGURE])
+    current = greatest_per_key(facts, FIGURE, RECENCY).withColumnRenamed("period_start", "date")
+    sectors = checkpointed(read_sectors(spark, input_dir))
+    return write_county_exports(current, sectors, output_folder(spark, output_dir))
+
+
 def write_county_exports(facts: DataFrame, sectors: DataFrame, folder: str) -> DataFrame:
     """Write the four county exports from one pass over the facts, and return their rows."""
     finest = totals.finest_totals(totals.countable_facts(facts))

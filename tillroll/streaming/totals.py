@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import GRAINS
-from tillroll.operators.figures import FIGURE
+from tillroll.operators.figures import FIGURE, RECENCY
 from tillroll.operators.rows import all_known
 from tillroll.operators.totals import sums
 from tillroll.sources.store import Table, TableStore
@@ -25,9 +25,6 @@ COUNTY_TOTALS = Table(
     shard_by="period_start",
 )
 
-# A figure's current row is its greatest by these columns.
-_RANKING = ("loaded_at", "sales", "units", "county_name")
-
 
 def stream_county_totals(
     spark: SparkSession,
@@ -45,7 +42,7 @@ def stream_county_totals(
     facts = (
         read_stream(spark, input_dir, "stored_facts", files_per_batch)
         .where(F.col("datetyp").isin(*GRAINS) & all_known("county_name", *FIGURE))
-        .select(*FIGURE, F.struct(*_RANKING).alias("new"))
+        .select(*FIGURE, F.struct(*RECENCY).alias("new"))
     )
     folder = f"{output_folder(spark, output_dir)}/county_totals"
     return keep_current(facts, folder, _apply_figures, poll_every).read(COUNTY_TOTALS)
@@ -55,7 +52,7 @@ def _apply_figures(store: TableStore, arrived: DataFrame) -> None:
     known = (
         store.read(ACCEPTED_ROWS, touched_by=arrived)
         .join(arrived.select(*FIGURE).distinct(), list(FIGURE), "left_semi")
-        .select(*FIGURE, F.struct(*_RANKING).alias("old"))
+        .select(*FIGURE, F.struct(*RECENCY).alias("old"))
     )
     old, new = F.col("old"), F.col("new")
     changes = (
