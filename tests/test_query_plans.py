@@ -75,6 +75,14 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "struct<location_id:string,datetyp:string,period_start:date,sales:bigint>" in plan
 
 
+@pytest.mark.parametrize("name", ["sector_shares", "shift_share"])
+def test_county_and_state_totals_share_one_scan(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    result.collect()
+    final_plan, _, _ = plan_of(result).partition("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
 def test_top_locations_are_limited_before_the_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["top_locations_by_sector"](spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)

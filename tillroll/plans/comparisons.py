@@ -56,7 +56,9 @@ def shift_share(spark: SparkSession, input_dir: str) -> DataFrame:
     next_total = F.zeroifnull(F.max("sector_total").over(next_year))
     sectors = _state_totals(cells).withColumn("growth", ratio(next_total, "sector_total"))
     counties = (
-        cells.join(sectors, ["year", "naics"])
+        # Every cell has a match. An inner join would add a null check to one side only, and the
+        # two sides could no longer share one pass over the facts.
+        cells.join(sectors, ["year", "naics"], "left")
         .groupBy("county_name", "year")
         .agg(
             F.sum("sales").alias("sales"),
