@@ -1,8 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and that leave large rows where they lie."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At a few numbers a row, this is a hash table of under 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -13,3 +17,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     shuffle. The rebalance keeps the lookup's aggregation out of the join's stage to that end.
     """
     return rows.join(lookup.hint("rebalance"), list(on), how)
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Count a stored table of a few numeric columns, and mark it for broadcast if it is short.
+
+    It is meant for picking documents by id, where a shuffle of the other side moves whole texts.
+    A longer table, or any on a session that has broadcasts turned off, joins in the ordinary way.
+    """
+    turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return keys if turned_off or keys.count() > MAX_BROADCAST_ROWS else F.broadcast(keys)

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
+# Computes a frame once as a table, and returns a scan of that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines reach. Only a local session may go without naming one."""
@@ -49,6 +52,17 @@ def measured(frame: DataFrame) -> DataFrame:
     return write_table(frame, output_folder(frame.sparkSession, None))
 
 
+@contextmanager
+def scratch(spark: SparkSession, compression: str | None = None) -> Iterator[Store]:
+    """Like `measured`, for tables that only one block needs. Their new folder goes with it."""
+    folder = output_folder(spark, None)
+    try:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}", compression)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the writes of one block. Lost partitions are computed again."""
@@ -73,7 +87,7 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     return frame.write.mode("overwrite")
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return a scan of it."""
-    replacing_writer(frame, path).parquet(path)
+    replacing_writer(frame, path).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
