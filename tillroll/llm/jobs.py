@@ -5,18 +5,20 @@ Where an operator's output is bulky, the job returns checksums by which two runs
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_texts
-from tillroll.llm.corpus import one_row_per_id, read_corpus, read_embeddings
+from tillroll.llm.corpus import one_row_per_id, read_corpus, read_embeddings, read_labels, whole_text
 from tillroll.llm.embedding_dedup import near_duplicate_vectors
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.packing import cut_pieces, pack_pieces
 from tillroll.llm.pseudonyms import pseudonymise, session_secret
+from tillroll.llm.quality import score_quality, train_quality
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import id_count, token_ids, tokenizer_file
+from tillroll.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tillroll.sources.tables import spread
 from tillroll.sources.workspace import output_folder
 
@@ -50,6 +52,34 @@ def find_similar_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_embeddings(spark, input_dir), VECTOR_SIMILARITY, "label")
 
 
+def rate_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for quality. A third are ``held_out``: their labels are not learned.
+
+    The one piece of metadata is a size class, taken from the text so that it cannot be stale.
+    """
+    size_class = F.floor(F.log2(F.length(whole_text()) + 1))
+    docs = read_corpus(spark, input_dir).select("doc_id", "text", size_class.alias("size_class"))
+    held_out = _fold(3) == 1
+    labels = read_labels(spark, input_dir, "quality").where(~held_out)
+    scored = score_quality(docs, train_quality(docs, labels, metadata=["size_class"]))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def rate_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity. A fifth are ``held_out``: their labels are not learned."""
+    held_out = _fold(5) == 0
+    scored = score_toxicity(read_corpus(spark, input_dir), toxicity_model(spark, input_dir, held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(
+    spark: SparkSession, input_dir: str, held_out: Column | bool = False
+) -> ToxicityModel:
+    """The model that an input folder's documents and labels give."""
+    labels = read_labels(spark, input_dir, "toxic").where(~F.lit(held_out))
+    return train_toxicity(read_corpus(spark, input_dir), labels)
+
+
 def pseudonymise_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, under the session's secret."""
     docs = spread(read_corpus(spark, input_dir).select("doc_id", "text"))
@@ -97,6 +127,10 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _ended_ids(docs: DataFrame) -> DataFrame:
     docs = one_row_per_id(docs.select("doc_id", "text"))
     return token_ids(docs, tokenizer_file(BYTE_VOCABULARY), END_ID)
