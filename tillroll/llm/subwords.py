@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tillroll.llm.hashing import GOLDEN_GAMMA
 from tillroll.llm.ragged import binary_rows, flat_values, offsets_of, ranges, row_sums
 
-NGRAM_SIZES = range(3, 8)
+NGRAM_SIZES = range(4, 8)
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
 
@@ -50,7 +50,7 @@ class SubwordBags:
         return np.bincount(self.ngrams, np.repeat(per_word, np.diff(self.ngram_offsets)), n_ngrams)
 
     def restricted(self, buckets: np.ndarray) -> "SubwordBags":
-        """The bags with positions in the sorted ``buckets``. Other n-grams count only in ``sizes``."""
+        """The bags with positions in the sorted ``buckets``. Others count only in ``sizes``."""
         is_listed = np.zeros(BUCKETS, bool)
         is_listed[buckets] = True
         kept = is_listed[self.ngrams]
@@ -68,7 +68,9 @@ class SubwordBags:
         n_words, texts = len(self.ngram_offsets), np.arange(len(self.word_offsets))
         pairs = np.sort(np.repeat(texts[:-1] * n_words, np.diff(self.word_offsets)) + self.words)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return replace(self, words=pairs % n_words, word_offsets=pairs.searchsorted(texts * n_words))
+        return replace(
+            self, words=pairs % n_words, word_offsets=pairs.searchsorted(texts * n_words)
+        )
 
 
 def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

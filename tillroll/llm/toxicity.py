@@ -1,7 +1,8 @@
 """A toxicity classifier: subword vectors, averaged over a text, under a linear softmax.
 
 A misspelt word shares most of its character n-grams with the word that was learned, so it scores
-much like it (Joulin et al., 2017).
+much like it (Joulin et al., 2017). So does a harmless word that shares them, unless clean examples
+show it: the labels must cover the languages that the model is to score.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,10 @@ DIMENSIONS = 8
 STEPS = 100
 # An n-gram gets a vector if it is e ** MIN_LOG_RATIO times as common in toxic texts as in others.
 MIN_LOG_RATIO = 1.0
+# Most of a corpus is clean, so its examples together weigh this many times the toxic ones.
+CLEAN_WEIGHT = 2
 
-_VECTOR_RATE, _OUTPUT_RATE, _BIAS_RATE, _DECAY = 10.0, 0.02, 0.1, 1e-10
+_VECTOR_RATE, _OUTPUT_RATE, _BIAS_RATE, _DECAY = 10.0, 0.02, 0.1, 3e-9
 _CLEAN_AT_FIRST = 1.0, -1.0
 
 
@@ -98,7 +101,8 @@ def fit_toxicity(sample: pa.Array, labels: np.ndarray) -> ToxicityModel:
     )
     pace = (leaning[:, None] - MIN_LOG_RATIO) ** 3
     vectors, output = Adam(model.vectors, _VECTOR_RATE * pace), Adam(model.output, _OUTPUT_RATE)
-    bias, weights = Adam(model.bias, _BIAS_RATE), balanced_weights(labels)
+    bias = Adam(model.bias, _BIAS_RATE)
+    weights = balanced_weights(labels) * np.where(labels, 1, CLEAN_WEIGHT)
 
     for _ in range(STEPS):
         # With two classes, the error of the clean logit is minus that of the toxic one.
@@ -112,7 +116,7 @@ def fit_toxicity(sample: pa.Array, labels: np.ndarray) -> ToxicityModel:
 
 
 def _leaning_ngrams(bags: SubwordBags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts use markedly more, and the smoothed log ratio by which they do."""
+    """The buckets that toxic texts use markedly more, with their smoothed log ratios."""
     present = bags.without_repeated_words()
     toxic, clean = present.totals(labels, BUCKETS), present.totals(1 - labels, BUCKETS)
     used = np.flatnonzero(toxic)
