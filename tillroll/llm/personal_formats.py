@@ -134,7 +134,7 @@ def _write_phone(text: Column, values: Column) -> Column:
 PHONE = Format(
     "phone",
     r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-    r"|\+1(?:[ .-]?\d){10}|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}",
+    r"|\+1(?:[ .-]?\d){10}|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?![-/]\d)",
     lambda text: F.regexp_count(text, F.lit(r"\(")) == F.regexp_count(text, F.lit(r"\)")),
     lambda text: _decimal(_numbers(_subscriber(text))),
     _write_phone,
@@ -188,7 +188,9 @@ _DATE_LAYOUTS = {
 
 
 def _date_layout(text: Column) -> Column:
-    return F.coalesce(*(F.when(text.rlike(f"^{p}$"), layout) for p, layout in _DATE_LAYOUTS.items()))
+    return F.coalesce(
+        *(F.when(text.rlike(f"^{p}$"), layout) for p, layout in _DATE_LAYOUTS.items())
+    )
 
 
 def _day_number(text: Column) -> Column:
@@ -198,7 +200,9 @@ def _day_number(text: Column) -> Column:
 
 def _read_date(text: Column) -> Column:
     high, low = _DAY_RADICES
-    return bind(_day_number(text), lambda day: F.array(digit(day / low, high), digit(day % low, low)))
+    return bind(
+        _day_number(text), lambda day: F.array(digit(day / low, high), digit(day % low, low))
+    )
 
 
 def _write_date(text: Column, values: Column) -> Column:
