@@ -40,7 +40,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.mapInArrow(partial(_decode_batches, codec), "doc_id long, decoded string")
 
 
-def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+def merge_symbols(
+    symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]
+) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost first, in ``O(n log n)``.
 
     ``ranks`` has the rank of each pair that merges, and ``merged[rank]`` is what it becomes. The
@@ -112,9 +114,13 @@ class _TextEncoder:
     def __init__(self, settings: dict, added: dict[str, int]):
         model = settings["model"]
         self._vocabulary, self._word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [
+            merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]
+        ]
         id_of = self._vocabulary.__getitem__
-        self._ranks = {(id_of(left), id_of(right)): rank for rank, (left, right) in enumerate(merges)}
+        self._ranks = {
+            (id_of(left), id_of(right)): rank for rank, (left, right) in enumerate(merges)
+        }
         self._merged = [id_of(left + right) for left, right in merges]
 
         self._added = added
@@ -162,4 +168,6 @@ def _decode_batches(
     codec: PerWorker[BytePairCodec], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids", SLICE_BYTES):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.get().decode(batch["ids"])})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "decoded": codec.get().decode(batch["ids"])}
+        )

@@ -17,7 +17,7 @@ LINKS_PER_TASK = 500_000
 
 
 def union_find(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes ``0 .. size - 1``, the smallest node that the links ``a[i], b[i]`` connect it to."""
+    """For nodes ``0 .. size - 1``, the smallest one reached over the links ``a[i], b[i]``."""
     parent = np.arange(size)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))

@@ -46,8 +46,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
         return rows
     repeated = broadcast_if_small(measured(repeated))
     row = F.struct("*")
-    preference = F.struct(F.col(content), F.to_json(row))
-    chosen = rows.join(repeated, key, "semi").groupBy(key).agg(F.max_by(row, preference).alias("row"))
+    greatest = F.max_by(row, F.struct(F.col(content), F.to_json(row))).alias("row")
+    chosen = rows.join(repeated, rows[key] == repeated[key], "semi").groupBy(key).agg(greatest)
     return without_ids(rows, repeated, key).union(chosen.select("row.*"))
 
 

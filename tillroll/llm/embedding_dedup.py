@@ -91,7 +91,9 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, block_vectors: int) -> D
 def _principal_axes(distinct: DataFrame) -> np.ndarray:
     """The directions in which all unit vectors vary most, from moments summed on the executors."""
     width = min(distinct.agg(F.max("space.length")).first()[0] or 1, AXIS_COMPONENTS)
-    sums = distinct.select("embedding").mapInArrow(partial(_moments, width), "cell long, sum double")
+    sums = distinct.select("embedding").mapInArrow(
+        partial(_moments, width), "cell long, sum double"
+    )
     totals = sums.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
     moments = np.zeros((width + 1, width + 1))
     moments.flat[totals["cell"].to_numpy()] = totals["sum"].to_numpy()
@@ -152,7 +154,9 @@ def _join_blocks(tile: pa.Table, threshold: float, epsilon: float) -> pa.Table:
     return pa.table({"a": ids, "b": ids[roots], "links": links}).filter(links > 0)
 
 
-def _per_vector(ids: DataFrame, classes: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+def _per_vector(
+    ids: DataFrame, classes: DataFrame, links: DataFrame, groups: DataFrame
+) -> DataFrame:
     """Hand the results of the distinct vectors on to their copies, which also link each other."""
     members = ids.join(classes, "vec_id", "left").withColumn("first", F.coalesce("first", "vec_id"))
     members = lookup_join(members, links, ["first"], "left")

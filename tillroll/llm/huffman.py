@@ -91,11 +91,12 @@ class HuffmanCode:
 
         marks = checkpoint_counts(id_counts)
         row_firsts = np.repeat(offsets[:-1], marks)
-        checkpoints = starts[row_firsts + IDS_PER_CHECKPOINT * ranges(0, marks)] - starts[row_firsts]
+        marked = row_firsts + IDS_PER_CHECKPOINT * ranges(0, marks)
+        checkpoints = starts[marked] - starts[row_firsts]
         return CodedRows(stream.astype(">u4").view(np.uint8), starts[offsets] >> 3, checkpoints)
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, id_counts: np.ndarray) -> np.ndarray:
-        """The ids of rows of these lengths, given their checkpoints in bits from the payload's start.
+        """The ids of rows of these lengths, given their checkpoints in bits of the payload.
 
         All checkpoints advance in step, by one table lookup each that gives an id and its length.
         """

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_texts
-from tillroll.llm.corpus import one_row_per_id, read_corpus, read_embeddings, read_labels, whole_text
+from tillroll.llm.corpus import (
+    one_row_per_id,
+    read_corpus,
+    read_embeddings,
+    read_labels,
+    whole_text,
+)
 from tillroll.llm.embedding_dedup import near_duplicate_vectors
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.near_dedup import near_duplicates
@@ -68,7 +74,8 @@ def rate_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 def rate_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for toxicity. A fifth are ``held_out``: their labels are not learned."""
     held_out = _fold(5) == 0
-    scored = score_toxicity(read_corpus(spark, input_dir), toxicity_model(spark, input_dir, held_out))
+    model = toxicity_model(spark, input_dir, held_out)
+    scored = score_toxicity(read_corpus(spark, input_dir), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -152,7 +152,7 @@ def _pairs_across_groups(
     smaller = smaller.toDF("shingle", "other_group", "b", "other_size", "other_room")
     fits = (F.col("other_size") <= F.least("size", "room")) & (F.col("size") <= F.col("other_room"))
 
-    # Meeting one summary per group first keeps the members of a large group from meeting each other.
+    # Entries meet one summary per group first, so members of a large group never meet each other.
     summaries = smaller.groupBy("shingle", "other_group").agg(
         F.min("other_size").alias("other_size"), F.max("other_room").alias("other_room")
     )
@@ -162,7 +162,7 @@ def _pairs_across_groups(
         .drop("other_size", "other_room")
     )
     pairs = promising.join(smaller, ["shingle", "other_group"]).where(fits)
-    return pairs.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+    return pairs.select(F.greatest("doc_id", "b"), F.least("doc_id", "b")).toDF("a", "b").distinct()
 
 
 def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, store: Store) -> DataFrame:

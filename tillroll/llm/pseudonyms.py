@@ -69,7 +69,8 @@ def _candidate(value: Column, key: str, formats: Sequence[Format]) -> Column:
         def by_kind(step: Callable[[Format], Column]) -> Column:
             return F.coalesce(*(F.when(kind == each.kind, step(each)) for each in formats))
 
-        values = bind(by_kind(lambda each: each.read(value)), lambda digits: permute(digits, key, kind))
+        read = by_kind(lambda each: each.read(value))
+        values = bind(read, lambda digits: permute(digits, key, kind))
         written = bind(values, lambda new: by_kind(lambda each: each.write(value, new)))
         pseudonym = F.when(kind.isNull(), value).otherwise(written)
         return F.struct(kind.alias("kind"), pseudonym.alias("pseudonym"))

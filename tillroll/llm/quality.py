@@ -62,7 +62,7 @@ class FeatureSpace:
 
 @dataclass(frozen=True)
 class FactorisationMachine:
-    """Each column has a weight and a few factors; two columns interact by their factors' product."""
+    """A column has a weight and a few factors; two columns interact by their factors' product."""
 
     bias: np.ndarray
     weights: np.ndarray
@@ -117,7 +117,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_verdict(rows.mapInArrow(partial(_score, model), "doc_id long, score double"))
 
 
-def fit_machine(space: FeatureSpace, features: Features, labels: np.ndarray) -> FactorisationMachine:
+def fit_machine(
+    space: FeatureSpace, features: Features, labels: np.ndarray
+) -> FactorisationMachine:
     """Minimise the logistic loss, with weight decay."""
     rows, shares = space.matrix(features), balanced_weights(labels)
     columns = rows.transposed(space.width)

@@ -29,7 +29,9 @@ class SparseRows(NamedTuple):
         return SparseRows.of(self.columns, owners(np.diff(self.offsets)), self.values, width)
 
     @classmethod
-    def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> "SparseRows":
+    def of(
+        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
+    ) -> "SparseRows":
         """The matrix with these entries, given in any order."""
         order = np.argsort(rows, kind="stable")
         offsets = offsets_of(np.bincount(rows, minlength=height))

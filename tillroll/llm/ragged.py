@@ -9,6 +9,8 @@ import pyarrow as pa
 
 def flat_values(column: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The contents and row offsets of a string or binary column without nulls, not copied."""
+    if len(column) == 0:
+        return np.empty(0, dtype), np.zeros(1, np.int64)
     is_large = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     _, offset_buffer, data = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64 if is_large else np.int32)

@@ -20,7 +20,8 @@ class SegmentTree:
         nodes = np.zeros((2 * width, 2), _NODE_TYPE)
         nodes[width : width + len(leaves)] = leaves
         while width > 1:
-            nodes[width // 2 : width] = nodes[width : 2 * width : 2] + nodes[width + 1 : 2 * width : 2]
+            level = nodes[width : 2 * width]
+            nodes[width // 2 : width] = level[::2] + level[1::2]
             width //= 2
         return cls(nodes)
 

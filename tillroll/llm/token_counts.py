@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def with_edits(counted: DataFrame, edit_log: DataFrame) -> DataFrame:
-    """Add the ``edits`` of a log of ``doc_id``, ``edit_no``, ``position``, ``deleted``, ``inserted``.
+    """Add the ``edits`` from a log of ``doc_id, edit_no, position, deleted, inserted``.
 
     A document's edits become one row, as its text is, so apply a very long log in several runs.
     Equal numbers are ordered by the other columns, and edits of unknown documents are ignored.

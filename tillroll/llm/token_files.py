@@ -35,7 +35,8 @@ MAX_FILES = 100_000
 
 _CODE_SCHEMA = "token_id long, bits long"
 _CODED_SCHEMA = """
-    file int, file_start long, doc_id long, id_count long, checkpoints array<long>, payload binary"""
+    file int, file_start long, doc_id long, id_count long,
+    checkpoints array<long>, payload binary"""
 _BLOCK_SCHEMA = """
     first_doc_id long, last_doc_id long, start long, doc_ids array<long>, id_counts array<long>,
     checkpoints array<long>, payload binary"""
