@@ -14,7 +14,7 @@ from tests.building import ERROR_PAGE, add_rows, data_row, fact, report_html, re
 from tests.comparing import assert_matches_sql, rows_of
 from tillroll.jobs import JOBS
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import table_path
+from tillroll.sources.tables import read_table, table_path
 from tillroll.streaming.monitoring import stream_collection_sessions, stream_retry_outcomes
 from tillroll.streaming.rows import REJECTED_PAGES, stream_current_reports
 from tillroll.streaming.totals import stream_county_totals
@@ -52,6 +52,16 @@ def test_stops_before_and_after_a_commit(spark, awkward_dir, input_dir, output_d
     assert_matches_sql(JOBS[name](spark, input_dir, output_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name, table", SOURCES.items())
+def test_a_partitioned_table_gives_the_same_result(spark, awkward_dir, input_dir, name, table):
+    column = {"report_pages": "form_id", "slice_rows": "naicstyp", "stored_facts": "datetyp"}[table]
+    rows = spark.read.parquet(table_path(awkward_dir, table))
+    rows.write.partitionBy(column).parquet(table_path(input_dir, table))
+    flat_dir = f"{input_dir}/flat"
+    add_rows(flat_dir, table, read_table(spark, input_dir, table).toArrow().to_pylist())
+    assert_matches_sql(JOBS[name](spark, input_dir), name, flat_dir)
+
+
 def test_a_newer_shorter_report_leaves_no_leftovers(spark, input_dir, output_dir):
     pages = [
         report_page(1, report_html(*[data_row("$1")] * 4), seconds=10),

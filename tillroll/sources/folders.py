@@ -19,7 +19,20 @@ class Folder:
     @property
     def uri(self) -> str:
         """The folder's full address, as Spark resolves it against the default file system."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        return self._qualified().toUri().toASCIIString()
+
+    @property
+    def full_path(self) -> str:
+        """Like `uri` but not escaped, as Spark's scans give the paths of whole files."""
+        return self._qualified().toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._hadoop_path(self.path))
+
+    def size(self, name: str) -> int:
+        """The bytes of an entry, with all that lies below it."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def names(self, pattern: str = "[!.]*") -> list[str]:
         """Names of the entries that match a glob pattern; by default all but the hidden ones."""
@@ -56,6 +69,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._child(draft), target):
             raise FileExistsError(f"another run has already written {self.path}/{name}")
 
+    def _qualified(self) -> JavaObject:
+        return self._files.makeQualified(self._hadoop_path(self.path))
+
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._child(pattern)) or []
 

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.session import session_settings
+from tillroll.sources.folders import Folder
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import SCHEMAS, table_path
 
@@ -15,14 +17,17 @@ NEARBY_REQUESTS = "location_seq div 256"
 
 
 def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow an input table with its declared schema."""
+    """Follow an input table with its declared schema: a file, a folder or a partitioned one."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(
         maxFilesPerTrigger=files_per_batch,
         # By default, a file that is a week older than the newest one is passed over.
         maxFileAge="36500d",
     )
-    # A plain path has to be a folder; a pattern may also match a table that is a single file.
-    return reader.parquet(table_path(input_dir, f"{{{name}}}"))
+    path = table_path(input_dir, name)
+    if Folder(spark, path).is_file():
+        # A stream takes a single file only by way of a pattern, which would hide partitions.
+        path = table_path(input_dir, f"{{{name}}}")
+    return reader.parquet(path).select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def keep_current(
