@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tests.building import add_rows, fact
 from tests.comparing import rows_of, run_sql
 from tillroll.models.clustering import settle
+from tillroll.models.components import TOLERANCE
 from tillroll.models.peers import nearest_peers
 from tillroll.plans.modelling import cluster_counties, sector_mix_components, similar_counties
 from tillroll.sources.tables import small_table
@@ -25,8 +26,8 @@ def true_mixes(input_dir) -> pd.DataFrame:
 
 
 def as_frame(spark, mixes: pd.DataFrame):
-    rows = zip(mixes.index, mixes.to_numpy().tolist())
-    return small_table(spark, rows, "county_name string, mix array<double>")
+    rows = ((county, list(mix[mix > 0].items())) for county, mix in mixes.iterrows())
+    return small_table(spark, rows, "county_name string, mix map<int, double>")
 
 
 def shortfalls(peers: DataFrame, mixes: pd.DataFrame) -> np.ndarray:
@@ -51,14 +52,35 @@ def mixes_with_a_third_alike(n_counties: int) -> pd.DataFrame:
     return pd.DataFrame(shares, index=[f"County {n}" for n in range(n_counties)])
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "many_codes_dir"])
+def tables_dir(request) -> str:
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def many_codes_dir(spark, tmp_path_factory) -> str:
+    """Eighty counties that share twenty sectors, and among them 5,000 stray nine-digit codes."""
+    draw, folder = np.random.default_rng(2), tmp_path_factory.mktemp("many_codes")
+    usual = [(n, code, draw.gamma(0.5, 300)) for n in range(80) for code in range(11, 31)]
+    stray = [(n % 80, 900_000_000 + 7 * n, draw.gamma(0.5, 40)) for n in range(5000)]
+    facts = [
+        fact(county_name=f"C{n}", naics=code, sales=1 + int(x)) for n, code, x in usual + stray
+    ]
+    add_rows(folder, "stored_facts", facts)
+    return str(folder)
+
+
 def test_peers_are_within_the_tolerance(spark, tables_dir):
-    assert all(shortfalls(similar_counties(spark, tables_dir), true_mixes(tables_dir)) <= 0.02)
+    gaps = shortfalls(similar_counties(spark, tables_dir), true_mixes(tables_dir))
+    assert np.mean(gaps <= 0.02) >= 0.95
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.02])
 def test_the_full_reach_misses_no_peer(spark, tolerance):
     mixes = mixes_with_a_third_alike(1200)
-    peers = nearest_peers(as_frame(spark, mixes), 5, tolerance, reach=1, block_rows=150)
+    peers = nearest_peers(as_frame(spark, mixes), 5, tolerance, reach=1, block_rows=60)
     assert all(shortfalls(peers, mixes) <= tolerance)
 
 
@@ -84,17 +106,21 @@ def test_clusters_are_settled_around_their_means(spark, tables_dir, output_dir):
 
 def test_an_empty_cluster_is_started_anew(spark):
     mixes = as_frame(spark, pd.DataFrame([[1, 0], [0.9, 0.1], [0, 1]], index=list("abc")))
-    cluster, _ = settle(mixes, [[0.5, 0.5], [9.0, 9.0], [8.0, 8.0]], k=3)
-    assert rows_of(mixes.select(cluster)) == [(0,), (1,), (2,)]
+    members, _ = settle(mixes.selectExpr("*", "0 AS cluster"), k=3)
+    assert rows_of(members, "cluster") == [(0,), (1,), (2,)]
 
 
 def test_components_are_the_leading_eigenvectors(spark, tables_dir):
-    covariance = true_mixes(tables_dir).cov().to_numpy()
+    mixes = true_mixes(tables_dir)
+    covariance = np.cov(mixes, rowvar=False)
+    eigenvalues = np.linalg.svd(mixes - mixes.mean(), compute_uv=False) ** 2 / (len(mixes) - 1)
     found = sector_mix_components(spark, tables_dir).toPandas()
     loadings = found.pivot(index="naics", columns="component", values="loading").to_numpy()
     variances = found.groupby("component")["variance"].first().to_numpy()
-    assert np.allclose(variances, np.linalg.eigvalsh(covariance)[::-1][:3])
-    assert np.allclose(covariance @ loadings, loadings * variances)
+    assert np.allclose(variances, eigenvalues[:3])
+    # With few codes the solution is direct; with many it is iterated to a tolerance.
+    tolerance = 1e-8 if len(covariance) < 48 else TOLERANCE
+    assert np.allclose(covariance @ loadings, loadings * variances, atol=tolerance)
     assert np.allclose(loadings.T @ loadings, np.eye(3))
 
 

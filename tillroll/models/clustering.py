@@ -1,74 +1,98 @@
 """Kinds of local economy: k-means over the counties' sector mixes."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import array_sum, constant
+from tillroll.functions.amounts import sum_where
+from tillroll.functions.arrays import array_sum, index_of
+from tillroll.models.mixes import mix_cells
+from tillroll.sources.tables import small_table
+from tillroll.sources.workspace import checkpointed, measured
 
 SEED = 1
 MAX_ITERATIONS = 300
 # A grouping is settled once no more than this share of counties would change cluster.
 UNSETTLED_SHARE = 0.005
+# MLlib sees the codes folded into this many entries, which keeps all two-digit codes apart.
+FOLDED_WIDTH = 101
+# No county changes cluster for a gain this small, so that rounding cannot keep it moving.
+_ROUNDING = 1e-10
+_MEMBERS = "county_name string, cluster int, distance double"
+_CENTRES = "cluster int, naics int, share double"
 
-Centres = list[list[float]]
 
+def cluster_mixes(mixes: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """``county_name, cluster, distance`` of up to ``k`` non-empty clusters, and their centres.
 
-def cluster_mixes(mixes: DataFrame, k: int) -> tuple[DataFrame, Centres]:
-    """``county_name, cluster, distance`` and the centres of up to ``k`` non-empty clusters.
-
-    There are fewer only if there are fewer distinct mixes. Each centre is exactly the mean of its
-    members, and ``distance`` is a county's Euclidean distance from its own.
+    There are fewer only if there are fewer distinct mixes. MLlib finds a grouping of the folded
+    mixes, which is then settled on the true ones. Each centre, as rows of ``cluster, naics,
+    share``, is exactly the mean of its members, and ``distance`` is Euclidean.
     """
-    k = mixes.select("mix").distinct().limit(k).count()
-    if k > 1:
-        vectors = mixes.select(array_to_vector(F.col("mix")).alias("features"))
-        model = KMeans(k=k, seed=SEED).fit(vectors)
-        start = np.array(model.clusterCenters()).tolist()
-    else:
-        start = [row.mix for row in mixes.take(k)]
-
-    cluster, centres = settle(mixes, start, k)
-    members = mixes.withColumn("cluster", cluster)
-    distance = _distances(centres)[F.col("cluster")]
-    return members.select("county_name", "cluster", distance.alias("distance")), centres
+    k = mixes.select(F.map_entries("mix")).distinct().limit(k).count()
+    if k == 0:
+        return tuple(small_table(mixes.sparkSession, [], schema) for schema in (_MEMBERS, _CENTRES))
+    if k == 1:
+        return settle(mixes.withColumn("cluster", F.lit(0)), k)
+    folded = checkpointed(mixes.withColumn("features", array_to_vector(_folded(F.col("mix")))))
+    model = KMeans(k=k, seed=SEED, predictionCol="cluster").fit(folded)
+    return settle(model.transform(folded).drop("features"), k)
 
 
-def settle(mixes: DataFrame, centres: Centres, k: int) -> tuple[Column, Centres]:
-    """Go on from some centres until the grouping is settled; give it with its clusters' means.
+def settle(members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Go on from mixes with a ``cluster`` until the grouping is settled; see `cluster_mixes`.
 
-    MLlib stops after a set number of steps and may leave a cluster empty. Here an empty cluster
-    starts anew at the county that is farthest from all centres.
+    An empty cluster starts anew at the county that is farthest from a centre which it shares.
     """
+    own = F.col("distances")[F.col("cluster")]
+    would_move = own > F.array_min("distances") + _ROUNDING
     for _ in range(MAX_ITERATIONS):
-        cluster = _nearest(centres)
-        centres = _member_means(mixes, cluster)
-        if len(centres) < k:
-            farthest = mixes.orderBy(F.array_min(_distances(centres)).desc(), "county_name").first()
-            centres.append(farthest.mix)
-            continue
-        (moved,) = mixes.agg(F.avg((_nearest(centres) != cluster).cast("int"))).first()
-        if not moved or moved <= UNSETTLED_SHARE:
-            return cluster, centres
+        counts = dict(members.groupBy("cluster").count().collect())
+        sizes = [counts.get(cluster, 0) for cluster in range(k)]
+        centres = measured(_member_means(members, sizes))
+        members = checkpointed(_with_distances(members, centres, k))
+
+        if 0 in sizes:
+            sharing = members.where(F.lit(sizes)[F.col("cluster")] > 1)
+            (farthest,) = sharing.agg(F.max(F.struct(own, "county_name"))["county_name"]).first()
+            cluster = F.when(F.col("county_name") == farthest, sizes.index(0))
+        elif members.where(would_move).count() > UNSETTLED_SHARE * sum(sizes):
+            cluster = F.when(would_move, index_of(F.col("distances"), F.array_min("distances")))
+        else:
+            shares = centres.select("naics", F.posexplode("shares").alias("cluster", "share"))
+            settled = members.select("county_name", "cluster", own.alias("distance"))
+            return settled, shares.select("cluster", "naics", "share")
+        members = members.withColumn("cluster", F.coalesce(cluster, "cluster")).drop("distances")
     raise RuntimeError(f"the clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _distances(centres: Centres) -> Column:
-    def distance(centre: Column) -> Column:
-        return F.sqrt(array_sum(F.zip_with("mix", centre, lambda a, b: (a - b) * (a - b))))
+def _folded(mix: Column) -> Column:
+    def entry(place: Column) -> Column:
+        there = F.map_filter(mix, lambda code, _: F.pmod(code, FOLDED_WIDTH) == place)
+        return array_sum(F.map_values(there))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(FOLDED_WIDTH - 1)), entry)
+
 
-    return F.transform(constant(centres, "array<array<double>>"), distance)
+def _member_means(members: DataFrame, sizes: list[int]) -> DataFrame:
+    """For each code, its mean ``shares`` in the clusters."""
+    means = (
+        F.zeroifnull(sum_where(F.col("cluster") == cluster, "share")) / max(size, 1)
+        for cluster, size in enumerate(sizes)
+    )
+    return mix_cells(members).groupBy("naics").agg(F.array(*means).alias("shares"))
 
 
-def _nearest(centres: Centres) -> Column:
-    numbered = F.transform(_distances(centres), lambda d, i: F.struct(d, i.alias("cluster")))
-    return F.array_min(numbered)["cluster"]
+def _with_distances(members: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    """Add the ``distances`` from all centres, for which a county needs only its own codes."""
+    shares = [F.col("shares")[cluster] for cluster in range(k)]
+    extents = centres.agg(*(F.struct(F.sum(c**2), F.count_if(c > 0)) for c in shares)).first()
 
+    def distance(centre: Column, square: float, n_codes: int) -> Column:
+        elsewhere = F.when(F.count_if(centre > 0) < n_codes, F.abs(square - F.sum(centre**2)))
+        return F.sqrt(F.sum((F.col("share") - centre) ** 2) + F.zeroifnull(elsewhere))
 
-def _member_means(mixes: DataFrame, cluster: Column) -> Centres:
-    """The mean mix of each non-empty cluster, in cluster order."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("mix"))))
-    return [centre for _, centre in sorted(mixes.groupBy(cluster).agg(mean).collect())]
+    distances = F.array(*(distance(centre, *extent) for centre, extent in zip(shares, extents)))
+    by_county = mix_cells(members).join(centres, "naics").groupBy("county_name")
+    return members.join(by_county.agg(distances.alias("distances")), "county_name")

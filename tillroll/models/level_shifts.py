@@ -19,11 +19,6 @@ from tillroll.functions.periods import quarter_number, quarter_start
 from tillroll.operators.rows import greatest_per_key
 from tillroll.sources.workspace import checkpointed, measured
 
-# A sector with fewer series in a quarter takes the growth of all sectors, so that a location does
-# not become its own yardstick.
-MIN_SECTOR_SERIES = 10
-# Log growth beyond this is cut off in the common growth, so that spikes and shifts barely move it.
-COMMON_GROWTH_LIMIT = 0.5
 # Some locations feel a general boom or slump more than others. A step in its direction counts only
 # for what it has beyond this many times the general swing.
 EXTRA_EXPOSURE = 2.0
@@ -32,7 +27,13 @@ MAD_TO_DEVIATION = 1.4826
 MIN_NOISE = 0.01
 
 
-def level_shifts(facts: DataFrame, min_factor: float, min_score: float) -> DataFrame:
+def level_shifts(
+    facts: DataFrame,
+    min_factor: float,
+    min_score: float,
+    min_sector_series: int,
+    growth_limit: float,
+) -> DataFrame:
     """``location_id, quarter_start, factor, score, n_sectors`` of each shift in quarterly facts.
 
     ``quarter_start`` is the first quarter at the new level and ``factor`` the ratio of new level
@@ -42,7 +43,7 @@ def level_shifts(facts: DataFrame, min_factor: float, min_score: float) -> DataF
     excess, step = F.col("excess"), F.col("step")
     in_order = Window.partitionBy("location_id").orderBy("quarter_no")
     first_year = in_order.rangeBetween(0, 3)
-    steps = _excess_growth(facts).withColumns(
+    steps = _excess_growth(facts, min_sector_series, growth_limit).withColumns(
         {
             "n_quarters": F.count(excess).over(first_year),
             "step": F.avg(excess).over(first_year),
@@ -73,13 +74,14 @@ def level_shifts(facts: DataFrame, min_factor: float, min_score: float) -> DataF
     )
 
 
-def _excess_growth(facts: DataFrame) -> DataFrame:
+def _excess_growth(facts: DataFrame, min_sector_series: int, growth_limit: float) -> DataFrame:
     """Per location and quarter: its ``excess`` log growth, its ``noise``, the general ``swing``."""
     growth = checkpointed(_yearly_growth(facts))
+    common = measured(_common_growth(growth, min_sector_series, growth_limit))
     location = Window.partitionBy("location_id")
     deviation = MAD_TO_DEVIATION * F.median(F.abs("excess")).over(location)
     return (
-        growth.join(measured(_common_growth(growth)), ["naics", "quarter_no"])
+        growth.join(common, ["naics", "quarter_no"])
         .groupBy("location_id", "quarter_no")
         .agg(
             F.median(F.col("growth") - F.col("common")).alias("relative"),
@@ -104,14 +106,14 @@ def _yearly_growth(facts: DataFrame) -> DataFrame:
     )
 
 
-def _common_growth(growth: DataFrame) -> DataFrame:
-    limit = F.lit(COMMON_GROWTH_LIMIT)
+def _common_growth(growth: DataFrame, min_sector_series: int, growth_limit: float) -> DataFrame:
+    limit = F.lit(growth_limit)
     sectors = growth.groupBy("naics", "quarter_no").agg(
         F.count("*").alias("n"), F.sum(F.greatest(-limit, F.least("growth", limit))).alias("total")
     )
     quarter = Window.partitionBy("quarter_no")
     of_all_sectors = F.sum("total").over(quarter) / F.sum("n").over(quarter)
-    of_own_sector = F.when(F.col("n") >= MIN_SECTOR_SERIES, F.col("total") / F.col("n"))
+    of_own_sector = F.when(F.col("n") >= min_sector_series, F.col("total") / F.col("n"))
     return sectors.select(
         "naics", "quarter_no", F.coalesce(of_own_sector, of_all_sectors).alias("common")
     )

@@ -1,62 +1,25 @@
-"""A county's *sector mix*: the share of each sector in its sales, as a vector."""
+"""A county's *sector mix*: the share of each sector in its sales.
 
-from dataclasses import dataclass
+A mix is a map from code to share that lists only the county's own codes. Dirty input can have any
+number of distinct codes, so nothing here is as wide as all of them together.
+"""
 
-import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import ratio, widened
-from tillroll.functions.arrays import constant
-from tillroll.sources.tables import small_table
 from tillroll.sources.workspace import checkpointed
 
-# Vectors are dense. The industry classification has about half this many codes over all levels.
-MAX_CODES = 4096
 
-
-@dataclass(frozen=True)
-class SectorMixes:
-    """``county_name, mix`` for every county; the entries of a mix follow ``codes``."""
-
-    rows: DataFrame
-    codes: list[int]
-
-
-def sector_mixes(facts: DataFrame) -> SectorMixes:
-    """The mixes of facts that all have a county, a sector and positive sales."""
+def sector_mixes(facts: DataFrame) -> DataFrame:
+    """``county_name, mix`` from facts that all have a county, a sector and positive sales."""
     cells = facts.groupBy("county_name", "naics").agg(F.sum(widened("sales")).alias("sales"))
-    by_code = F.map_from_entries(F.collect_list(F.struct("naics", "sales")))
-    counties = checkpointed(
-        cells.groupBy("county_name").agg(by_code.alias("by_code"), F.sum("sales").alias("total"))
-    )
-
-    occurring = counties.select(F.explode(F.map_keys("by_code"))).distinct()
-    codes = sorted(code for (code,) in occurring.take(MAX_CODES + 1))
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"naics has more than {MAX_CODES} values, so it cannot be a sector code")
-
-    mix = F.transform(
-        constant(codes, "array<int>"),
-        lambda code: F.zeroifnull(ratio(F.col("by_code")[code], "total")),
-    )
-    return SectorMixes(counties.select("county_name", mix.alias("mix")), codes)
+    by_code = F.map_from_entries(F.sort_array(F.collect_list(F.struct("naics", "sales"))))
+    counties = cells.groupBy("county_name").agg(by_code.alias("mix"), F.sum("sales").alias("total"))
+    mix = F.transform_values("mix", lambda _, sales: ratio(sales, "total"))
+    return checkpointed(counties.select("county_name", mix.alias("mix")))
 
 
-def principal_components(mixes: SectorMixes, count: int) -> DataFrame:
-    """``component, naics, variance, loading`` of the mixes' leading covariance eigenvectors."""
-    vectors = mixes.rows.select(array_to_vector(F.col("mix")).alias("mix"))
-    entries = []
-    if len(vectors.take(2)) == 2:
-        model = PCA(k=min(count, len(mixes.codes)), inputCol="mix", outputCol="scores").fit(vectors)
-        # The model gives eigenvalues only as shares; each is the variance of its scores.
-        (variances,) = model.transform(vectors).agg(Summarizer.variance(F.col("scores"))).first()
-        entries = [
-            (j + 1, mixes.codes[i], variances[j], loading)
-            for (i, j), loading in np.ndenumerate(model.pc.toArray())
-        ]
-    schema = "component int, naics int, variance double, loading double"
-    return small_table(vectors.sparkSession, entries, schema)
+def mix_cells(mixes: DataFrame) -> DataFrame:
+    """One row with ``naics`` and ``share`` for each entry of each ``mix``."""
+    return mixes.select("*", F.explode("mix").alias("naics", "share")).drop("mix")

@@ -1,13 +1,14 @@
 """Each county's most similar counties, without comparing all counties with each other.
 
-The search is a pivot-based nearest-neighbour join (Lu et al., VLDB 2012) on unit vectors:
+The search is a pivot-based nearest-neighbour join (Lu et al., VLDB 2012) on sparse unit vectors:
 
-1. A sample of pivots divides the counties into cells, and large cells are split into blocks.
+1. A sample of pivots divides the counties into cells. A large cell has pivots of its own, which
+   divide it into districts, and a district of many equal mixes is split into blocks.
 2. Each county finds its best peers in its own block.
-3. It then visits only the cells whose border is near enough for them to hold a peer that beats its
-   last one by more than the ``tolerance``. The denser the data, the nearer that has to be.
+3. It then visits only the cells and districts whose border is near enough for them to hold a peer
+   that beats its last one by more than the ``tolerance``. The denser the data, the nearer that is.
 
-``reach`` is the share of that distance within which cells are visited. At 1, every similarity is
+``reach`` is the share of that distance within which they are visited. At 1, every similarity is
 sure to be within the tolerance of the true one at its place, and tolerance 0 is then exact. But in
 many dimensions a peer seldom lies straight across a border, and half the reach finds nearly all of
 them with a fraction of the visits. No task holds more than about ``block_rows`` counties a side.
@@ -21,65 +22,62 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import array_sum, bind, constant
+from tillroll.functions.arrays import array_sum, bind
+from tillroll.models.cosines import cells_within, cosines
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.workspace import checkpointed
 
 BLOCK_ROWS = 2000
-# Bounds the pivots, which every task receives, and each product with them at 32 MB.
-MAX_MATRIX_ENTRIES = 4_000_000
-# With no more cells than this, a shorter reach would save nothing.
-FEW_CELLS = 32
+# Every task receives the first pivots, so their codes are bounded. Larger cells get more districts.
+MAX_PIVOT_CODES = 1_000_000
 
+_POINT = ["county_name", "codes", "weights"]
+_DISTRICT = ["cell", "district"]
 _PEERS = "peers array<string>, similarities array<double>"
-_AT_HOME = f"county_name string, vector array<double>, home int, home_block int, {_PEERS}"
+_AT_HOME = f"""
+    county_name string, codes array<int>, weights array<double>, cell int, district int, block int,
+    radius double, {_PEERS}"""
 
 
 def nearest_peers(
     mixes: DataFrame, count: int, tolerance: float, reach: float, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``county_name, place, peer_name, similarity``: ``count`` peers each, by cosine of mixes."""
-    points = mixes.select("county_name", _unit_vector(F.col("mix")).alias("vector"))
-    pivots = _sample_pivots(points, block_rows)
-    reach = reach if len(pivots) > FEW_CELLS else 1.0
-    members = checkpointed(points.withColumn("cell", _nearest_pivot(pivots)))
-    n_blocks = _parts_per_cell(members, len(pivots), block_rows)
-    members = members.withColumn("block", F.pmod(F.hash("county_name"), n_blocks))
+    weights = _unit_vector(F.map_values("mix")).alias("weights")
+    points = mixes.select("county_name", F.map_keys("mix").alias("codes"), weights)
+    pivots = _sample_pivots(points)
+    in_cells = checkpointed(_to_cells(points.withColumn("radius", F.lit(0.0)), pivots))
+    inner_pivots = checkpointed(_sample_inner_pivots(in_cells, block_rows))
+    residents = checkpointed(_to_districts(in_cells, inner_pivots, block_rows))
+    members = checkpointed(_in_parts(residents, _DISTRICT, "block", block_rows))
 
     def search_home(block: pd.DataFrame) -> pd.DataFrame:
         found = _best_peers(block, block, count)
-        radii = np.array([_search_radius(s, count, tolerance) for s in found["similarities"]])
-        cells = _cells_within(_matrix(block), block["cell"].iloc[0], pivots, reach * radii)
-        found = found.rename(columns={"cell": "home", "block": "home_block"})
-        return found.assign(visits=list(cells))
-
-    blocks = members.groupBy("cell", "block")
-    at_home = checkpointed(blocks.applyInPandas(search_home, f"{_AT_HOME}, visits array<int>"))
-    visitors = at_home.select(
-        "county_name", "vector", "home", "home_block", F.explode("visits").alias("cell")
+        radii = [reach * _search_radius(each, count, tolerance) for each in found["similarities"]]
+        return found.assign(radius=radii)
+
+    at_home = checkpointed(
+        members.groupBy(*_DISTRICT, "block").applyInPandas(search_home, _AT_HOME)
     )
-    n_parties = _parts_per_cell(visitors, len(pivots), block_rows)
-    abroad = _search_abroad(visitors, members, n_parties, n_blocks, count)
+    seekers = at_home.where(F.col("radius") > 0).select(*_POINT, "radius", _block().alias("home"))
+    visitors = _to_districts(checkpointed(_to_cells(seekers, pivots)), inner_pivots, block_rows)
+    parties = _in_parts(checkpointed(visitors), _DISTRICT, "party", block_rows)
+    abroad = _search_abroad(parties, members, count)
     return _ranked(at_home.select(*abroad.columns).unionByName(abroad), count)
 
 
-def _search_abroad(
-    visitors: DataFrame, members: DataFrame, n_parties: Column, n_blocks: Column, count: int
-) -> DataFrame:
-    """Let each party of a cell's visitors meet each block of its members, but not their own."""
-    parties = (
-        visitors.withColumn("party", F.pmod(F.hash("county_name", "cell"), n_parties))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .where((F.col("cell") != F.col("home")) | (F.col("block") != F.col("home_block")))
-    )
-    hosts = members.withColumn("party", F.explode(F.sequence(F.lit(0), n_parties - 1)))
+def _search_abroad(parties: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """Let each party of a district's visitors meet each block of its members, but not their own."""
+    guests = _for_each_part(parties, members, _DISTRICT, "block").where(_block() != F.col("home"))
+    hosts = _for_each_part(members, parties, _DISTRICT, "party")
 
     def search(party: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if party.empty or block.empty:
             return pd.DataFrame()
         return _best_peers(party, block, count)[["county_name", "peers", "similarities"]]
 
-    meeting = ["cell", "block", "party"]
-    meetings = parties.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
+    meeting = [*_DISTRICT, "block", "party"]
+    meetings = guests.groupBy(*meeting).cogroup(hosts.groupBy(*meeting))
     return meetings.applyInPandas(search, f"county_name string, {_PEERS}")
 
 
@@ -99,46 +97,76 @@ def _unit_vector(mix: Column) -> Column:
     return bind(length, lambda known: F.transform(mix, lambda share: share / known))
 
 
-def _sample_pivots(points: DataFrame, block_rows: int) -> np.ndarray:
-    """Enough pivots for the average cell to fill at most half a block."""
-    n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    wanted = max(math.isqrt(n_points), 2 * n_points // block_rows)
-    size = min(wanted, MAX_MATRIX_ENTRIES // (width or 1))
+def _block() -> Column:
+    return F.array(*_DISTRICT, "block")
+
+
+def _sample_pivots(points: DataFrame) -> pd.DataFrame:
+    """About as many distinct mixes as the average cell then holds."""
+    n_points, width = points.agg(F.count("*"), F.max(F.size("codes"))).first()
+    size = max(1, min(math.isqrt(n_points), MAX_PIVOT_CODES // (width or 1)))
     # Thinning by hash first keeps each task from sending its own top rows to be merged.
     lot = F.xxhash64("county_name")
     thinned = points.where(F.pmod(lot, n_points // (4 * size + 100) + 1) == 0)
-    sample = thinned.orderBy(lot).take(size)
-    return np.unique([row.vector for row in sample], axis=0)
+    sample = thinned.orderBy(lot).limit(size).select("codes", "weights").distinct()
+    return sample.orderBy("codes", "weights").toArrow().to_pandas()
+
+
+def _sample_inner_pivots(in_cells: DataFrame, block_rows: int) -> DataFrame:
+    """In each cell of more than a block, enough pivots for a district to fill about half of one."""
+    large = in_cells.groupBy("cell").count().where(F.col("count") > block_rows)
+    drawn = in_cells.where(F.pmod(F.hash("cell", "county_name"), max(1, block_rows // 2)) == 0)
+    return drawn.join(large, "cell", "semi").select("cell", "codes", "weights").distinct()
 
 
-def _nearest_pivot(pivots: np.ndarray) -> Column:
-    @F.pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        chunks = _chunks(np.stack(vectors), pivots)
-        return pd.Series(np.concatenate([(chunk @ pivots.T).argmax(axis=1) for chunk in chunks]))
+def _to_cells(rows: DataFrame, pivots: pd.DataFrame) -> DataFrame:
+    """Each row once for its own ``cell``, and for every other within its ``radius``."""
 
-    return nearest("vector")
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_routed(batch, pivots, "cell") for batch in batches)
 
+    return rows.mapInPandas(route, rows.withColumn("cell", F.lit(0)).schema)
 
-def _chunks(rows: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, math.ceil(len(rows) * len(pivots) / MAX_MATRIX_ENTRIES))
 
+def _to_districts(rows: DataFrame, inner_pivots: DataFrame, block_rows: int) -> DataFrame:
+    """Like `_to_cells`, for the ``district`` within a cell. A row meets only its cell's pivots."""
 
-def _parts_per_cell(rows: DataFrame, n_cells: int, part_rows: int) -> Column:
-    """Into how many parts of about ``part_rows`` the rows of the current ``cell`` divide."""
-    # One count for each pivot.
-    sizes = dict(rows.groupBy("cell").count().collect())
-    parts = [math.ceil(sizes.get(cell, 1) / part_rows) for cell in range(n_cells)]
-    return constant(parts, "array<int>")[F.col("cell")]
+    def route(share: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        if pivots.empty:
+            return share.assign(district=0)
+        return _routed(share, pivots.sort_values("order"), "district")
 
+    shares = _in_parts(rows, ["cell"], "share", block_rows)
+    ordered = inner_pivots.withColumn("order", F.xxhash64("codes", "weights"))
+    pivots = _for_each_part(ordered, shares, ["cell"], "share")
+    meetings = shares.groupBy("cell", "share").cogroup(pivots.groupBy("cell", "share"))
+    schema = shares.withColumn("district", F.lit(0)).schema
+    return meetings.applyInPandas(route, schema).drop("share")
 
-def _matrix(rows: pd.DataFrame) -> np.ndarray:
-    return np.stack(rows["vector"])
+
+def _routed(rows: pd.DataFrame, pivots: pd.DataFrame, column: str) -> pd.DataFrame:
+    cells = list(cells_within(rows, pivots, rows["radius"].to_numpy()))
+    copies = np.repeat(np.arange(len(rows)), list(map(len, cells)))
+    return rows.iloc[copies].assign(**{column: np.concatenate(cells)})
+
+
+def _in_parts(rows: DataFrame, keys: list[str], part: str, part_rows: int) -> DataFrame:
+    """Deal the rows of each key into numbered parts of about ``part_rows``."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    number = F.pmod(F.hash("county_name", F.lit(part)), "parts")
+    return lookup_join(rows, counts, keys, "inner").withColumn(part, number).drop("parts")
+
+
+def _for_each_part(rows: DataFrame, other: DataFrame, keys: list[str], part: str) -> DataFrame:
+    """The rows once for every part that another table has under their key."""
+    repeated = lookup_join(rows, other.select(*keys, part).distinct(), keys, "inner")
+    # The two sides of a cogroup must not share columns of a common ancestor.
+    return repeated.toDF(*repeated.columns)
 
 
 def _best_peers(seekers: pd.DataFrame, block: pd.DataFrame, count: int) -> pd.DataFrame:
     """``seekers`` with up to ``count`` best ``peers`` in a block, and their ``similarities``."""
-    similarity = _matrix(seekers) @ _matrix(block).T
+    similarity = cosines(seekers, block)
     own_place = pd.Index(block["county_name"]).get_indexer(seekers["county_name"])
     similarity[own_place >= 0, own_place[own_place >= 0]] = -np.inf
 
@@ -158,14 +186,3 @@ def _search_radius(similarities: np.ndarray, count: int, tolerance: float) -> fl
     if len(similarities) < count:
         return math.inf
     return math.sqrt(max(0.0, 1 - (min(similarities) + tolerance) ** 2))
-
-
-def _cells_within(
-    vectors: np.ndarray, home: int, pivots: np.ndarray, radii: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each vector, the cells whose border, halfway to their pivot, lies within its radius."""
-    pivot_gaps = np.maximum(np.linalg.norm(pivots - pivots[home], axis=1), 1e-6)
-    for chunk, chunk_radii in zip(_chunks(vectors, pivots), _chunks(radii, pivots)):
-        closeness = chunk @ pivots.T
-        to_border = (closeness[:, [home]] - closeness) / pivot_gaps
-        yield from map(np.flatnonzero, to_border < chunk_radii[:, None])

@@ -8,28 +8,41 @@ from pyspark.sql import functions as F
 from tillroll.functions.periods import ANNUAL, GRAINS, QUARTERLY, calendar_year
 from tillroll.models.balancing import balanced_quarters
 from tillroll.models.clustering import cluster_mixes
+from tillroll.models.components import principal_components
 from tillroll.models.expected_sales import fitted_sales, location_baskets, sector_effects
 from tillroll.models.forecast import forecast_errors, quarterly_forecasts
 from tillroll.models.imputation import estimate_errors, estimated_figures
 from tillroll.models.level_shifts import level_shifts
-from tillroll.models.mixes import SectorMixes, principal_components, sector_mixes
+from tillroll.models.mixes import sector_mixes
 from tillroll.models.peers import nearest_peers
 from tillroll.operators.totals import sales_by
 from tillroll.plans.inputs import read_facts, read_reported_facts
-from tillroll.sources.tables import small_table
 from tillroll.sources.workspace import checkpointed, output_folder, write_table
 
 
 def detect_level_shifts(
-    spark: SparkSession, input_dir: str, *, min_factor: float = 1.25, min_score: float = 5.0
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    min_factor: float = 1.25,
+    min_score: float = 5.0,
+    min_sector_series: int = 10,
+    growth_limit: float = 0.5,
 ) -> DataFrame:
     """Find the quarters in which a location's sales shift for good, as after a boundary change.
 
     Trend, season and general slumps are taken out first. A shift must raise or lower the level by
     ``min_factor`` and stand ``min_score`` standard errors out of the location's noise.
+
+    The yardstick for a quarter is its sector's mean log growth, or that of all sectors if its own
+    has fewer than ``min_sector_series`` series, so that no location is measured against itself. In
+    that mean a series counts with at most ``growth_limit``, so spikes and shifts barely move it.
+
+    Growth is measured against the year before, so a shift within the first year of a series is not
+    found, nor one in its last two quarters.
     """
     facts = read_reported_facts(spark, input_dir, QUARTERLY, known=["naics", "period_start"])
-    return level_shifts(facts, min_factor, min_score)
+    return level_shifts(facts, min_factor, min_score, min_sector_series, growth_limit)
 
 
 def balance_quarters_to_years(
@@ -103,7 +116,7 @@ def similar_counties(
     Nearly every ``similarity`` is within ``tolerance`` of that of the true peer at its place; with
     a ``reach`` of 1, which takes longer, every one is.
     """
-    return nearest_peers(_read_mixes(spark, input_dir).rows, peers, tolerance, reach)
+    return nearest_peers(_read_mixes(spark, input_dir), peers, tolerance, reach)
 
 
 def cluster_counties(
@@ -114,15 +127,8 @@ def cluster_counties(
     Writes ``county_clusters``, and to ``cluster_centres`` each kind's mean share of each sector.
     """
     folder = output_folder(spark, output_dir)
-    mixes = _read_mixes(spark, input_dir)
-    members, centres = cluster_mixes(mixes.rows, clusters)
-    shares = [
-        (cluster, code, share)
-        for cluster, centre in enumerate(centres)
-        for code, share in zip(mixes.codes, centre)
-    ]
-    centre_table = small_table(spark, shares, "cluster int, naics int, share double")
-    write_table(centre_table, f"{folder}/cluster_centres")
+    members, centres = cluster_mixes(_read_mixes(spark, input_dir), clusters)
+    write_table(centres, f"{folder}/cluster_centres")
     return write_table(members, f"{folder}/county_clusters")
 
 
@@ -131,6 +137,6 @@ def sector_mix_components(spark: SparkSession, input_dir: str, *, components: in
     return principal_components(_read_mixes(spark, input_dir), components)
 
 
-def _read_mixes(spark: SparkSession, input_dir: str) -> SectorMixes:
+def _read_mixes(spark: SparkSession, input_dir: str) -> DataFrame:
     facts = read_facts(spark, input_dir, ANNUAL, known=["county_name", "naics"])
     return sector_mixes(facts.where(F.col("sales") > 0))
