@@ -1,5 +1,7 @@
 """How annual sales divide among counties, locations and sectors."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +22,18 @@ def sales_cube(spark: SparkSession, input_dir: str) -> DataFrame:
     Null stands for "all". ``n_locations`` is an exact distinct count, so it does not add up.
     """
     facts = read_facts(spark, input_dir, ANNUAL, known=_COUNTY_SECTOR_PERIOD)
-    return (
-        facts.select("*", calendar_year())
-        .cube("county_name", "naics", "year")
-        .agg(*sums("sales", "units"), F.count_distinct("location_id").alias("n_locations"))
+    keys, measures = ["county_name", "naics", "year"], sums("sales", "units")
+    cells = facts.groupBy("location_id", "county_name", "naics", calendar_year()).agg(*measures)
+    subtotals = (
+        F.struct(*(F.when(F.lit(shown), F.col(key)).alias(key) for key, shown in zip(keys, mask)))
+        for mask in product([True, False], repeat=len(keys))
+    )
+    # A location's cells are brought together first, so their eight copies are summed unshuffled.
+    expanded = cells.repartition("location_id").select(
+        "location_id", F.inline(F.array(*subtotals)), "sales", "units"
     )
+    by_location = expanded.groupBy("location_id", *keys).agg(*measures)
+    return by_location.groupBy(*keys).agg(*measures, F.count("location_id").alias("n_locations"))
 
 
 def sector_shares(spark: SparkSession, input_dir: str) -> DataFrame:
