@@ -17,8 +17,8 @@ from tests.building import (
     table_row,
 )
 from tests.comparing import rows_of
-from tillroll.operators.facts import clean_facts, page_facts
-from tillroll.operators.reports import is_loaded, page_statuses, parse_reports, report_rows
+from tillroll.operators.facts import current_page_rows, with_counties
+from tillroll.operators.reports import is_loaded, newest_pages, parse_reports, report_rows
 from tillroll.plans.ingest import audit_report_pages, ingest_reports, recover_irregular_tables
 from tillroll.sources.tables import read_table
 
@@ -55,9 +55,9 @@ def test_a_single_row_loads_only_on_request(spark, input_dir):
 
 def test_placing_pages_gives_the_same_facts_as_placing_rows(spark, awkward_dir):
     parsed = parse_reports(read_table(spark, awkward_dir, "report_pages"))
-    by_row = clean_facts(report_rows(parsed, "fetched_at"))
-    by_page = page_facts(report_rows(parsed), page_statuses(parsed).where(is_loaded()))
-    assert rows_of(by_page) == rows_of(by_row) != []
+    newest = parsed.join(newest_pages(parsed.where(is_loaded())), "page_id", "semi")
+    by_row = with_counties(report_rows(newest, "fetched_at"))
+    assert rows_of(current_page_rows(parsed), *by_row.columns) == rows_of(by_row) != []
 
 
 def test_damaged_pages_give_back_the_rows_of_the_sound_one(spark, input_dir):

@@ -1,11 +1,12 @@
 """Where intermediate results go."""
 
 import tempfile
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tillroll.sources.workspace import output_folder, shared_folder
+from tillroll.sources.workspace import measured, output_folder, scratch, shared_folder
 
 
 def session(master: str, settings: dict[str, str]) -> Mock:
@@ -30,3 +31,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_a_local_session_needs_no_setting(tmp_path, monkeypatch):
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     assert shared_folder(session("local[2]", {})).startswith(str(tmp_path))
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    with scratch(spark) as store:
+        passing = store(spark.range(3))
+        lasting = measured(passing)
+        assert exists(passing)
+    assert exists(lasting) and not exists(passing)

@@ -1,7 +1,7 @@
 """Giving each location the county of the nearest anchor at or before it in list order.
 
 The county is carried along a summary with one row per report or stretch, never along the rows
-themselves. Both functions expect cleaned names, and no ``Statewide`` rows: that report comes
+themselves. All functions expect cleaned names, and no ``Statewide`` rows: that report comes
 last, so it would fall into the last county and double the state's total.
 """
 
@@ -27,6 +27,13 @@ def counties_by_report(rows: DataFrame) -> DataFrame:
     return window.select("location_seq", window.fill_forward(F.col("opened")).alias("county_name"))
 
 
+def with_counties_by_place(places: DataFrame) -> DataFrame:
+    """Add ``county_name`` to a table that has just one row for each ``location_seq``."""
+    window = RangeWindow(places, order_by=["location_seq"])
+    county = window.fill_forward(opened_county(F.col("location_name")))
+    return window.select("*", county.alias("county_name"))
+
+
 def with_counties_by_record(records: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Add ``county_name`` to records whose only order is ``slice_no, record_no``.
 

@@ -1,14 +1,20 @@
 """From raw text rows to typed facts, and the rows and cells that cannot be typed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import is_measure, is_withheld, measure_value, parse_code
 from tillroll.functions.periods import period_grain, period_start
 from tillroll.functions.places import STATE, clean_location_name, is_statewide
-from tillroll.operators.counties import counties_by_report
+from tillroll.operators.counties import counties_by_report, with_counties_by_place
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.reports import is_loaded, newest_pages, report_rows
 from tillroll.operators.rows import all_known
+from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.workspace import measured
 
 # Rows that agree in these columns are copies of one delivered row.
 ROW_IDENTITY = ("location_seq", "fetched_at", "row_pos")
@@ -37,42 +43,61 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     A code or period label that cannot be read gives null and keeps its row. A withheld amount
     is 0 with ``is_suppressed`` set.
     """
-    return raw.where(_has_valid_measures()).withColumns(
-        {
-            "datetyp": period_grain(F.col("year_label")),
-            "date": period_start(F.col("year_label")),
-            "naics_typ": parse_code(F.col("naicstyp")),
-            "naics": parse_code(F.col("naics")),
-            "sales": measure_value(F.col("total_taxable")),
-            "units": measure_value(F.col("units")),
-            "is_suppressed": is_withheld(F.col("total_taxable")),
-        }
-    )
+    return raw.where(_has_valid_measures()).withColumns(_typed_cells())
 
 
 def clean_facts(raw: DataFrame) -> DataFrame:
-    """Typed facts of single locations, with counties. An invalid row still opens its county."""
+    """Typed facts of single locations, with counties, and with ``is_suppressed`` last."""
+    facts = typed_rows(with_counties(raw)).withColumn("state", F.lit(STATE))
+    return facts.select(*FACT_COLUMNS, "is_suppressed")
+
+
+def with_counties(raw: DataFrame) -> DataFrame:
+    """The `location_rows` with their ``county_name``. An invalid row still opens its county."""
     rows = location_rows(raw)
-    return _as_facts(typed_rows(rows).join(counties_by_report(rows), "location_seq", "left"))
+    return rows.join(measured(counties_by_report(rows)), "location_seq", "left")
 
 
-def page_facts(raw: DataFrame, pages: DataFrame) -> DataFrame:
-    """`clean_facts` of the rows that came from these pages, given as page statuses.
+def current_page_rows(parsed: DataFrame) -> DataFrame:
+    """`with_counties` for the rows of each location's newest loaded page.
 
-    The pages get their counties first, so choosing and placing the rows takes one join.
+    Pages are chosen and placed before they are taken apart, so no row of another page is made.
     """
-    places = location_rows(pages)
-    placed = places.join(counties_by_report(places), "location_seq")
-    rows = typed_rows(location_rows(raw))
-    return _as_facts(rows.join(placed.select("page_id", "fetched_at", "county_name"), "page_id"))
+    loaded = parsed.where(is_loaded())
+    newest = location_rows(newest_pages(loaded, "location_id", "location_name"))
+    placed = measured(with_counties_by_place(newest).select("page_id", "county_name"))
+    return report_rows(location_rows(loaded).join(placed, "page_id"), "fetched_at", "county_name")
+
+
+def checked_rows(placed: DataFrame) -> DataFrame:
+    """All of some rows `with_counties`, typed in one pass.
+
+    Where a measure is invalid, ``rejected`` holds the row's text cells with the ``reason``.
+    """
+    reason = F.col("reason")
+    rejected = F.when(reason != "", F.struct(*placed.columns, reason))
+    judged = placed.withColumn("reason", _reason(_MEASURES))
+    return judged.withColumns({**_typed_cells(), "state": F.lit(STATE), "rejected": rejected})
+
 
+def stored_layout(facts: DataFrame) -> DataFrame:
+    """Cleaned facts with the columns of ``stored_facts``; they count as loaded when fetched."""
+    renamed = facts.withColumnsRenamed({"date": "period_start", "fetched_at": "loaded_at"})
+    return renamed.select(*StructType.fromDDL(SCHEMAS["stored_facts"]).names)
 
-def latest_figures(raw: DataFrame) -> DataFrame:
-    """The fully typed rows of each report's latest fetch, each once; Statewide reports too."""
-    key = ["datetyp", "date", "naics"]
+
+def latest_figures(raw: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    """The fully typed rows of each report's latest fetch, each once; Statewide reports too.
+
+    With ``keep_invalid``, a row whose only fault is in its measures stays, with null ``sales``.
+    """
+    key, cells = ["datetyp", "date", "naics"], _typed_cells()
+    if keep_invalid:
+        typed = raw.withColumns(cells | {"sales": F.when(_has_valid_measures(), cells["sales"])})
+    else:
+        typed = typed_rows(raw)
     rows = (
-        typed_rows(raw)
-        .select(*ROW_IDENTITY, "location_id", *key, "sales", "units", "is_suppressed")
+        typed.select(*ROW_IDENTITY, "location_id", *key, "sales", "units", "is_suppressed")
         .where(all_known(*key))
         .distinct()
     )
@@ -85,9 +110,7 @@ def rejected_rows(raw: DataFrame, need_key: bool = False) -> DataFrame:
 
     With ``need_key``, also those that name no figure for lack of a period or a sector.
     """
-    checks = _cell_checks()
-    fields = list(checks) if need_key else _MEASURES
-    reason = F.concat_ws(", ", *(F.when(~checks[field], f"invalid {field}") for field in fields))
+    reason = _reason([*_MEASURES, "naics", "year_label"] if need_key else _MEASURES)
     return raw.where(~is_statewide()).withColumn("reason", reason).where(F.col("reason") != "")
 
 
@@ -105,8 +128,22 @@ def untyped_cells(raw: DataFrame) -> DataFrame:
     )
 
 
-def _as_facts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("state", F.lit(STATE)).select(*FACT_COLUMNS)
+def _typed_cells() -> dict[str, Column]:
+    return {
+        "datetyp": period_grain(F.col("year_label")),
+        "date": period_start(F.col("year_label")),
+        "naics_typ": parse_code(F.col("naicstyp")),
+        "naics": parse_code(F.col("naics")),
+        "sales": measure_value(F.col("total_taxable")),
+        "units": measure_value(F.col("units")),
+        "is_suppressed": is_withheld(F.col("total_taxable")),
+    }
+
+
+def _reason(fields: Sequence[str]) -> Column:
+    """Which of these cells cannot be typed; empty if all can."""
+    checks = _cell_checks()
+    return F.concat_ws(", ", *(F.when(~checks[field], f"invalid {field}") for field in fields))
 
 
 def _has_valid_measures() -> Column:

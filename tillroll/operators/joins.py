@@ -19,11 +19,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def is_broadcastable(keys: DataFrame) -> bool:
+    """Count a stored table of a few numeric columns, unless the session has broadcasts off."""
+    turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and keys.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a stored table of a few numeric columns, and mark it for broadcast if it is short.
+    """Mark a table for broadcast if it `is_broadcastable`; any other joins in the ordinary way.
 
     It is meant for picking documents by id, where a shuffle of the other side moves whole texts.
-    A longer table, or any on a session that has broadcasts turned off, joins in the ordinary way.
     """
-    turned_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return keys if turned_off or keys.count() > MAX_BROADCAST_ROWS else F.broadcast(keys)
+    return F.broadcast(keys) if is_broadcastable(keys) else keys

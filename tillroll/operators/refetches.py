@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import is_broadcastable, lookup_join
 from tillroll.operators.ordering import RangeWindow
 from tillroll.operators.reports import is_loaded, parse_reports, report_rows
-from tillroll.sources.workspace import checkpointed
+from tillroll.sources.workspace import measured
 
 
 def report_changes(pages: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def report_changes(pages: DataFrame) -> DataFrame:
 
     Rows match on period label and sector as text; if a page repeats a pair, its first row counts.
     """
-    loaded = checkpointed(parse_reports(_refetched(pages)).where(is_loaded()))
+    loaded = measured(parse_reports(_worth_parsing(pages)).where(is_loaded()))
     # A page meets at most two pairs: as the later page of one and the earlier page of the next.
     members = _differing_pairs(loaded).withColumn("page_id", F.explode(F.array("later", "earlier")))
-    rows = report_rows(loaded.join(members, "page_id"), "later", "earlier")
+    rows = report_rows(loaded.join(measured(members), "page_id"), "later", "earlier")
 
     cells = F.struct("row_pos", F.struct("total_taxable", "units").alias("cells"))
     sides = rows.groupBy("later", "earlier", "year_label", "naics").agg(
@@ -39,18 +39,21 @@ def report_changes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _refetched(pages: DataFrame) -> DataFrame:
-    """The pages of locations that have several; the others need no parsing."""
+def _worth_parsing(pages: DataFrame) -> DataFrame:
+    """Skip the pages of locations that have only one, where that takes no shuffle of documents.
+
+    If the refetched ids are too many to broadcast, all pages are parsed where they lie. A single
+    page then drops out later, for want of a partner.
+    """
     ids = pages.select("location_seq", "page_id")
     locations = ids.groupBy("location_seq").count().where(F.col("count") > 1)
-    # The documents join on their own ids, so one location's pages are parsed on many cores.
-    wanted = lookup_join(ids, locations, ["location_seq"], "left_semi")
-    return pages.join(wanted, "page_id", "left_semi")
+    wanted = measured(lookup_join(ids, locations, ["location_seq"], "semi").select("page_id"))
+    return pages.join(F.broadcast(wanted), "page_id", "semi") if is_broadcastable(wanted) else pages
 
 
 def _differing_pairs(loaded: DataFrame) -> DataFrame:
     """Ids of successive pages, ``later`` and ``earlier``, unless their tables are the same."""
-    digest = F.sha2(F.to_json(F.struct("header", "rows")), 256).alias("digest")
+    digest = F.sha2(F.to_json("rows"), 256).alias("digest")
     pages = loaded.select("location_seq", "fetched_at", "page_id", digest)
     window = RangeWindow(pages, order_by=["fetched_at", "page_id"], partition_by=["location_seq"])
     pairs = window.select("*", window.lag(F.struct("page_id", "digest")).alias("before"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import index_of, skip, take_while
+from tillroll.functions.arrays import bind, index_of, skip, take_while
 from tillroll.functions.markup import table_rows, text_of, texts_of
 from tillroll.functions.urls import requested_level, requested_location
 from tillroll.operators.rows import greatest_per_key
@@ -30,6 +30,10 @@ MALFORMED = "malformed"
 SINGLE_ROW = "single_row"
 LOADED = "loaded"
 
+PARSED_PAGES_SCHEMA = """
+    page_id bigint, form_id bigint, location_seq bigint, fetched_at timestamp_ntz,
+    location_id string, naicstyp string, location_name string, status string, n_rows int,
+    rows array<array<string>>"""
 RAW_ROWS_SCHEMA = """
     page_id bigint, row_pos int, location_seq bigint, year_label string, naics string,
     total_taxable string, units string, location_name string, location_id string,
@@ -53,12 +57,24 @@ def report_location(html: Column) -> Column:
 
 
 def parse_reports(pages: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """`parse_tables` of stored responses, with the tags of `with_request` in place of ``url``."""
+    return parse_tables(with_request(pages), min_rows)
+
+
+def with_request(pages: DataFrame) -> DataFrame:
+    """In place of ``url``, the ``location_id`` and ``naicstyp`` that it asks for."""
+    url = F.col("url")
+    tags = {"location_id": requested_location(url), "naicstyp": requested_level(url)}
+    return pages.withColumns(tags).drop("url")
+
+
+def parse_tables(pages: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Parse each page once, keeping one row per page. No content makes this fail.
 
-    In place of ``url`` and ``html`` come ``location_id``, ``naicstyp``, ``location_name``,
-    ``status``, ``n_rows``, the ``header`` texts and the markup of the data ``rows``. The table
-    ends at the first row that is not five cells wide, which keeps out the footer and the sample
-    line below it. With ``min_rows=1`` a one-row report loads as well.
+    In place of ``html`` come ``location_name``, ``status``, ``n_rows`` and, if the page loads, the
+    four wanted texts of each of its data ``rows``. The table ends at the first row that is not
+    five cells wide, which keeps out the footer and the sample line below it. With ``min_rows=1``
+    a one-row report loads as well.
     """
     html, grid, header = F.col("html"), F.col("grid"), F.col("header")
     rejection = (
@@ -78,14 +94,23 @@ def parse_reports(pages: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     parsed = F.struct(
         F.coalesce("rejection", status).alias("status"), n_rows.alias("n_rows"), "header", "rows"
     )
-    return tables.select(
-        *pages.drop("url", "html").columns,
-        requested_location(F.col("url")).alias("location_id"),
-        requested_level(F.col("url")).alias("naicstyp"),
-        report_location(html).alias("location_name"),
-        # A later filter would be pushed through a projection and parse again, but not through this.
-        F.inline(F.array(parsed)),
+    kept = pages.drop("html").columns
+    # A later filter would be pushed through a projection and parse again, but not through `inline`.
+    tables = tables.select(
+        *kept, report_location(html).alias("location_name"), F.inline(F.array(parsed))
     )
+    decoded = F.struct(F.when(is_loaded(), _wanted_texts()).alias("rows"))
+    return tables.select(*kept, "location_name", "status", "n_rows", F.inline(F.array(decoded)))
+
+
+def _wanted_texts() -> Column:
+    """For each row, the texts under `REPORT_HEADERS` in that order."""
+
+    def texts_at(places: Column) -> Column:
+        return F.transform("rows", lambda row: texts_of(F.transform(places, lambda at: row[at])))
+
+    places = F.transform(F.lit(list(REPORT_HEADERS)), lambda name: index_of(F.col("header"), name))
+    return bind(places, texts_at)
 
 
 def _is_report_header(header: Column) -> Column:
@@ -103,19 +128,14 @@ def is_loaded() -> Column:
 
 def page_statuses(parsed: DataFrame) -> DataFrame:
     """Parsed pages without their tables."""
-    return parsed.drop("header", "rows")
+    return parsed.drop("rows")
 
 
 def report_rows(parsed: DataFrame, *extra_columns: str) -> DataFrame:
     """One text row for each data row of the loaded pages, tagged with where it came from."""
     tags = ["location_name", "location_id", "naicstyp", *extra_columns]
-    places = F.transform(F.lit(list(REPORT_HEADERS)), lambda name: index_of(F.col("header"), name))
-    each_row = F.posexplode(F.when(is_loaded(), F.col("rows"))).alias("row_pos", "cells")
-    rows = (
-        parsed.withColumn("places", places)
-        .select("page_id", "location_seq", *tags, "places", each_row)
-        .withColumn("texts", texts_of(F.transform("places", lambda place: F.col("cells")[place])))
-    )
+    each_row = F.posexplode("rows").alias("row_pos", "texts")
+    rows = parsed.select("page_id", "location_seq", *tags, each_row)
     cells = [F.col("texts")[i].alias(name) for i, name in enumerate(REPORT_HEADERS.values())]
     return rows.select("page_id", "row_pos", "location_seq", *cells, *tags)
 

@@ -9,8 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import sum_where
 from tillroll.functions.arrays import constant
 from tillroll.functions.periods import format_sheet_date
+from tillroll.functions.places import STATEWIDE, is_statewide
 
 WIDE_KEYS = ("year", "county")
 
@@ -34,14 +36,29 @@ def pivot(
 
 def occurring_labels(totals: DataFrame) -> list[str]:
     """The labels in code point order, which is stack order. The sector lookup has at most 100."""
-    return sorted(row.short_names for row in totals.select("short_names").distinct().collect())
+    labels = totals.where(~is_statewide("county_name")).select("short_names").distinct()
+    return sorted(label for (label,) in labels.collect())
+
+
+def label_columns(totals: DataFrame, period: Column, labels: Sequence[str]) -> DataFrame:
+    """``period``, ``county`` and the sales of each label, with Statewide, in one aggregation.
+
+    A county that bears the subtotal's name is left out, and a label without rows has a null.
+    """
+    counties = totals.where(~is_statewide("county_name")).withColumn("period", period)
+    keys = ["period", "county_name"]
+    cells = [
+        sum_where(F.col("short_names") == label).alias(f"series_{i}")
+        for i, label in enumerate(labels)
+    ]
+    county = F.coalesce("county_name", F.lit(STATEWIDE)).alias("county")
+    return counties.groupingSets([keys, keys[:1]], *keys).agg(county, *cells).drop("county_name")
 
 
 def wide_table(totals: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Sales of `label_totals` with one line for each year and geography, in that order."""
-    cells = totals.withColumns({"year": format_sheet_date("date"), "county": F.col("county_name")})
-    wide = pivot(cells, WIDE_KEYS, "short_names", dict(zip(labels, labels)), F.sum("sales"))
-    return _by_position(wide, len(WIDE_KEYS)).orderBy(*WIDE_KEYS).toDF(*wide.columns)
+    """Sales by county, label and date with one line for each year and geography, in that order."""
+    lines = label_columns(totals, format_sheet_date("date"), labels)
+    return lines.orderBy("period", "county").toDF(*WIDE_KEYS, *labels)
 
 
 def packed_series(wide: DataFrame, n_keys: int = len(WIDE_KEYS)) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import parse_chart_value
-from tillroll.functions.arrays import constant, scan
+from tillroll.functions.arrays import scan
 from tillroll.functions.periods import parse_sheet_date
 from tillroll.operators.csv_documents import file_records
-from tillroll.operators.reshape import WIDE_KEYS, packed_series
+from tillroll.operators.ordering import RangeWindow
+from tillroll.operators.reshape import WIDE_KEYS, label_columns, packed_series
+from tillroll.sources.workspace import checkpointed
 
 
 def sheet_bars(sheet: DataFrame) -> DataFrame:
@@ -42,14 +44,23 @@ def file_bars(files: DataFrame) -> DataFrame:
     )
 
 
+def sheet_part_bars(files: DataFrame) -> DataFrame:
+    """`sheet_bars` of CSV files that are the parts of one sheet; its lines count on from 1."""
+    window = RangeWindow(checkpointed(file_bars(files)), order_by=["file_id", "record_no"])
+    line_no = (window.position() + 1).alias("line_no")
+    return window.select(line_no, "county", "x", "series", "values")
+
+
 def total_bars(totals: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """A bar for each geography and date of `label_totals`; a label without sales has height 0."""
-    by_label = F.map_from_entries(F.collect_list(F.struct("short_names", "sales")))
-    bars = totals.groupBy(F.col("county_name").alias("county"), F.col("date").alias("x")).agg(
-        by_label.alias("sales"), constant(list(labels), "array<string>").alias("series")
-    )
-    values = F.transform("series", lambda label: F.coalesce(F.col("sales")[label], F.lit(0.0)))
-    return bars.select("county", "x", "series", values.alias("values"))
+    """A bar for each geography and date of `label_columns`; a label without sales has height 0."""
+    lines = label_columns(totals, F.col("date"), labels).toDF("x", "county", *labels)
+    values = F.transform(F.col("cells").cast("array<double>"), lambda sales: F.zeroifnull(sales))
+    return packed_series(lines).select("county", "x", "series", values.alias("values"))
+
+
+def highest_top(values: Column) -> Column:
+    """A bar's highest point. With negative cells that need not be the top of its last segment."""
+    return F.array_max(F.zip_with(baselines(values), values, lambda y0, y: y0 + y))
 
 
 def baselines(values: Column) -> Column:

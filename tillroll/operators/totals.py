@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import ANNUAL, GRAINS, QUARTERLY
-from tillroll.functions.places import STATEWIDE, is_statewide
+from tillroll.functions.places import STATEWIDE
 from tillroll.operators.rows import all_known
 from tillroll.operators.sectors import with_labels
 
@@ -42,6 +42,7 @@ STATE_ANNUAL = Export("state_annual", ANNUAL, ("date",))
 STATE_SECTOR_ANNUAL = Export("state_sector_annual", ANNUAL, ("naics", "short_names", "date"))
 
 COUNTY_EXPORTS = (COUNTY_SECTOR_QUARTERLY, COUNTY_SECTOR_ANNUAL, COUNTY_QUARTERLY, COUNTY_ANNUAL)
+STATE_EXPORTS = (STATE_QUARTERLY, STATE_ANNUAL, STATE_SECTOR_ANNUAL)
 
 
 def sums(*measures: str) -> list[Column]:
@@ -93,8 +94,3 @@ def label_totals(labelled: DataFrame) -> DataFrame:
     )
     county = F.when(F.col("is_subtotal"), STATEWIDE).otherwise(F.col("county_name"))
     return totals.select("is_subtotal", county.alias("county_name"), *keys[1:], "sales", "units")
-
-
-def chart_totals(labelled: DataFrame) -> DataFrame:
-    """`label_totals` for the chart, without any county that bears the subtotal's name."""
-    return label_totals(labelled.where(~is_statewide("county_name")))

@@ -1,4 +1,8 @@
-"""Chart data from wide sheets: stacked segments, axes, captions and the menu of geographies."""
+"""Chart data from wide sheets: stacked segments, axes, captions and the menu of geographies.
+
+The jobs on one sheet read the hand-edited one of the input folder. Given a ``csv_dir``, such as the
+``wide`` folder that an export wrote, they take its files in name order as the parts of the sheet.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +10,18 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import sum_where
 from tillroll.functions.captions import axis_caption, segment_caption
 from tillroll.functions.places import is_statewide
+from tillroll.operators.charting import points_in_order
 from tillroll.operators.ordering import RangeWindow
 from tillroll.operators.rows import all_known
-from tillroll.operators.stacking import baselines, file_bars, sheet_bars, stack_points
+from tillroll.operators.stacking import (
+    file_bars,
+    highest_top,
+    sheet_bars,
+    sheet_part_bars,
+    stack_points,
+)
 from tillroll.plans.inputs import read_csv_documents
+from tillroll.sources.documents import read_csv_folder
 from tillroll.sources.tables import read_table
 
 DEFAULT_GEOGRAPHY = "Orvenmark County"
@@ -30,57 +42,56 @@ def stack_chart_files(
     return points.select("file_id", "record_no", "series_idx", "county", "x", *_SEGMENT)
 
 
-def stacked_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def stacked_series(spark: SparkSession, input_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Turn every line of the wide sheet into stacked segments, for all geographies at once."""
-    points = stack_points(_read_bars(spark, input_dir))
+    points = stack_points(_read_bars(spark, input_dir, csv_dir))
     return points.select("line_no", "series_idx", "county", "x", *_SEGMENT)
 
 
 def geography_chart(
-    spark: SparkSession, input_dir: str, *, geography: str = DEFAULT_GEOGRAPHY
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    geography: str = DEFAULT_GEOGRAPHY,
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Give the stacked bars of one geography in date order; lines of one date stay apart."""
-    bars = _read_bars(spark, input_dir).where((F.col("county") == geography) & all_known("x"))
+    is_drawn = (F.col("county") == geography) & all_known("x")
+    bars = _read_bars(spark, input_dir, csv_dir).where(is_drawn)
     window = RangeWindow(bars, order_by=["x", "line_no"])
     points = stack_points(window.select("*", window.position().cast("int").alias("bar_pos")))
     year_label = F.date_format("x", "yyyy").alias("year_label")
     return points.select("bar_pos", "series_idx", "line_no", "x", year_label, *_SEGMENT)
 
 
-def nest_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def nest_series(spark: SparkSession, input_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Pack each geography and series into one date-ordered list of points, as a chart takes it."""
-    points = stack_points(_read_bars(spark, input_dir).where(all_known("county", "x")))
-    in_order = F.sort_array(F.collect_list(F.struct("x", "line_no", "y", "y0")))
-    return points.groupBy("county", "z", "series_idx").agg(
-        F.transform(in_order, lambda point: point.dropFields("line_no")).alias("points")
-    )
+    points = stack_points(_read_bars(spark, input_dir, csv_dir).where(all_known("county", "x")))
+    return points.groupBy("county", "z", "series_idx").agg(points_in_order("y", "y0"))
 
 
-def list_geographies(spark: SparkSession, input_dir: str) -> DataFrame:
+def list_geographies(
+    spark: SparkSession, input_dir: str, *, csv_dir: str | None = None
+) -> DataFrame:
     """List the geographies of the wide sheet in order of first appearance, for the menu."""
-    lines = read_table(spark, input_dir, "wide_rows").where(all_known("county"))
+    lines = _read_bars(spark, input_dir, csv_dir).where(all_known("county"))
     geographies = lines.groupBy("county").agg(F.min("line_no").alias("first_line_no"))
     window = RangeWindow(geographies, order_by=["first_line_no"])
     return window.select("*", window.position().alias("menu_pos"))
 
 
-def chart_axes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every geography its own date axis and the top of its value axis.
-
-    With negative cells, a bar's highest point need not be the top of its last segment.
-    """
-    bars = _read_bars(spark, input_dir).where(all_known("county", "x"))
-    tops = F.zip_with(baselines(F.col("values")), "values", lambda y0, y: y0 + y)
+def chart_axes(spark: SparkSession, input_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+    """Give every geography its own date axis and the top of its value axis."""
+    bars = _read_bars(spark, input_dir, csv_dir).where(all_known("county", "x"))
+    y_max = F.max(highest_top(F.col("values"))).alias("y_max")
     # Two-digit years bound the set of dates at one century's.
-    axes = bars.groupBy("county").agg(
-        F.sort_array(F.collect_set("x")).alias("dates"), F.max(F.array_max(tops)).alias("y_max")
-    )
+    axes = bars.groupBy("county").agg(F.sort_array(F.collect_set("x")).alias("dates"), y_max)
     return axes.withColumn("y_max_label", axis_caption(F.col("y_max")))
 
 
-def label_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+def label_segments(spark: SparkSession, input_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Give each chart segment its caption, in whole billions and in whole millions."""
-    return stack_points(_read_bars(spark, input_dir)).select(
+    return stack_points(_read_bars(spark, input_dir, csv_dir)).select(
         "line_no",
         "series_idx",
         "county",
@@ -89,13 +100,15 @@ def label_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def reconcile_sheet_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def reconcile_sheet_totals(
+    spark: SparkSession, input_dir: str, *, csv_dir: str | None = None
+) -> DataFrame:
     """Compare the hand-edited sheet's Statewide lines with the sum of its county lines.
 
     A repeated line counts each time, as it would in the chart. ``n_unreadable`` counts the cells
     on either side that are no number.
     """
-    points = stack_points(_read_bars(spark, input_dir).where(all_known("county", "x")))
+    points = stack_points(_read_bars(spark, input_dir, csv_dir).where(all_known("county", "x")))
     statewide = sum_where(is_statewide("county"), "y")
     counties = sum_where(~is_statewide("county"), "y")
     return points.groupBy("x", "series_idx", "z").agg(
@@ -106,5 +119,7 @@ def reconcile_sheet_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _read_bars(spark: SparkSession, input_dir: str) -> DataFrame:
+def _read_bars(spark: SparkSession, input_dir: str, csv_dir: str | None) -> DataFrame:
+    if csv_dir:
+        return sheet_part_bars(read_csv_folder(spark, csv_dir, "file_id"))
     return sheet_bars(read_table(spark, input_dir, "wide_rows"))

@@ -1,5 +1,7 @@
 """Cleaning raw rows into facts, and the sector and location dimensions that this takes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,24 @@ from tillroll.functions.places import is_anchor
 from tillroll.operators.counties import counties_by_report, with_counties_by_record
 from tillroll.operators.csv_documents import slice_records, whole_records
 from tillroll.operators.facts import (
+    FACT_COLUMNS,
     InvalidMeasureError,
+    checked_rows,
     clean_facts,
     location_rows,
     rejected_rows,
+    stored_layout,
     untyped_cells,
+    with_counties,
 )
 from tillroll.operators.sectors import with_labels
 from tillroll.plans.inputs import read_csv_documents, read_sectors
-from tillroll.session import side_by_side
-from tillroll.sources.tables import read_table
-from tillroll.sources.workspace import checkpointed, output_folder, write_table
+from tillroll.session import session_settings, side_by_side
+from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.workspace import checkpointed, output_folder, replacing_writer, write_table
+
+# Without this, a task would sort all its rows by outcome in order to write one file at a time.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def build_sectors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,8 +39,8 @@ def build_facts(
 ) -> DataFrame:
     """Clean raw report rows into typed facts with county, period and sector label.
 
-    Writes ``facts``, and to ``rejected_rows`` the rows with an invalid measure. If ``strict``,
-    such a row stops the job before it writes anything.
+    Writes the facts to ``cleaned/outcome=fact``, and to ``rejected_rows`` the rows with an invalid
+    measure. If ``strict``, such a row stops the job before it writes anything.
     """
     raw = read_table(spark, input_dir, "slice_rows")
     if strict and (row := rejected_rows(raw).first()):
@@ -39,10 +48,41 @@ def build_facts(
             f"{row.reason} in row {row.row_pos} of report {row.location_seq}: "
             f"total_taxable={row.total_taxable!r}, units={row.units!r}"
         )
-    folder, sectors = output_folder(spark, output_dir), read_sectors(spark, input_dir)
+    placed, sectors = side_by_side(
+        spark, lambda: with_counties(raw), lambda: checkpointed(read_sectors(spark, input_dir))
+    )
+    return write_cleaned(placed, sectors, output_folder(spark, output_dir))
+
+
+def write_cleaned(
+    placed: DataFrame, sectors: DataFrame, folder: str, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
+    """Type raw rows that have their counties, write facts and rejects, and give the facts.
+
+    One pass writes both as the two partitions of ``cleaned``. The few rejects are then copied to
+    ``rejected_rows`` in their raw layout.
+    """
+    outcome = F.when(F.col("rejected").isNull(), "fact").otherwise("rejected").alias("outcome")
+    rows = with_labels(checked_rows(placed), sectors)
+    rows = rows.select(*columns, "short_names", "rejected", outcome)
+    spark, path = rows.sparkSession, f"{folder}/cleaned"
+    with session_settings(spark, _TWO_OPEN_FILES):
+        replacing_writer(rows, path).partitionBy("outcome").parquet(path)
+    cleaned = spark.read.schema(rows.schema).parquet(path)
+    rejects = cleaned.where(F.col("outcome") == "rejected").select("rejected.*")
+    write_table(rejects, f"{folder}/rejected_rows")
+    return cleaned.where(F.col("outcome") == "fact").drop("rejected", "outcome")
+
+
+def store_facts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean raw rows into the layout of the stored facts, so that any job on those can follow.
+
+    Writes ``stored_facts.parquet``, and to ``rejected_rows`` the rows with an invalid measure.
+    """
+    folder, raw = output_folder(spark, output_dir), read_table(spark, input_dir, "slice_rows")
     facts, _ = side_by_side(
         spark,
-        lambda: write_table(with_labels(clean_facts(raw), sectors), f"{folder}/facts"),
+        lambda: write_table(stored_layout(clean_facts(raw)), table_path(folder, "stored_facts")),
         lambda: write_table(rejected_rows(raw), f"{folder}/rejected_rows"),
     )
     return facts

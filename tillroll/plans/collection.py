@@ -129,7 +129,8 @@ def load_page_folder(
     """Load a folder of saved HTML files as a table of whole documents; give their checksums.
 
     The files are ``KIND/PAGE_ID.html`` under ``page_dir``. Without one, the stored pages are first
-    saved that way in a new shared folder. Writes ``documents``.
+    saved that way in a new shared folder. Writes ``documents``, and to ``misnamed_files`` the
+    paths of HTML files that are named otherwise.
     """
     if page_dir is None:
         page_dir = f"{output_folder(spark, None)}/pages"
@@ -139,11 +140,12 @@ def load_page_folder(
             )
             for kind in PAGE_KINDS
         ]
-        save_page_folder(reduce(DataFrame.unionByName, tables), page_dir)
+        save_page_folder(reduce(DataFrame.unionByName, tables).where(F.col("html") != ""), page_dir)
 
-    documents = write_table(
-        read_page_folder(spark, page_dir), f"{output_folder(spark, output_dir)}/documents"
-    )
+    folder, files = output_folder(spark, output_dir), read_page_folder(spark, page_dir)
+    is_named = F.col("page_id").isNotNull()
+    write_table(files.where(~is_named).select("path"), f"{folder}/misnamed_files")
+    documents = write_table(files.where(is_named), f"{folder}/documents")
     return documents.select(
         "kind",
         "page_id",

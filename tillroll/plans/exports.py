@@ -1,8 +1,9 @@
 """Publishing totals as ordered CSV files. A rerun into the same folder replaces an export."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import ANNUAL, GRAINS
@@ -11,14 +12,21 @@ from tillroll.operators.facts import clean_facts, rejected_rows
 from tillroll.operators.figures import FIGURE, RECENCY
 from tillroll.operators.ordering import RangeWindow
 from tillroll.operators.reshape import occurring_labels, pivot, wide_cells, wide_table
-from tillroll.operators.rows import greatest_per_key
+from tillroll.operators.rows import all_known, greatest_per_key
 from tillroll.operators.sectors import SECTOR_CODES
 from tillroll.plans.inputs import read_facts, read_sectors, row_fingerprint
 from tillroll.session import side_by_side
-from tillroll.sources.csv_files import write_csv
+from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import cached, checkpointed, output_folder, write_table
 
+# A CSV file with quoted line breaks is read by a single task, so none may grow with the data.
+EXPORT_FILE_ROWS = 500_000
+
+_COUNTY_SECTOR_SCHEMA = (
+    "county_name string, short_names string, naics int, date date, sales bigint, units bigint"
+)
+
 
 def publish_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw rows to the four county exports: by sector and overall, quarterly and annual.
@@ -44,30 +52,64 @@ def publish_current_totals(
 
     The other exports count every stored row, so repeats and restatements inflate them. Here a
     figure's latest row with a county stands for it. The result is laid out as `publish_totals`.
+
+    A row without a sector names no figure, so its repeats cannot be told apart. Unlike in the
+    other exports it is in no total, not even over all sectors, and goes to ``rows_without_sector``.
     """
-    facts = read_facts(spark, input_dir, *GRAINS, known=["county_name", *FIGURE])
-    current = greatest_per_key(facts, FIGURE, RECENCY).withColumnRenamed("period_start", "date")
-    sectors = checkpointed(read_sectors(spark, input_dir))
-    return write_county_exports(current, sectors, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    facts = read_facts(spark, input_dir, *GRAINS, known=["county_name", "period_start"])
+    current = greatest_per_key(facts.where(all_known(*FIGURE)), FIGURE, RECENCY)
+    sectors, _ = side_by_side(
+        spark,
+        lambda: checkpointed(read_sectors(spark, input_dir)),
+        lambda: write_table(facts.where(F.col("naics").isNull()), f"{folder}/rows_without_sector"),
+    )
+    return write_county_exports(current.withColumnRenamed("period_start", "date"), sectors, folder)
 
 
 def write_county_exports(facts: DataFrame, sectors: DataFrame, folder: str) -> DataFrame:
-    """Write the four county exports from one pass over the facts, and return their rows."""
+    """`write_exports` for the four county exports, whose rows need no ``scope``."""
+    return write_exports(facts, sectors, folder, totals.COUNTY_EXPORTS).drop("scope")
+
+
+def write_exports(
+    facts: DataFrame, sectors: DataFrame, folder: str, exports: Sequence[totals.Export]
+) -> DataFrame:
+    """Write some exports from one pass over the facts, and return their rows.
+
+    These are told apart by ``scope`` (county or state), ``detail`` (sector or all) and ``datetyp``.
+    """
     finest = totals.finest_totals(totals.countable_facts(facts))
 
     def write(export: totals.Export) -> DataFrame:
-        rows = _write_export(totals.export_totals(finest, export, sectors), export, folder)
-        detail = "sector" if export.by_sector else "all"
-        return rows.withColumns({"detail": F.lit(detail), "datetyp": F.lit(export.grain)})
+        def key(name: str, data_type: str) -> Column:
+            return (F.col(name) if name in export.keys else F.lit(None)).cast(data_type).alias(name)
+
+        return _write_export(totals.export_totals(finest, export, sectors), export, folder).select(
+            F.lit("county" if "county_name" in export.keys else "state").alias("scope"),
+            F.lit("sector" if export.by_sector else "all").alias("detail"),
+            F.lit(export.grain).alias("datetyp"),
+            key("county_name", "string"),
+            "date",
+            key("naics", "int"),
+            key("short_names", "string"),
+            "sales",
+            "units",
+        )
 
     with cached(finest):
-        writes = [partial(write, export) for export in totals.COUNTY_EXPORTS]
-        written = side_by_side(facts.sparkSession, *writes)
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
-    code = F.when(F.col("detail") == "sector", F.col("naics")).cast("int").alias("naics")
-    return rows.select(
-        "detail", "datetyp", "county_name", "date", code, "short_names", "sales", "units"
-    )
+        written = side_by_side(facts.sparkSession, *(partial(write, export) for export in exports))
+    return reduce(DataFrame.union, written)
+
+
+def read_annual_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export by county, sector and year, read back typed."""
+    return read_csv(spark, f"{folder}/{totals.COUNTY_SECTOR_ANNUAL.name}", _COUNTY_SECTOR_SCHEMA)
+
+
+def write_wide_file(annual: DataFrame, labels: Sequence[str], folder: str) -> DataFrame:
+    """Write the chart's ``wide`` table from the export by county, sector and year."""
+    return write_csv(wide_table(annual, labels), f"{folder}/wide", EXPORT_FILE_ROWS)
 
 
 def export_county_sector_quarterly(
@@ -137,9 +179,7 @@ def export_wide_table(
     """
     folder = output_folder(spark, output_dir)
     annual = export_county_sector_annual(spark, input_dir, folder)
-    with cached(totals.chart_totals(annual)) as by_label:
-        wide = write_csv(wide_table(by_label, occurring_labels(by_label)), f"{folder}/wide")
-    return wide_cells(wide)
+    return wide_cells(write_wide_file(annual, occurring_labels(annual), folder))
 
 
 def pivot_mean_sales(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -170,7 +210,7 @@ def _stored_totals(spark: SparkSession, input_dir: str, export: totals.Export) -
 
 
 def _write_export(rows: DataFrame, export: totals.Export, folder: str) -> DataFrame:
-    return write_csv(rows.orderBy(*export.keys), f"{folder}/{export.name}")
+    return write_csv(rows.orderBy(*export.keys), f"{folder}/{export.name}", EXPORT_FILE_ROWS)
 
 
 def _export(

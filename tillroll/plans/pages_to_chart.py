@@ -1,27 +1,33 @@
 """The whole flow in one restartable job, from stored report pages to the chart's numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.facts import page_facts, rejected_rows
-from tillroll.operators.reports import RAW_ROWS_SCHEMA, is_loaded, newest_pages
-from tillroll.operators.reshape import occurring_labels, wide_table
-from tillroll.operators.sectors import with_labels
+from tillroll.operators.facts import current_page_rows
+from tillroll.operators.reports import PARSED_PAGES_SCHEMA, page_statuses, report_rows
+from tillroll.operators.reshape import occurring_labels
 from tillroll.operators.stacking import stack_points, total_bars
-from tillroll.operators.totals import COUNTY_SECTOR_ANNUAL, chart_totals
-from tillroll.plans.exports import write_county_exports
-from tillroll.plans.ingest import SLICE_ROWS, ingest_reports
-from tillroll.plans.inputs import read_sectors
+from tillroll.plans.cleaning import write_cleaned
+from tillroll.plans.exports import read_annual_export, write_county_exports, write_wide_file
+from tillroll.plans.ingest import SLICE_ROWS
+from tillroll.plans.inputs import read_parsed_reports, read_sectors
 from tillroll.session import side_by_side
-from tillroll.sources.csv_files import read_csv, write_csv
+from tillroll.sources.csv_files import write_csv
 from tillroll.sources.stages import Stages, files_fingerprint
 from tillroll.sources.tables import table_path
-from tillroll.sources.workspace import cached, output_folder, write_table
+from tillroll.sources.workspace import output_folder, write_table
 
 _INPUT_TABLES = ("report_pages", "sector_pages", "sector_labels")
-_COUNTY_SECTOR_SCHEMA = (
-    "county_name string, short_names string, naics int, date date, sales bigint, units bigint"
-)
-_POINT_COLUMNS = ("county", "x", "z", "series_idx", "y", "y0", "y1")
+# What a later stage reads of each table that an earlier one wrote.
+_STAGE_SCHEMAS = {
+    "parsed_pages": PARSED_PAGES_SCHEMA,
+    "sectors": "codes int, short_names string",
+    "cleaned": """
+        county_name string, datetyp string, date date, naics int, sales bigint, units bigint,
+        outcome string""",
+    "chart_points": """
+        county string, x date, z string, series_idx int, y double, y0 double, y1 double""",
+}
 
 
 def run_pages_to_chart(
@@ -35,8 +41,8 @@ def run_pages_to_chart(
 
     Only the newest loaded page of each location counts. The four stages write
 
-    1. ``page_statuses`` and ``slices``,
-    2. ``sectors``, ``facts`` and ``rejected_rows``,
+    1. ``parsed_pages`` and ``sectors``,
+    2. ``page_statuses``, ``slices``, the facts in ``cleaned`` and ``rejected_rows``,
     3. the four county exports,
     4. ``wide`` and ``chart_points``.
 
@@ -46,39 +52,47 @@ def run_pages_to_chart(
     folder = output_folder(spark, output_dir)
     inputs = files_fingerprint(spark, [table_path(input_dir, name) for name in _INPUT_TABLES])
     stages = Stages(spark, f"{folder}/stages", f"{inputs} in slices of {max_rows}")
-    stages.run("ingest", lambda: ingest_reports(spark, input_dir, folder, max_rows=max_rows))
-    stages.run("clean", lambda: _clean(spark, input_dir, folder))
+    stages.run("parse", lambda: _parse(spark, input_dir, folder))
+    stages.run("clean", lambda: _clean(spark, folder, max_rows))
     stages.run("export", lambda: _export(spark, folder))
     stages.run("chart", lambda: _chart(spark, folder))
-    return spark.read.parquet(f"{folder}/chart_points")
+    return _written(spark, folder, "chart_points")
 
 
-def _clean(spark: SparkSession, input_dir: str, folder: str) -> None:
-    loaded = spark.read.parquet(f"{folder}/page_statuses").where(is_loaded())
-    pages = newest_pages(loaded, "location_id", "location_name")
-    raw = read_csv(spark, f"{folder}/slices", RAW_ROWS_SCHEMA)
-    rejected = rejected_rows(raw).join(pages, "page_id", "left_semi")
-    facts, sectors, _ = side_by_side(
+def _parse(spark: SparkSession, input_dir: str, folder: str) -> None:
+    side_by_side(
         spark,
-        lambda: page_facts(raw, pages),
+        lambda: write_table(read_parsed_reports(spark, input_dir), f"{folder}/parsed_pages"),
         lambda: write_table(read_sectors(spark, input_dir), f"{folder}/sectors"),
-        lambda: write_table(rejected, f"{folder}/rejected_rows"),
     )
-    write_table(with_labels(facts, sectors), f"{folder}/facts")
+
+
+def _clean(spark: SparkSession, folder: str, max_rows: int) -> None:
+    parsed, sectors = _written(spark, folder, "parsed_pages"), _written(spark, folder, "sectors")
+    side_by_side(
+        spark,
+        lambda: write_cleaned(current_page_rows(parsed), sectors, folder),
+        lambda: write_csv(report_rows(parsed), f"{folder}/slices", max_rows),
+        lambda: write_table(page_statuses(parsed), f"{folder}/page_statuses"),
+    )
 
 
 def _export(spark: SparkSession, folder: str) -> None:
-    facts, sectors = (spark.read.parquet(f"{folder}/{name}") for name in ("facts", "sectors"))
-    write_county_exports(facts, sectors, folder)
+    facts = _written(spark, folder, "cleaned").where(F.col("outcome") == "fact")
+    write_county_exports(facts, _written(spark, folder, "sectors"), folder)
 
 
 def _chart(spark: SparkSession, folder: str) -> None:
-    annual = read_csv(spark, f"{folder}/{COUNTY_SECTOR_ANNUAL.name}", _COUNTY_SECTOR_SCHEMA)
-    with cached(chart_totals(annual)) as by_label:
-        labels = occurring_labels(by_label)
-        points = stack_points(total_bars(by_label, labels)).select(*_POINT_COLUMNS)
-        side_by_side(
-            spark,
-            lambda: write_csv(wide_table(by_label, labels), f"{folder}/wide"),
-            lambda: write_table(points, f"{folder}/chart_points"),
-        )
+    annual = read_annual_export(spark, folder)
+    labels = occurring_labels(annual)
+    points = stack_points(total_bars(annual, labels))
+    points = points.select("county", "x", "z", "series_idx", "y", "y0", "y1")
+    side_by_side(
+        spark,
+        lambda: write_wide_file(annual, labels, folder),
+        lambda: write_table(points, f"{folder}/chart_points"),
+    )
+
+
+def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(_STAGE_SCHEMAS[name]).parquet(f"{folder}/{name}")

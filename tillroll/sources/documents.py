@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import RangeWindow
 from tillroll.sources.folders import Folder
+from tillroll.sources.workspace import measured
 
 _PAGE_PATH = r"([^/]+)/(-?[0-9]+)\.html\z"
 
@@ -20,18 +21,25 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select("path", F.col("content").cast("string").alias("text"))
 
 
+def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` within the folder, full ``path`` and ``html`` of each HTML file."""
+    file_name = F.substr("path", F.lit(len(Folder(spark, folder).full_path.rstrip("/")) + 2))
+    files = read_files(spark, folder, "*.html")
+    return files.select(file_name.alias("file_name"), "path", F.col("text").alias("html"))
+
+
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``kind, page_id, path, html`` of the files ``KIND/PAGE_ID.html`` in a folder."""
-    return read_files(spark, folder, "*.html").select(
-        F.regexp_extract("path", _PAGE_PATH, 1).alias("kind"),
-        F.regexp_extract("path", _PAGE_PATH, 2).try_cast("bigint").alias("page_id"),
+    """``kind, page_id, path, html`` of a folder's files; no id unless at ``KIND/PAGE_ID.html``."""
+    return read_html_files(spark, folder).select(
+        F.regexp_extract("file_name", _PAGE_PATH, 1).alias("kind"),
+        F.regexp_extract("file_name", _PAGE_PATH, 2).try_cast("bigint").alias("page_id"),
         "path",
-        F.col("text").alias("html"),
+        "html",
     )
 
 
 def save_page_folder(pages: DataFrame, folder: str) -> int:
-    """Save each ``kind, page_id, html`` that has content as a file, and count the files.
+    """Save each ``kind, page_id, html`` that is not null as a file, and count the files.
 
     Executors write the files. A repeated task writes the same bytes to the same names.
     """
@@ -48,7 +56,7 @@ def save_page_folder(pages: DataFrame, folder: str) -> int:
                     file.write(content.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    documents = pages.where(F.col("html") != "").select("kind", "page_id", "html")
+    documents = pages.where(F.col("html").isNotNull()).select("kind", "page_id", "html")
     return documents.mapInArrow(save, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
 
 
@@ -57,7 +65,7 @@ def read_csv_folder(spark: SparkSession, folder: str, number_column: str) -> Dat
     files = read_files(spark, folder, "*.csv")
     window = RangeWindow(files.select("path"), order_by=[_natural_order(F.col("path")), "path"])
     numbers = window.select("path", (window.position() + 1).alias(number_column))
-    return files.join(numbers, "path", "left").select(
+    return files.join(measured(numbers), "path", "left").select(
         number_column, F.col("text").alias("csv_text")
     )
 
