@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import add_rows
+from tests.building import add_rows, data_row, report_html, report_page
 from tillroll.jobs import JOBS
 from tillroll.operators.facts import clean_facts, latest_figures
 from tillroll.operators.reports import is_loaded, parse_reports, report_rows
 from tillroll.session import session_settings
+from tillroll.sources.documents import read_csv_folder
 from tillroll.sources.tables import SCHEMAS, read_table
 
 _FORBIDDEN = {
@@ -23,6 +24,23 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame) -> set[str]:
+    def items(sequence) -> list:
+        return [sequence.apply(i) for i in range(sequence.size())]
+
+    names, nodes = set(), [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += items(node.children())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.initialPlan())
+        elif node.nodeName() == "InMemoryTableScan":
+            nodes.append(node.relation().cachedPlan())
+        elif node.nodeName() == "Exchange":
+            names.update(column.name() for column in items(node.output()))
+    return names
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -32,14 +50,14 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def inner_plans(spark, monkeypatch) -> list[str]:
-    """Gathers the plan of every frame that a job writes or checkpoints."""
-    plans = []
+def inner_frames(spark, monkeypatch) -> dict:
+    """Gathers every frame that a job writes or checkpoints, with its plan before it runs."""
+    plans = {}
     frame_class = type(spark.range(0))
 
     def recording(method):
         def recorded(frame):
-            plans.append(plan_of(frame))
+            plans[frame] = plan_of(frame)
             return method(frame)
 
         return recorded
@@ -50,9 +68,9 @@ def inner_plans(spark, monkeypatch) -> list[str]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables_with_scalable_plans(spark, empty_dir, inner_plans, name):
+def test_job_runs_on_empty_tables_with_scalable_plans(spark, empty_dir, inner_frames, name):
     result = JOBS[name](spark, empty_dir)
-    for plan in [plan_of(result), *inner_plans]:
+    for plan in [plan_of(result), *inner_frames.values()]:
         assert [flaw for flaw, pattern in _FORBIDDEN.items() if re.search(pattern, plan)] == []
     # Only the Statewide request and the unlisted sector exist without any input.
     assert all({"Statewide", 99} & set(row) for row in result.collect())
@@ -64,6 +82,24 @@ def test_pages_are_parsed_once_and_without_a_shuffle(spark, sample_dir):
     assert "Exchange" not in plan and plan.count("script|style") == 1
 
 
+@pytest.mark.parametrize("name", ["compare_refetched_reports", "resume_ingest"])
+def test_no_page_is_shuffled_where_nothing_can_be_broadcast(
+    spark, input_dir, as_if_large, inner_frames, name
+):
+    html = report_html(data_row(), data_row())
+    for n in range(8):
+        add_rows(input_dir, "report_pages", [report_page(n, html, 300 * n, location_seq=n // 2)])
+    result = JOBS[name](spark, input_dir)
+    shuffled = set().union(*map(shuffled_columns, [result, *inner_frames]))
+    assert "page_id" in shuffled and "html" not in shuffled
+
+
+def test_csv_files_are_numbered_where_they_lie(spark, tmp_path):
+    (tmp_path / "slice_1.csv").write_text("Year\n2009\n" * 10_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert shuffled_columns(read_csv_folder(spark, str(tmp_path), "slice_no")) == set()
+
+
 def test_stacking_needs_no_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(JOBS["stacked_series"](spark, sample_dir))
 

@@ -76,7 +76,21 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, input_di
         changed = merged.where("action != 'kept'")
         assert rows_of(changed, "location_id", "action") == [("0007", "updated")]
         assert figures()[0] == {**sales, "0007": 77}
-    assert len(files - figures()[1]) == 1, "only one shard should have been rewritten"
+    assert files < figures()[1] and len(figures()[1] - files) == 1, "one file is added, none lost"
+
+
+def test_a_merge_takes_up_stored_facts_that_came_later(spark, input_dir, output_dir):
+    add_rows(input_dir, "slice_rows", [raw_row(location_id="0300"), raw_row(2, location_id="0400")])
+    add_rows(input_dir, "stored_facts", [fact()])
+    revisions.upsert_facts(spark, input_dir, output_dir)
+
+    restated = fact(location_id="0400", sales=4, loaded_at=datetime(2020, 1, 1))
+    outdated = fact(location_id="0300", sales=3)
+    add_rows(input_dir, "stored_facts", [fact(location_id="0200", sales=2), outdated, restated])
+    merged = revisions.upsert_facts(spark, input_dir, output_dir)
+    assert rows_of(merged, "location_id", "sales") == [
+        ("0100", 10), ("0200", 2), ("0300", 10), ("0400", 4),
+    ]
 
 
 def test_a_refresh_leaves_the_other_years_alone(spark, input_dir, output_dir):
@@ -93,6 +107,24 @@ def test_a_refresh_leaves_the_other_years_alone(spark, input_dir, output_dir):
     assert files and files_under(untouched) == files
 
 
+def test_a_refresh_follows_early_rows_and_removed_ones(spark, input_dir, output_dir, tmp_path):
+    def refreshed(folder) -> list[tuple]:
+        totals = revisions.refresh_annual_totals(spark, folder, output_dir)
+        return [(day.year, sales) for day, sales in rows_of(totals, "period_start", "sales")]
+
+    other_year = fact(period_start=date(2010, 1, 1), loaded_at=datetime(2017, 1, 1))
+    add_rows(input_dir, "stored_facts", [fact(), other_year])
+    assert refreshed(input_dir) == [(2009, 10), (2010, 10)]
+    untouched = f"{output_dir}/annual_totals/period_start=2010-01-01"
+    files = files_under(untouched)
+
+    add_rows(input_dir, "stored_facts", [fact(sales=5), fact(period_start=date(2011, 1, 1))])
+    assert refreshed(input_dir) == [(2009, 15), (2010, 10), (2011, 10)]
+    add_rows(tmp_path, "stored_facts", [other_year])
+    assert refreshed(tmp_path) == [(2010, 10)]
+    assert files and files_under(untouched) == files
+
+
 def test_the_whole_flow_goes_on_from_its_finished_stages(spark, input_dir, output_dir):
     def chart():
         points = pages_to_chart.run_pages_to_chart(spark, input_dir, output_dir)
@@ -104,7 +136,7 @@ def test_the_whole_flow_goes_on_from_its_finished_stages(spark, input_dir, outpu
     with patch.object(pages_to_chart, "write_county_exports", side_effect=Stop):
         with pytest.raises(Stop):
             chart()
-    finished = files_under(f"{output_dir}/slices") | files_under(f"{output_dir}/facts")
+    finished = files_under(f"{output_dir}/slices") | files_under(f"{output_dir}/cleaned")
 
     assert chart() == [("Ash County", "Shops", 20), ("Statewide", "Shops", 20)]
     assert finished.items() <= files_under(output_dir).items()

@@ -16,29 +16,39 @@ from tillroll.sources.workspace import checkpointed
 FIGURE = ("location_id", "datetyp", "period_start", "naics")
 # A figure's current row is its greatest by these columns.
 RECENCY = ("loaded_at", "sales", "units", "county_name")
+# Codes that differ only in their last two characters are neighbours, and are collected together.
+NEARBY_LOCATIONS = "left(location_id, length(location_id) - 2)"
 
 
-def merge_figures(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """One current row per figure, and the ``action`` that made it so: inserted, updated or kept.
+def merge_figures(current: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per figure, and the ``action`` that made it so: inserted, updated or kept.
 
-    The latest load wins; ties prefer a new row, then greater sales, units and county. One
-    aggregation over both sides does the work of two deduplications and a full outer join.
+    ``current`` holds the result of earlier merges, and ``is_change`` tells where the row differs
+    from it. The latest load wins; ties prefer a new row, then greater sales, units and county. One
+    aggregation over all sides does the work of their deduplications and outer joins.
     """
-    values = ["county_name", "sales", "units", "loaded_at"]
-    both = stored.select(*FIGURE, *values, F.lit(False).alias("is_new")).unionByName(
-        new.select(*FIGURE, *values, F.lit(True).alias("is_new"))
-    )
-    named = both.where(all_known(*FIGURE))
-    figures = named.groupBy(*FIGURE).agg(
-        F.max(F.struct("loaded_at", "is_new", "sales", "units", "county_name")).alias("winner"),
-        F.bool_and("is_new").alias("only_new"),
+
+    def side(rows: DataFrame, name: str, precedence: Column | int) -> DataFrame:
+        tags = F.lit(name).alias("side"), F.lit(precedence).alias("precedence")
+        return rows.where(all_known(*FIGURE)).select(*FIGURE, *RECENCY, *tags)
+
+    # A row that was new in an earlier merge still wins a tie with a stored one.
+    was_new = (F.col("action") != "kept").cast("int")
+    known = side(stored, "stored", 0).union(side(current, "current", was_new))
+    rows = known.union(side(new, "new", 2))
+    figures = rows.groupBy(*FIGURE).agg(
+        F.max(F.struct("loaded_at", "precedence", *RECENCY[1:], "side")).alias("winner"),
+        F.max(F.when(F.col("side") == "current", F.struct(*RECENCY))).alias("before"),
+        F.bool_and(F.col("side") == "new").alias("only_new"),
     )
-    action = (
-        F.when(F.col("only_new"), "inserted")
-        .when(F.col("winner.is_new"), "updated")
-        .otherwise("kept")
+    values = [F.col("winner")[name].alias(name) for name in RECENCY]
+    action = F.when(F.col("only_new"), "inserted").when(F.col("winner.side") == "new", "updated")
+    return figures.select(
+        *FIGURE,
+        *values,
+        action.otherwise("kept").alias("action"),
+        (~F.struct(*values).eqNullSafe(F.col("before"))).alias("is_change"),
     )
-    return figures.select(*FIGURE, *(f"winner.{name}" for name in values), action.alias("action"))
 
 
 def figure_versions(facts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillroll.operators.csv_documents import (
     slice_records,
     whole_records,
 )
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.recovery import recovered_rows
 from tillroll.operators.reports import (
     MIN_ROWS,
@@ -74,23 +75,38 @@ def ingest_new_pages(pages: DataFrame, target_dir: str, run_no: int) -> None:
     """Append the rows of the pages that no earlier run finished, and record those pages.
 
     Rows and record are committed together, so a run that stops between the two has stored
-    neither. New pages are found from their ids alone, and a run without any changes nothing.
+    neither, and a run without new pages changes nothing. Pages fetched after every finished one go
+    straight to the parser. Only stragglers among the older ones are picked by their ids.
     """
     store = TableStore(pages.sparkSession, target_dir)
-    ids = pages.select("page_id", "fetched_at")
-    new_ids = measured(ids.join(store.read(FINISHED_PAGES), "page_id", "left_anti"))
-    (earliest,) = new_ids.agg(F.min("fetched_at").cast("string")).first()
-    if earliest is None:
+    fetched_at, latest = F.col("fetched_at"), store.notes.get("latest_fetch")
+    is_newer = fetched_at > latest if latest else F.lit(True)
+    new_pages = pages.where(is_newer)
+    if latest:
+        older_ids = pages.where(~is_newer).select("page_id", "fetched_at")
+        stragglers = measured(older_ids.join(store.read(FINISHED_PAGES), "page_id", "anti"))
+        first, last = _fetch_times(stragglers)
+        if first:
+            # The bounds on time let the scan skip the documents of other files.
+            candidates = pages.where(fetched_at.between(first, last))
+            picked = candidates.join(broadcast_if_small(stragglers), "page_id", "semi")
+            new_pages = new_pages.unionByName(picked)
+
+    _, newest = _fetch_times(new_pages)
+    if newest is None:
         return
-
-    # The bound on time lets the scan skip the documents of older files.
-    new_pages = pages.where(F.col("fetched_at") >= earliest).join(new_ids, "page_id", "left_semi")
     with cached(parse_reports(new_pages)) as parsed:
         store.append(INGESTED_ROWS, report_rows(parsed))
         store.append(FINISHED_PAGES, parsed.withColumn("run_no", F.lit(run_no)))
+    store.notes["latest_fetch"] = max(newest, latest or newest)
     store.commit()
 
 
+def _fetch_times(pages: DataFrame) -> tuple[str | None, str | None]:
+    """The first and last ``fetched_at`` as ISO text; None without pages."""
+    return tuple(pages.agg(*(end("fetched_at").cast("string") for end in (F.min, F.max))).first())
+
+
 def resume_ingest(
     spark: SparkSession,
     input_dir: str,

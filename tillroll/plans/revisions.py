@@ -1,74 +1,111 @@
 """Figures that arrive late, twice or restated: merging them in, and tracing what changed."""
 
-from collections.abc import Callable
+import json
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import widened
 from tillroll.functions.periods import ANNUAL, GRAINS
-from tillroll.operators.facts import clean_facts, rejected_rows
-from tillroll.operators.figures import FIGURE, figure_versions, merge_figures, totals_as_of
+from tillroll.operators.facts import clean_facts, rejected_rows, stored_layout
+from tillroll.operators.figures import (
+    FIGURE,
+    NEARBY_LOCATIONS,
+    RECENCY,
+    figure_versions,
+    merge_figures,
+    totals_as_of,
+)
 from tillroll.operators.refetches import report_changes
+from tillroll.operators.rows import greatest_per_key
 from tillroll.operators.totals import sums
 from tillroll.plans.inputs import read_facts
 from tillroll.session import side_by_side
-from tillroll.sources.stages import Stages
+from tillroll.sources.folders import Folder
+from tillroll.sources.stages import files_fingerprint
 from tillroll.sources.store import Table, TableStore
-from tillroll.sources.tables import read_documents, read_table
-from tillroll.sources.workspace import output_folder, write_table
+from tillroll.sources.tables import read_documents, read_table, table_path
+from tillroll.sources.workspace import measured, output_folder, scratch, write_table
 
 CURRENT_FIGURES = Table(
     "figures",
     """location_id string, datetyp string, period_start date, naics int, county_name string,
     sales bigint, units bigint, loaded_at timestamp_ntz, action string, merge_no int""",
-    shard_by="location_id",
+    shard_by=NEARBY_LOCATIONS,
+    resolve=lambda rows: greatest_per_key(rows, FIGURE, ["merge_no", "action", *RECENCY]),
 )
 
 _ANNUAL_TOTALS_SCHEMA = (
     "county_name string, sales bigint, units bigint, rewritten boolean, period_start date"
 )
+_CHECKSUMS = "annual_totals.json"
 
 
 def upsert_facts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly collected rows into the stored facts, leaving one current row per figure.
 
-    The first merge into ``current_figures`` starts from the stored facts, which stay as they are.
-    Later merges start from that table and rewrite only the shards of the locations they bring.
-    ``action`` tells what this merge did. Rows with an invalid measure or an incomplete key go to
-    ``rejected_rows``.
+    The stored facts stay as they are. They join the first merge into ``current_figures``, and any
+    later one for which their files have changed. A merge reads the shards of the locations that
+    it brings, and writes only the figures that change. ``action`` tells what this merge did. Rows
+    with an invalid measure or an incomplete key go to ``rejected_rows``.
     """
     folder = output_folder(spark, output_dir)
+    store = TableStore(spark, f"{folder}/current_figures")
     raw = read_table(spark, input_dir, "slice_rows")
-    new = clean_facts(raw).withColumnsRenamed({"date": "period_start", "fetched_at": "loaded_at"})
-    read_seed = partial(read_facts, spark, input_dir)
+    new = stored_layout(clean_facts(raw))
+
+    stored = new.limit(0)
+    if not store.version or Folder(spark, str(input_dir)).has("stored_facts.parquet"):
+        fingerprint = files_fingerprint(spark, [table_path(input_dir, "stored_facts")])
+        if fingerprint != store.notes.get("stored_facts"):
+            stored, store.notes["stored_facts"] = read_facts(spark, input_dir), fingerprint
+
     merged, _ = side_by_side(
         spark,
-        lambda: merge_into(f"{folder}/current_figures", new, read_seed),
+        lambda: merge_into(store, stored, new),
         lambda: write_table(rejected_rows(raw, need_key=True), f"{folder}/rejected_rows"),
     )
     return merged
 
 
-def merge_into(target_dir: str, new: DataFrame, read_seed: Callable[[], DataFrame]) -> DataFrame:
-    """Merge facts into a table of current figures in one commit, and return the whole table.
-
-    A table that does not exist yet starts from the facts of ``read_seed``.
-    """
-    store = TableStore(new.sparkSession, target_dir)
+def merge_into(store: TableStore, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge facts into a table of current figures in one commit, and return the whole table."""
     merge_no = F.lit(store.version + 1)
+    locations = new.select("location_id").union(stored.select("location_id"))
+    with scratch(new.sparkSession) as staged:
+        merged = staged(merge_figures(store.read(CURRENT_FIGURES, locations), stored, new))
+        store.append(CURRENT_FIGURES, merged.where("is_change").withColumn("merge_no", merge_no))
+        # A new row that repeats the current one wins as well, but is not written again.
+        repeated = merged.where(~F.col("is_change") & (F.col("action") != "kept"))
+        repeated = measured(repeated.select(*FIGURE, F.col("action").alias("repeat")))
+    store.commit()
 
-    def merged(stored: DataFrame) -> DataFrame:
-        figures = merge_figures(stored if store.version else read_seed(), new)
-        return figures.withColumn("merge_no", merge_no)
+    written_now = F.when(F.col("merge_no") == merge_no, F.col("action"))
+    figures = store.read(CURRENT_FIGURES).join(repeated, list(FIGURE), "left")
+    action = F.coalesce(written_now, "repeat", F.lit("kept"))
+    return figures.withColumn("action", action).drop("merge_no", "repeat")
 
-    store.rewrite(CURRENT_FIGURES, touched_by=new, change=merged)
-    store.commit()
 
-    # Shards that this merge left alone still show what an earlier one did.
-    action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("kept")
-    return store.read(CURRENT_FIGURES).withColumn("action", action).drop("merge_no")
+def export_current_figures(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    merged_dir: str | None = None,
+) -> DataFrame:
+    """Save the current version of the merged figures as plain Parquet, for any other reader.
+
+    ``merged_dir`` is an output folder of `upsert_facts`. Without one, the input is merged into a
+    new shared folder first. Writes ``figures``.
+    """
+    if merged_dir is None:
+        upsert_facts(spark, input_dir, merged_dir := output_folder(spark, None))
+    store = TableStore(spark, f"{merged_dir}/current_figures")
+    if not store.version:
+        raise FileNotFoundError(f"no figures have been merged into {merged_dir}")
+    figures = store.read(CURRENT_FIGURES).drop("action", "merge_no")
+    return write_table(figures, f"{output_folder(spark, output_dir)}/figures")
 
 
 def refresh_annual_totals(
@@ -78,35 +115,55 @@ def refresh_annual_totals(
     *,
     since: datetime = datetime(2016, 1, 1),
 ) -> DataFrame:
-    """Bring the stored county totals up to date, rewriting only the years that late loads touch.
+    """Bring the stored county totals up to date, rewriting only the years whose facts changed.
 
     If ``annual_totals`` does not exist yet, it is first built from the loads before ``since``.
-    Each year with a later load is then summed afresh from all its facts, so repeating the refresh
-    changes no total. The files of the other years stay as they are.
+    ``checksums`` records what facts each year was summed from. A year whose facts now differ,
+    whatever their load times, is summed afresh; the files of the others stay as they are.
+    ``rewritten`` marks the years that have a load from ``since`` on.
     """
     folder = output_folder(spark, output_dir)
-    path = f"{folder}/annual_totals"
+    path, records = f"{folder}/annual_totals", Folder(spark, f"{folder}/checksums")
     facts = read_facts(spark, input_dir, ANNUAL, known=["county_name", "period_start"])
     is_late = F.col("loaded_at") >= since.isoformat()
 
-    def replace_periods(rows: DataFrame, rewritten: bool) -> None:
-        totals = rows.groupBy("county_name", "period_start").agg(
-            *sums("sales", "units"), F.lit(rewritten).alias("rewritten")
-        )
+    def refresh(rows: DataFrame) -> None:
+        held, due = json.loads(records.read(_CHECKSUMS) or "{}"), _period_checksums(rows, is_late)
+        stale = [period for period in due if due[period] != held.get(period)]
+        emptied = held.keys() - due.keys()
+        # Until they are written, these periods count as stale whatever becomes of their facts.
+        records.write(_CHECKSUMS, json.dumps(held | dict.fromkeys([*stale, *emptied])))
+
+        period = F.col("period_start").cast("string")
+        has_late_rows = period.isin([each for each in stale if due[each]["has_late_rows"]])
+        totals = rows.where(period.isin(stale)).groupBy("county_name", "period_start")
+        totals = totals.agg(*sums("sales", "units"), has_late_rows.alias("rewritten"))
         writer = totals.hint("rebalance", "period_start").write.partitionBy("period_start")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+        for each in emptied:
+            write_table(totals.drop("period_start").limit(0), f"{path}/period_start={each}")
+        records.write(_CHECKSUMS, json.dumps(due))
 
-    first_load = Stages(spark, f"{folder}/stages", fingerprint="stored_facts")
-    first_load.run("annual_totals", lambda: replace_periods(facts.where(~is_late), False))
-
-    # Distinct dates: the calendar bounds them, however many facts there are.
-    touched = F.broadcast(facts.where(is_late).select("period_start").distinct())
-    replace_periods(facts.join(touched, "period_start", "left_semi"), True)
+    if records.read(_CHECKSUMS) is None:
+        refresh(facts.where(~is_late))
+    refresh(facts)
 
     stored = spark.read.schema(_ANNUAL_TOTALS_SCHEMA).parquet(path)
     return stored.select("county_name", "period_start", "sales", "units", "rewritten")
 
 
+def _period_checksums(facts: DataFrame, is_late: Column) -> dict[str, dict]:
+    """What each period's totals depend on. The calendar bounds the number of periods."""
+    row_hash = widened(F.xxhash64("county_name", "sales", "units"))
+    summary = F.struct(
+        F.count("*").alias("n_rows"),
+        F.sum(row_hash).cast("string").alias("checksum"),
+        F.bool_or(is_late).alias("has_late_rows"),
+    )
+    periods = facts.groupBy(F.col("period_start").cast("string")).agg(summary).collect()
+    return {period: row.asDict() for period, row in periods}
+
+
 def figure_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each figure's history, with the time span in which each of its values was current.
 

@@ -9,7 +9,7 @@ commit, the second fails. Nothing is deleted; `unused_folders` tells what can be
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,30 +19,37 @@ from pyspark.sql.types import StructType
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import small_table
 
-SHARDS_SETTING = "spark.tillroll.shards"
-# A shard that is spread over this many writes is compacted before the next append.
+# Once a shard has this many small writes, they are merged before the next append.
 MAX_WRITES = 32
+SMALL_WRITE_BYTES = 32 << 20
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows that agree in the SQL expression ``shard_by`` share a shard.
+    """A stored table, with one shard for each value of the SQL expression ``shard_by``.
 
-    A change reads and rewrites only the shards that it touches, so the expression should be one
-    in which rows that arrive together agree. Without one, the table is a single shard.
+    A change reads only the shards that it touches. So rows that arrive together should agree in
+    the expression, and more data should bring more values rather than larger shards.
+
+    With ``resolve``, appended rows revise earlier ones: it reduces the rows of several writes to
+    those that hold, on reading and on merging. Each single write must be reduced already.
     """
 
     name: str
     schema: str
     shard_by: str | None = None
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+
+    def shard(self) -> Column:
+        return (F.xxhash64(F.expr(self.shard_by)) if self.shard_by else F.lit(0)).alias("shard")
 
 
 class TableStore:
     """The tables in one folder as of their last commit, with this object's own changes on top.
 
-    The first commit fixes the number of shards: ``spark.tillroll.shards``, or one for each core.
+    ``notes`` holds a few strings that are committed together with the tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,20 +57,20 @@ class TableStore:
         self._folder = folder
         self._commits = Folder(spark, f"{folder}/commits")
         self.version = max(map(int, self._commits.names()), default=0)
-        if self.version:
-            self._manifest = json.loads(self._commits.read(str(self.version)))
-        else:
-            n_shards = spark.conf.get(SHARDS_SETTING, str(spark.sparkContext.defaultParallelism))
-            self._manifest = {"n_shards": int(n_shards), "tables": {}}
+        manifest = json.loads(self._commits.read(str(self.version)) or "{}")
+        self._tables, self.notes = manifest.get("tables", {}), manifest.get("notes", {})
 
     def read(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame:
         """The table, or just those of its shards into which the rows of ``touched_by`` fall."""
-        return self._scan(table, self._filled_shards(table, touched_by))
+        return self._resolved(table, self._filled_shards(table, touched_by))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        crowded = {shard for shard, held in self._writes(table).items() if len(held) >= MAX_WRITES}
-        if crowded and table.shard_by:
+        small = {
+            shard: [write for write, size in writes.items() if size < SMALL_WRITE_BYTES]
+            for shard, writes in self._writes(table).items()
+        }
+        if crowded := {shard: held for shard, held in small.items() if len(held) >= MAX_WRITES}:
             self._write(table, self._take_out(table, crowded))
         self._write(table, rows)
 
@@ -76,7 +83,8 @@ class TableStore:
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
-        self._commits.publish(str(self.version + 1), json.dumps(self._manifest))
+        manifest = {"tables": self._tables, "notes": self.notes}
+        self._commits.publish(str(self.version + 1), json.dumps(manifest))
         self.version += 1
         logger.info("committed version %d of %s", self.version, self._folder)
 
@@ -87,49 +95,48 @@ class TableStore:
             f"{root}/{write}/{shard}"
             for write in Folder(self._spark, root).names()
             for shard in Folder(self._spark, f"{root}/{write}").names("shard=*")
-            if write not in self._writes(table).get(shard, [])
+            if write not in self._writes(table).get(shard, {})
         ]
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         name = f"{self.version + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder}/{table.name}/{name}"
-        sharded = rows.select(*StructType.fromDDL(table.schema).names, self._shard(table))
+        sharded = rows.select(*StructType.fromDDL(table.schema).names, table.shard())
         if table.shard_by:
             # Rebalancing merges small shards into one task and splits a large one over several.
             sharded = sharded.hint("rebalance", "shard")
         sharded.write.partitionBy("shard").parquet(path)
-        for shard in Folder(self._spark, path).names("shard=*"):
-            self._writes(table).setdefault(shard, []).append(name)
-
-    def _take_out(self, table: Table, shards: set[str]) -> DataFrame:
-        """The rows of these shards, which leave the manifest."""
-        rows = self._scan(table, shards)
-        for shard in shards:
-            del self._writes(table)[shard]
-        return rows
-
-    def _writes(self, table: Table) -> dict[str, list[str]]:
-        """For each shard that has rows, the writes that hold them."""
-        return self._manifest["tables"].setdefault(table.name, {})
-
-    def _shard(self, table: Table) -> Column:
-        key = F.xxhash64(F.expr(table.shard_by)) if table.shard_by else F.lit(0)
-        return F.pmod(key, self._manifest["n_shards"]).alias("shard")
-
-    def _filled_shards(self, table: Table, touched_by: DataFrame | None) -> set[str]:
-        filled = set(self._writes(table))
-        if touched_by is None or not filled:
-            return filled
-        # At most one row for each shard.
-        touched = touched_by.select(self._shard(table)).distinct().collect()
-        return filled & {f"shard={row.shard}" for row in touched}
-
-    def _scan(self, table: Table, shards: set[str]) -> DataFrame:
-        paths = [
-            f"{self._folder}/{table.name}/{write}/{shard}"
-            for shard in sorted(shards)
-            for write in self._writes(table)[shard]
-        ]
-        if not paths:
-            return small_table(self._spark, [], table.schema)
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        written = Folder(self._spark, path)
+        for shard in written.names("shard=*"):
+            self._writes(table).setdefault(shard, {})[name] = written.size(shard)
+
+    def _take_out(self, table: Table, chosen: Mapping[str, list[str]]) -> DataFrame:
+        """The rows of some writes of some shards, which leave the manifest."""
+        for shard, writes in chosen.items():
+            for write in writes:
+                del self._writes(table)[shard][write]
+        return self._resolved(table, chosen)
+
+    def _writes(self, table: Table) -> dict[str, dict[str, int]]:
+        """For each shard, the writes that hold its rows, and their bytes."""
+        return self._tables.setdefault(table.name, {})
+
+    def _filled_shards(self, table: Table, touched_by: DataFrame | None) -> dict[str, list[str]]:
+        shards = set(self._writes(table))
+        if touched_by is not None and shards:
+            # At most one row for each shard.
+            touched = touched_by.select(table.shard()).distinct().collect()
+            shards &= {f"shard={row.shard}" for row in touched}
+        return {shard: list(self._writes(table)[shard]) for shard in sorted(shards)}
+
+    def _resolved(self, table: Table, chosen: Mapping[str, list[str]]) -> DataFrame:
+        def scan(shards: Iterable[str]) -> DataFrame:
+            root = f"{self._folder}/{table.name}"
+            paths = [f"{root}/{write}/{shard}" for shard in shards for write in chosen[shard]]
+            if not paths:
+                return small_table(self._spark, [], table.schema)
+            return self._spark.read.schema(table.schema).parquet(*paths)
+
+        revised = {shard for shard, writes in chosen.items() if table.resolve and len(writes) > 1}
+        rows = scan(shard for shard in chosen if shard not in revised)
+        return rows.unionByName(table.resolve(scan(sorted(revised)))) if revised else rows

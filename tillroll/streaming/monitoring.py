@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import has_failed, has_no_records
+from tillroll.operators.rows import greatest_per_key
 from tillroll.sources.store import Table, TableStore
 from tillroll.sources.workspace import cached, output_folder
 from tillroll.streaming.runner import FILES_PER_BATCH, NEARBY_REQUESTS, keep_current, read_stream
@@ -17,7 +18,7 @@ HOURLY_COUNTS = Table(
 SESSIONS = Table(
     "sessions",
     "form_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, n_pages bigint",
-    shard_by="form_id",
+    shard_by="form_id div 16",
 )
 ATTEMPTS = Table(
     "attempts",
@@ -26,8 +27,11 @@ ATTEMPTS = Table(
 )
 RETRY_OUTCOMES = Table(
     "outcomes",
-    "page_id bigint, location_seq bigint, retry_page_id bigint, outcome string",
+    "page_id bigint, location_seq bigint, retry_page_id bigint, outcome string, batch_no int",
     NEARBY_REQUESTS,
+    resolve=lambda rows: greatest_per_key(
+        rows, ["page_id", "location_seq"], ["batch_no", "retry_page_id", "outcome"]
+    ),
 )
 
 
@@ -140,14 +144,17 @@ def stream_retry_outcomes(
         "page_id", "location_seq", "fetched_at", has_failed(F.col("html")).alias("failed")
     )
     folder = f"{output_folder(spark, output_dir)}/retry_outcomes"
-    return keep_current(attempts, folder, _match_retries, poll_every).read(RETRY_OUTCOMES)
+    store = keep_current(attempts, folder, _match_retries, poll_every)
+    return store.read(RETRY_OUTCOMES).drop("batch_no")
 
 
 def _match_retries(store: TableStore, arrived: DataFrame) -> None:
     with cached(arrived):
         store.append(ATTEMPTS, arrived)
-        outcomes = retry_outcomes(store.read(ATTEMPTS, touched_by=arrived), RETRY_SECONDS)
-        store.rewrite(RETRY_OUTCOMES, touched_by=arrived, change=lambda _: outcomes)
+        requests = arrived.select("location_seq").distinct()
+        attempts = store.read(ATTEMPTS, touched_by=arrived).join(requests, "location_seq", "semi")
+        outcomes = retry_outcomes(attempts, RETRY_SECONDS)
+        store.append(RETRY_OUTCOMES, outcomes.withColumn("batch_no", F.lit(store.version)))
 
 
 def retry_outcomes(attempts: DataFrame, within_seconds: int) -> DataFrame:

@@ -4,25 +4,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import GRAINS
-from tillroll.operators.figures import FIGURE, RECENCY
-from tillroll.operators.rows import all_known
+from tillroll.operators.figures import FIGURE, NEARBY_LOCATIONS, RECENCY
+from tillroll.operators.rows import all_known, greatest_per_key
 from tillroll.operators.totals import sums
 from tillroll.sources.store import Table, TableStore
 from tillroll.sources.workspace import cached, output_folder
 from tillroll.streaming.runner import FILES_PER_BATCH, keep_current, read_stream
 
-# Every row that was a figure's current one when it arrived. Loads come period by period.
+
+def _balances(entries: DataFrame) -> DataFrame:
+    """The sum of each total's entries, unless they cancel out."""
+    totals = entries.groupBy("county_name", "datetyp", "period_start")
+    totals = totals.agg(*sums("n_figures", "sales", "units"))
+    return totals.where((F.col("n_figures") != 0) | (F.col("sales") != 0) | (F.col("units") != 0))
+
+
+# The current row of every figure. Loads come period by period, and district by district.
 ACCEPTED_ROWS = Table(
     "accepted_rows",
     """location_id string, datetyp string, period_start date, naics int, loaded_at timestamp_ntz,
     sales bigint, units bigint, county_name string""",
-    shard_by="period_start",
+    shard_by=f"struct(year(period_start), {NEARBY_LOCATIONS})",
+    resolve=lambda rows: greatest_per_key(rows, FIGURE, RECENCY),
 )
 COUNTY_TOTALS = Table(
     "totals",
     """county_name string, datetyp string, period_start date, n_figures bigint, sales bigint,
     units bigint""",
     shard_by="period_start",
+    resolve=_balances,
 )
 
 
@@ -37,7 +47,7 @@ def stream_county_totals(
     """Keep county totals current as figures and restatements arrive, counting each figure once.
 
     A restatement takes the figure's old amounts out of its old county and puts the new ones in.
-    Keeps ``totals`` in ``county_totals``; a batch rewrites only the periods that it changes.
+    Keeps ``totals`` in ``county_totals``; a batch writes one row for each total that it changes.
     """
     facts = (
         read_stream(spark, input_dir, "stored_facts", files_per_batch)
@@ -64,17 +74,8 @@ def _apply_figures(store: TableStore, arrived: DataFrame) -> None:
     with cached(changes):
         both_entries = F.inline(F.array(_entry(new, 1), _entry(old, -1)))
         entries = changes.select("datetyp", "period_start", both_entries)
-
-        def booked(totals: DataFrame) -> DataFrame:
-            return (
-                totals.unionByName(entries.where(all_known("county_name")))
-                .groupBy("county_name", "datetyp", "period_start")
-                .agg(*sums("n_figures", "sales", "units"))
-                .where(F.col("n_figures") > 0)
-            )
-
         store.append(ACCEPTED_ROWS, changes.select(*FIGURE, "new.*"))
-        store.rewrite(COUNTY_TOTALS, touched_by=changes, change=booked)
+        store.append(COUNTY_TOTALS, _balances(entries.where(all_known("county_name"))))
 
 
 def _entry(row: Column, sign: int) -> Column:
