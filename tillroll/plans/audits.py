@@ -15,8 +15,9 @@ from tillroll.functions.periods import (
     period_tokens,
 )
 from tillroll.functions.places import is_statewide, opened_county
+from tillroll.operators.counties import counties_by_report
 from tillroll.operators.coverage import missing_periods
-from tillroll.operators.facts import latest_figures
+from tillroll.operators.facts import latest_figures, location_rows
 from tillroll.operators.forms import FIRST_LOCATION_POS, LAST_LOCATION_POS, listed_locations
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import RangeWindow
@@ -27,7 +28,7 @@ from tillroll.operators.totals import sales_by
 from tillroll.plans.inputs import read_facts, read_parsed_reports, read_sectors
 from tillroll.session import side_by_side
 from tillroll.sources.tables import read_documents, read_table
-from tillroll.sources.workspace import checkpointed
+from tillroll.sources.workspace import checkpointed, measured
 
 _PERIOD_SECTOR = ("datetyp", "date", "naics")
 
@@ -37,33 +38,58 @@ def reconcile_statewide_reports(spark: SparkSession, input_dir: str) -> DataFram
 
     The ``gap`` is what was withheld or lost. Only each report's latest fetch counts, once.
     """
-    return _statewide_gaps(latest_figures(read_table(spark, input_dir, "slice_rows")))
+    figures = latest_figures(read_table(spark, input_dir, "slice_rows"))
+    return _statewide_gaps(figures, _PERIOD_SECTOR)
 
 
 def allocate_withheld_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Share out what the Statewide reports hold beyond the locations' sums over the withheld cells.
+    """Share what each Statewide report holds beyond its locations over their withheld cells.
 
-    Each withheld cell gets a part of its period and sector's gap in proportion to its filers, at
-    least one. So county totals can be made to add up to the state's. ``allocated_sales`` is null
-    without a Statewide figure, and 0 if the gap is not positive.
+    A run is the reports up to and including a Statewide one, whose place is its ``run_seq``. Each
+    withheld cell gets a part of its run's gap for its period and sector, in proportion to its
+    filers, at least one. So a run's county totals can be made to add up to its state figure.
+
+    ``allocated_sales`` is null without a Statewide figure, and 0 if the gap is not positive.
+    ``n_lost_rows`` counts the rows of the same run, period and sector that have an invalid measure;
+    where there are any, the gap holds their sales too, and the allocation is too high.
     """
-    figures = checkpointed(latest_figures(read_table(spark, input_dir, "slice_rows")))
-    is_withheld = F.col("is_suppressed") & ~is_statewide()
-    filers = F.greatest("units", F.lit(1))
-    gaps = _statewide_gaps(figures, sum_where(is_withheld, filers).alias("withheld_filers"))
+    raw = read_table(spark, input_dir, "slice_rows")
+    reports = checkpointed(raw.select("location_seq", "location_id", "location_name").distinct())
+    places = _runs(reports).join(counties_by_report(location_rows(reports)), "location_seq", "left")
+    figures = latest_figures(raw, keep_invalid=True)
+    figures = checkpointed(figures.join(measured(places), "location_seq"))
+
+    is_lost = F.col("sales").isNull()
+    is_withheld = F.col("is_suppressed") & ~is_lost & ~is_statewide()
+    filers, group = F.greatest("units", F.lit(1)), ["run_seq", *_PERIOD_SECTOR]
+    gaps = _statewide_gaps(
+        figures,
+        group,
+        sum_where(is_withheld, filers).alias("withheld_filers"),
+        F.count_if(is_lost & ~is_statewide()).alias("n_lost_rows"),
+    )
     to_share = F.when(F.col("gap") < 0, 0).otherwise(F.col("gap"))
-    return lookup_join(figures.where(is_withheld), gaps, _PERIOD_SECTOR, "inner").select(
+    return lookup_join(figures.where(is_withheld), gaps, group, "left").select(
         "location_seq",
         "row_pos",
         "location_id",
-        *_PERIOD_SECTOR,
+        "county_name",
+        *group,
         (to_share * ratio(filers, "withheld_filers")).alias("allocated_sales"),
+        "n_lost_rows",
     )
 
 
-def _statewide_gaps(figures: DataFrame, *more_sums: Column) -> DataFrame:
+def _runs(reports: DataFrame) -> DataFrame:
+    """Each ``location_seq`` with the ``run_seq`` of the first Statewide report at or after it."""
+    closing = F.max(F.when(is_statewide(), F.col("location_seq"))).alias("closing")
+    window = RangeWindow(reports.groupBy("location_seq").agg(closing), [F.desc("location_seq")])
+    return window.select("location_seq", window.fill_forward(F.col("closing")).alias("run_seq"))
+
+
+def _statewide_gaps(figures: DataFrame, keys: Sequence[str], *more_sums: Column) -> DataFrame:
     is_state = is_statewide()
-    return figures.groupBy(*_PERIOD_SECTOR).agg(
+    return figures.groupBy(*keys).agg(
         sum_where(is_state).alias("reported_sales"),
         sum_where(~is_state).alias("location_sales"),
         (sum_where(is_state) - sum_where(~is_state)).alias("gap"),
