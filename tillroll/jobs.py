@@ -11,6 +11,7 @@ from tillroll.plans import (
     collection,
     comparisons,
     exports,
+    flows,
     ingest,
     modelling,
     pages_to_chart,
@@ -39,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.infer_csv_types,
         cleaning.build_sectors,
         cleaning.build_facts,
+        cleaning.store_facts,
         cleaning.validate_slice_rows,
         cleaning.assign_counties,
         cleaning.fill_counties_across_files,
@@ -56,6 +58,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exports.pivot_mean_sales,
         exports.export_sorted_facts,
         pages_to_chart.run_pages_to_chart,
+        flows.run_slices_to_exports,
+        flows.run_saved_pages_to_store,
+        flows.run_wide_files_to_charts,
         charts.stack_chart_files,
         charts.stacked_series,
         charts.geography_chart,
@@ -65,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         charts.label_segments,
         charts.reconcile_sheet_totals,
         revisions.upsert_facts,
+        revisions.export_current_figures,
         revisions.refresh_annual_totals,
         revisions.figure_history,
         revisions.state_totals_as_of,
