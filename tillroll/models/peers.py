@@ -8,10 +8,11 @@ The search is a pivot-based nearest-neighbour join (Lu et al., VLDB 2012) on spa
 3. It then visits only the cells and districts whose border is near enough for them to hold a peer
    that beats its last one by more than the ``tolerance``. The denser the data, the nearer that is.
 
-``reach`` is the share of that distance within which they are visited. At 1, every similarity is
-sure to be within the tolerance of the true one at its place, and tolerance 0 is then exact. But in
-many dimensions a peer seldom lies straight across a border, and half the reach finds nearly all of
-them with a fraction of the visits. No task holds more than about ``block_rows`` counties a side.
+``reach`` shortens that distance. At 1, every similarity is sure to be within the tolerance of the
+true one at its place, and tolerance 0 is then exact. But in many dimensions a close peer seldom
+lies straight across a border, so the distance is multiplied by ``reach`` to the power of the last
+peer's similarity: half the reach finds nearly all peers with a fraction of the visits. No task
+holds more than about ``block_rows`` counties a side.
 """
 
 import math
@@ -53,7 +54,7 @@ def nearest_peers(
 
     def search_home(block: pd.DataFrame) -> pd.DataFrame:
         found = _best_peers(block, block, count)
-        radii = [reach * _search_radius(each, count, tolerance) for each in found["similarities"]]
+        radii = [_search_radius(each, count, tolerance, reach) for each in found["similarities"]]
         return found.assign(radius=radii)
 
     at_home = checkpointed(
@@ -181,8 +182,9 @@ def _best_peers(seekers: pd.DataFrame, block: pd.DataFrame, count: int) -> pd.Da
     )
 
 
-def _search_radius(similarities: np.ndarray, count: int, tolerance: float) -> float:
+def _search_radius(similarities: np.ndarray, count: int, tolerance: float, reach: float) -> float:
     """How near a border must be to matter: beyond one at d, no cosine tops the root of 1 - d*d."""
     if len(similarities) < count:
         return math.inf
-    return math.sqrt(max(0.0, 1 - (min(similarities) + tolerance) ** 2))
+    last = min(similarities)
+    return reach**last * math.sqrt(max(0.0, 1 - (last + tolerance) ** 2))
