@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
@@ -13,17 +13,19 @@ from tillroll.jobs import JOBS
 from tillroll.session import build_session
 from tillroll.sources.workspace import write_table
 
+Job = Callable[..., DataFrame]
+
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name. One that writes nothing has its result saved."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, input_dir, output_dir, show = map(options.pop, ("job", "input_dir", "output_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
 
-    job, spark = JOBS[name], build_session()
+    job, spark = jobs[name], build_session()
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, input_dir, output_dir, **options)
     else:
@@ -32,11 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -51,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
