@@ -1,6 +1,7 @@
 """Each operator over a whole table of an input folder, with its production parameters.
 
 Where an operator's output is bulky, the job returns checksums by which two runs can be compared.
+Vocabularies come from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from importlib.resources import files
@@ -25,7 +26,6 @@ from tillroll.llm.quality import score_quality, train_quality
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokenizing import id_count, token_ids, tokenizer_file
 from tillroll.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from tillroll.sources.tables import spread
 from tillroll.sources.workspace import output_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -89,14 +89,16 @@ def toxicity_model(
 
 def pseudonymise_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data, under the session's secret."""
-    docs = spread(read_corpus(spark, input_dir).select("doc_id", "text"))
+    docs = read_corpus(spark, input_dir)
     return pseudonymise(docs, session_secret(spark)).withColumn("n_replaced", F.size("found"))
 
 
-def encode_and_decode(spark: SparkSession, input_dir: str) -> DataFrame:
+def encode_and_decode(
+    spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of every document's byte-pair ids, and of the text that they decode to."""
-    docs = read_corpus(spark, input_dir)
-    return encode_texts(docs, tokenizer_file(WORD_VOCABULARY), with_decoded=True).select(
+    vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
+    return encode_texts(read_corpus(spark, input_dir), vocabulary, with_decoded=True).select(
         "doc_id",
         id_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -105,11 +107,15 @@ def encode_and_decode(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def export_token_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the ids of all documents as ``token_files``, and list what reads back from there."""
     path = f"{output_folder(spark, output_dir)}/token_files"
-    write_token_files(_ended_ids(read_corpus(spark, input_dir)), path)
+    write_token_files(_ended_ids(read_corpus(spark, input_dir), tokenizer_dir), path)
     return read_token_files(spark, path).select(
         "doc_id",
         "start",
@@ -118,18 +124,20 @@ def export_token_files(
     )
 
 
-def pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(read_corpus(spark, input_dir))
+def pack_documents(
+    spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into training sequences, and give the place of each piece."""
+    return packing_plan(read_corpus(spark, input_dir), tokenizer_dir)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences.
 
     A null or empty text is one piece with the end id alone. Rows without an id are left out, and
     rows that share one count as the row with the greatest text.
     """
-    pieces = cut_pieces(_ended_ids(docs), SEQUENCE_TOKENS)
+    pieces = cut_pieces(_ended_ids(docs, tokenizer_dir), SEQUENCE_TOKENS)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
@@ -138,6 +146,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _ended_ids(docs: DataFrame) -> DataFrame:
+def _ended_ids(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    return token_ids(docs, tokenizer_file(BYTE_VOCABULARY), END_ID)
+    return token_ids(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), END_ID)

@@ -172,7 +172,7 @@ IP_ADDRESS = Format(
 
 # The years 1900 to 2099 have 17 * 4297 days, so two digits hold every date and nothing else.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-_MONTH = "(?:{})".format("|".join(month.name.title() for month in calendar.Month))
+_MONTH = "(?:{})".format("|".join(calendar.month_name[1:]))
 # The first layout that matches is taken, so a day or month of one digit is not padded.
 _DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",

@@ -146,21 +146,23 @@ def _code_documents(
 
 def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the coded documents of one file, which arrive in order, into blocks."""
-    written = 0
+    start = None
     for docs in slices(batches, "payload", BLOCK_BYTES):
+        if start is None:
+            start = docs["file_start"][0].as_py()
         payload, byte_offsets = flat_values(docs["payload"])
         id_counts = docs["id_count"].to_numpy()
         doc_bits = np.repeat(8 * byte_offsets[:-1], checkpoint_counts(id_counts))
         yield pa.record_batch({
             "first_doc_id": docs["doc_id"][:1],
             "last_doc_id": docs["doc_id"][-1:],
-            "start": [docs["file_start"][0].as_py() + written],
+            "start": [start],
             "doc_ids": [docs["doc_id"].to_numpy()],
             "id_counts": [id_counts],
             "checkpoints": [docs["checkpoints"].flatten().to_numpy() + doc_bits],
             "payload": [payload.tobytes()],
         })
-        written += int(id_counts.sum())
+        start += int(id_counts.sum())
 
 
 def _decode_blocks(
