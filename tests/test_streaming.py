@@ -58,6 +58,8 @@ def test_a_partitioned_table_gives_the_same_result(spark, awkward_dir, input_dir
     rows = spark.read.parquet(table_path(awkward_dir, table))
     rows.write.partitionBy(column).parquet(table_path(input_dir, table))
     flat_dir = f"{input_dir}/flat"
+    for other in ("form_pages", "sector_pages"):
+        add_rows(flat_dir, other, [])
     add_rows(flat_dir, table, read_table(spark, input_dir, table).toArrow().to_pylist())
     assert_matches_sql(JOBS[name](spark, input_dir), name, flat_dir)
 

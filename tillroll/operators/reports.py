@@ -99,8 +99,7 @@ def parse_tables(pages: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     tables = tables.select(
         *kept, report_location(html).alias("location_name"), F.inline(F.array(parsed))
     )
-    decoded = F.struct(F.when(is_loaded(), _wanted_texts()).alias("rows"))
-    return tables.select(*kept, "location_name", "status", "n_rows", F.inline(F.array(decoded)))
+    return tables.withColumn("rows", F.when(is_loaded(), _wanted_texts())).drop("header")
 
 
 def _wanted_texts() -> Column:
@@ -134,7 +133,7 @@ def page_statuses(parsed: DataFrame) -> DataFrame:
 def report_rows(parsed: DataFrame, *extra_columns: str) -> DataFrame:
     """One text row for each data row of the loaded pages, tagged with where it came from."""
     tags = ["location_name", "location_id", "naicstyp", *extra_columns]
-    each_row = F.posexplode("rows").alias("row_pos", "texts")
+    each_row = F.posexplode(F.when(is_loaded(), F.col("rows"))).alias("row_pos", "texts")
     rows = parsed.select("page_id", "location_seq", *tags, each_row)
     cells = [F.col("texts")[i].alias(name) for i, name in enumerate(REPORT_HEADERS.values())]
     return rows.select("page_id", "row_pos", "location_seq", *cells, *tags)

@@ -21,7 +21,7 @@ from tillroll.operators.reports import EMPTY, LOADED, SINGLE_ROW
 from tillroll.plans.inputs import read_parsed_reports
 from tillroll.sources.documents import read_page_folder, save_page_folder
 from tillroll.sources.tables import read_documents, read_table
-from tillroll.sources.workspace import output_folder, write_table
+from tillroll.sources.workspace import output_folder, scratch_folder, write_table
 
 PAGE_KINDS = ("form", "report", "sector")
 
@@ -129,23 +129,16 @@ def load_page_folder(
     """Load a folder of saved HTML files as a table of whole documents; give their checksums.
 
     The files are ``KIND/PAGE_ID.html`` under ``page_dir``. Without one, the stored pages are first
-    saved that way in a new shared folder. Writes ``documents``, and to ``misnamed_files`` the
+    saved that way in a temporary folder. Writes ``documents``, and to ``misnamed_files`` the
     paths of HTML files that are named otherwise.
     """
-    if page_dir is None:
-        page_dir = f"{output_folder(spark, None)}/pages"
-        tables = [
-            read_table(spark, input_dir, f"{kind}_pages").select(
-                F.lit(kind).alias("kind"), "page_id", "html"
-            )
-            for kind in PAGE_KINDS
-        ]
-        save_page_folder(reduce(DataFrame.unionByName, tables).where(F.col("html") != ""), page_dir)
-
-    folder, files = output_folder(spark, output_dir), read_page_folder(spark, page_dir)
-    is_named = F.col("page_id").isNotNull()
-    write_table(files.where(~is_named).select("path"), f"{folder}/misnamed_files")
-    documents = write_table(files.where(is_named), f"{folder}/documents")
+    folder, is_named = output_folder(spark, output_dir), F.col("page_id").isNotNull()
+    with scratch_folder(spark) as copies:
+        if page_dir is None:
+            save_page_folder(_stored_pages(spark, input_dir).where(F.col("html") != ""), copies)
+        files = read_page_folder(spark, page_dir or copies)
+        write_table(files.where(~is_named).select("path"), f"{folder}/misnamed_files")
+        documents = write_table(files.where(is_named), f"{folder}/documents")
     return documents.select(
         "kind",
         "page_id",
@@ -154,6 +147,16 @@ def load_page_folder(
     )
 
 
+def _stored_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    tables = [
+        read_table(spark, input_dir, f"{kind}_pages").select(
+            F.lit(kind).alias("kind"), "page_id", "html"
+        )
+        for kind in PAGE_KINDS
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _location_list(spark: SparkSession, input_dir: str, first_pos: int, last_pos: int) -> DataFrame:
     forms = read_documents(spark, input_dir, "form_pages")
     return location_list(listed_locations(forms, first_pos, last_pos))

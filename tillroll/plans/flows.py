@@ -39,7 +39,13 @@ from tillroll.session import side_by_side
 from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.documents import read_csv_folder, read_html_files, save_page_folder
 from tillroll.sources.tables import read_table, table_path
-from tillroll.sources.workspace import checkpointed, output_folder, scratch, write_table
+from tillroll.sources.workspace import (
+    checkpointed,
+    output_folder,
+    scratch,
+    scratch_folder,
+    write_table,
+)
 
 REQUEST_LOG = "request_log.csv"
 REQUEST_LOG_SCHEMA = (
@@ -92,16 +98,17 @@ def run_saved_pages_to_store(
 
     ``page_dir`` holds the files and ``request_log.csv``, whose columns are ``file_name`` within the
     folder, ``page_id``, ``location_seq``, ``url`` and ``fetched_at``. Without one, the stored pages
-    are first saved that way in a new shared folder.
+    are first saved that way in a temporary folder.
 
     Writes ``raw_rows``, ``page_statuses`` (a missing file is a malformed page) and, from each
     location's newest loaded page, ``stored_facts.parquet`` and the three state exports. Files that
     the log does not name go to ``unlogged_files``, and invalid rows to ``rejected_rows``.
     """
     folder = output_folder(spark, output_dir)
-    page_dir = page_dir or save_reports(read_table(spark, input_dir, "report_pages"))
-    log = with_request(read_csv(spark, f"{page_dir}/{REQUEST_LOG}", REQUEST_LOG_SCHEMA))
-    with scratch(spark) as store:
+    with scratch(spark) as store, scratch_folder(spark) as copies:
+        if page_dir is None:
+            save_reports(read_table(spark, input_dir, "report_pages"), page_dir := copies)
+        log = with_request(read_csv(spark, f"{page_dir}/{REQUEST_LOG}", REQUEST_LOG_SCHEMA))
         # Files are parsed where they are read, so that the join with the log moves no markup.
         files = store(parse_tables(read_html_files(spark, page_dir)))
         pages = log.join(files.drop("path"), "file_name", "left")
@@ -122,14 +129,12 @@ def run_saved_pages_to_store(
     return facts
 
 
-def save_reports(pages: DataFrame) -> str:
-    """Save stored responses as HTML files beside their request log, in a new shared folder."""
-    page_dir = f"{output_folder(pages.sparkSession, None)}/pages"
+def save_reports(pages: DataFrame, page_dir: str) -> None:
+    """Save stored responses as HTML files beside their request log."""
     save_page_folder(pages.withColumn("kind", F.lit("report")), page_dir)
     file_name = F.format_string("report/%d.html", "page_id").alias("file_name")
     log = pages.select(file_name, "page_id", "location_seq", "url", "fetched_at")
     write_csv(log, f"{page_dir}/{REQUEST_LOG}")
-    return page_dir
 
 
 def run_wide_files_to_charts(

@@ -53,16 +53,23 @@ def measured(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession, compression: str | None = None) -> Iterator[Store]:
-    """Like `measured`, for tables that only one block needs. Their new folder goes with it."""
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed with its contents after the block."""
     folder = output_folder(spark, None)
     try:
-        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}", compression)
+        yield folder
     finally:
         own = spark._jvm.org.apache.hadoop.fs.Path(folder)
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
+@contextmanager
+def scratch(spark: SparkSession, compression: str | None = None) -> Iterator[Store]:
+    """Like `measured`, for tables that only one block needs."""
+    with scratch_folder(spark) as folder:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}", compression)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the writes of one block. Lost partitions are computed again."""
