@@ -22,7 +22,7 @@ from tillroll.operators.facts import (
 from tillroll.operators.sectors import with_labels
 from tillroll.plans.inputs import read_csv_documents, read_sectors
 from tillroll.session import session_settings, side_by_side
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import read_table, spread, table_path
 from tillroll.sources.workspace import checkpointed, output_folder, replacing_writer, write_table
 
 # Without this, a task would sort all its rows by outcome in order to write one file at a time.
@@ -49,7 +49,9 @@ def build_facts(
             f"total_taxable={row.total_taxable!r}, units={row.units!r}"
         )
     placed, sectors = side_by_side(
-        spark, lambda: with_counties(raw), lambda: checkpointed(read_sectors(spark, input_dir))
+        spark,
+        lambda: with_counties(spread(raw)),
+        lambda: checkpointed(read_sectors(spark, input_dir)),
     )
     return write_cleaned(placed, sectors, output_folder(spark, output_dir))
 

@@ -59,7 +59,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores, by its unique first column.
+    """Share out a scan that has fewer splits than there are cores, by its first column.
 
     Documents compress so well that one split can hold minutes of parsing. A scan that already
     occupies the cluster is not shuffled.
