@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, assert_matches, corpus, smallest_reached, words
-from tillroll.llm import jobs
+from tillroll.llm import jobs, near_dedup
 from tillroll.llm.components import connected_components
 from tillroll.llm.hashing import mix
 from tillroll.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -39,6 +39,19 @@ def brute_force(texts: dict[int, str], threshold: str) -> list[tuple]:
     return sorted((n, len(sets[n]), groups[n], groups[n] == n) for n in sets)
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each pass has compared on their full sets."""
+    counts, verified = [], near_dedup._verified
+
+    def counted(pairs, *arguments):
+        counts.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    return counts
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAbÉé\x00 \n\x0b\xa0", max_size=60), min_size=1, max_size=4))
 def test_hashed_sets_overlap_as_the_real_ones_do(texts):
@@ -92,7 +105,7 @@ def test_the_job_matches_its_sql(spark, sample_dir):
 
 
 @pytest.mark.parametrize("threshold", ["0.8", "0.85"])
-def test_crowded_buckets_lose_no_link(spark, as_if_large, threshold):
+def test_crowded_buckets_lose_no_link(spark, as_if_large, compared, threshold):
     draw, original, passage, river = random.Random(2), words(150, 1), words(70, 2), words(400, 3)
     texts = [original] * 150
     for n in range(120):
@@ -110,6 +123,17 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, threshold):
     docs = dict(enumerate(map(" ".join, texts)))
     found = near_duplicates(corpus(spark, docs.items()), float(threshold))
     assert rows_of(found) == brute_force(docs, threshold)
+    assert len(compared) > 1, "the centres alone should not have been enough"
+
+
+def test_copies_just_short_of_the_threshold_are_not_all_compared(spark, compared):
+    draw, original, docs = random.Random(3), words(150), {}
+    for n in range(400):
+        places = draw.sample(range(150), 1 + n % 2)
+        docs[n] = " ".join(f"z{n}" if at in places else word for at, word in enumerate(original))
+
+    assert rows_of(near_duplicates(corpus(spark, docs.items()), 0.85)) == brute_force(docs, "0.85")
+    assert compared[0] <= near_dedup.BANDS * len(docs) and sum(compared[1:]) <= len(docs)
 
 
 def test_awkward_rows(awkward_docs):

@@ -6,13 +6,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.corpus import kept_documents, one_row_per_id, texts
 from tillroll.llm.hashing import mix
 from tillroll.llm.ragged import binary_rows, list_rows, matrix_rows, row_sums, slices
+from tillroll.llm.set_filters import (
+    has_several_groups,
+    leading_shingles,
+    pairs_across_groups,
+    parity_bitmaps,
+    reaches,
+)
 from tillroll.llm.superminhash import MAX_SLOTS, band_keys, shingle_sets, signatures
 from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.sources.workspace import Store, measured, scratch
@@ -29,8 +36,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
 
     1. One scan signs every document. Those with equal sets go on as one.
     2. In each band's bucket, every document is compared with the bucket's most central one.
-    3. Where a bucket still holds several groups after that, an exact filter on the rarest shingles
-       finds all further pairs that could join two groups.
+    3. Where a bucket still holds several groups after that, exact filters (`set_filters`) find the
+       pairs that could join two. Each document tries its nearest first, and then all that remain.
 
     So no bucket is capped and none is expanded into all its pairs. Every link is confirmed on the
     full sets of 64-bit shingle hashes, and a pair exactly at the threshold is linked.
@@ -70,15 +77,12 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
 
         compared = broadcast_if_small(store(members.select("doc_id").distinct()))
         shingle = partial(_shingle, shingle_words)
-        schema = "doc_id long, shingles array<long>"
+        schema = "doc_id long, shingles array<long>, parity array<long>"
         sets = store(docs.join(compared, "doc_id", "semi").mapInArrow(shingle, schema))
 
         links = _verified(_pairs_with_centres(members, similarity, store), sets, similarity)
         groups = connected_components(links.unionByName(copies), store)
-        further = _pairs_across_groups(members, groups, sets, similarity, store)
-        further = store(_verified(further, sets, similarity))
-        if not further.isEmpty():
-            groups = connected_components(further.unionByName(groups.toDF("a", "b")), store)
+        groups = _completed(groups, members, sets, similarity, store)
 
         grouped = _with_group(signed.select("doc_id", F.col("size").alias("n_shingles")), groups)
         return measured(grouped.withColumn("kept", F.col("doc_id") == F.col("component_id")))
@@ -99,8 +103,11 @@ def _sign(width: int, slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         shingles, offsets = shingle_sets(batch["text"], width)
-        sets = list_rows(shingles.view(np.int64), offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"],
+            "shingles": list_rows(shingles.view(np.int64), offsets),
+            "parity": matrix_rows(parity_bitmaps(shingles, offsets)),
+        })
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
@@ -132,75 +139,51 @@ def _pairs_with_centres(members: DataFrame, similarity: Fraction, store: Store)
     return (
         members.join(broadcast_if_small(store(centres)), "bucket")
         .where(F.col("doc_id") != F.col("b"))
-        .where(_reaches(F.least("size", "m"), F.greatest("size", "m"), similarity))
+        .where(reaches(F.least("size", "m"), F.greatest("size", "m"), similarity))
         .select(F.col("doc_id").alias("a"), "b")
         .distinct()
     )
 
 
-def _pairs_across_groups(
-    members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Fraction, store: Store
+def _completed(
+    groups: DataFrame, members: DataFrame, sets: DataFrame, similarity: Fraction, store: Store
 ) -> DataFrame:
-    """All pairs that could link two groups, among the documents of buckets with several groups.
+    """The groups after every link that their buckets still hold."""
+    entries = store(leading_shingles(_unsettled(members, groups, sets, store), similarity, store))
 
-    With shingles ordered from rare to common, two sets overlap at most in what follows the first
-    shingle they share. That limits the size of a partner, the ``room``, at each shingle (Xiao et
-    al., 2008). A passage that many documents share comes last, where no room is left.
-    """
-    entries = store(_leading_shingles(_unsettled(members, groups, sets, store), similarity, store))
-    smaller = entries.where(F.col("size") <= F.col("room"))
-    smaller = smaller.toDF("shingle", "other_group", "b", "other_size", "other_room")
-    fits = (F.col("other_size") <= F.least("size", "room")) & (F.col("size") <= F.col("other_room"))
-
-    # Entries meet one summary per group first, so members of a large group never meet each other.
-    summaries = smaller.groupBy("shingle", "other_group").agg(
-        F.min("other_size").alias("other_size"), F.max("other_room").alias("other_room")
-    )
-    promising = (
-        lookup_join(entries, summaries, ["shingle"], "inner")
-        .where((F.col("component_id") != F.col("other_group")) & fits)
-        .drop("other_size", "other_room")
-    )
-    pairs = promising.join(smaller, ["shingle", "other_group"]).where(fits)
-    return pairs.select(F.greatest("doc_id", "b"), F.least("doc_id", "b")).toDF("a", "b").distinct()
+    def nearest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a").agg(F.min_by("b", "distance").alias("b"))
+
+    def every(pairs: DataFrame) -> DataFrame:
+        return pairs.select("a", "b").distinct()
+
+    for choose in (nearest, every):
+        pairs = store(choose(pairs_across_groups(_with_group(entries, groups), similarity)))
+        if pairs.count() == 0:
+            break
+        links = store(_verified(pairs, sets, similarity))
+        if links.count() > 0:
+            groups = connected_components(links.unionByName(groups.toDF("a", "b")), store)
+    return groups
 
 
 def _unsettled(members: DataFrame, groups: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     """The sets and groups of documents that share a bucket with another group."""
     members = _with_group(members, groups)
-    mixed = members.groupBy("bucket").agg(_has_several_groups().alias("mixed")).where("mixed")
+    mixed = members.groupBy("bucket").agg(has_several_groups().alias("mixed")).where("mixed")
     unsettled = lookup_join(members, mixed, ["bucket"], "semi").select("doc_id", "component_id")
     return sets.join(broadcast_if_small(store(unsettled.distinct())), "doc_id")
 
 
-def _leading_shingles(sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
-    """Each shingle that could be the first which a set shares with a near set of another group."""
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    held = sized.select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
-    uses = held.groupBy("shingle").agg(
-        F.count("*").alias("uses"), _has_several_groups().alias("mixed")
-    )
-    contested = broadcast_if_small(store(uses.where("mixed").drop("mixed")))
-    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
-    rest = F.row_number().over(from_the_end).cast("long")
-    both = F.col("rest") * (similarity.numerator + similarity.denominator) / similarity.numerator
-    return (
-        held.join(contested, "shingle")
-        .withColumn("rest", rest)
-        .where(_reaches(F.col("rest"), F.col("size"), similarity))
-        .withColumn("room", F.floor(both) - F.col("size"))
-        .select("shingle", "component_id", "doc_id", "size", "room")
-    )
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs whose full sets are similar enough. Adaptive execution splits a crowded ``b``."""
+    sets = sets.select("doc_id", "shingles")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     both = F.size("set_a").cast("long") + F.size("set_b")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a")
         .join(sets.toDF("b", "set_b"), "b")
-        .where(_reaches(shared, both, similarity / (1 + similarity)))
+        .where(reaches(shared, both, similarity / (1 + similarity)))
         .select("a", "b")
     )
 
@@ -209,11 +192,3 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     linked = broadcast_if_small(groups.withColumnRenamed("node", "doc_id"))
     grouped = rows.join(linked, "doc_id", "left")
     return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-
-def _has_several_groups() -> Column:
-    return F.min("component_id") != F.max("component_id")
-
-
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
