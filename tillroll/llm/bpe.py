@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.corpus import texts
 from tillroll.llm.ragged import binary_rows, flat_values, list_rows, offsets_of, slices
-from tillroll.llm.tokenizing import BYTE_SPELLING, ID_TYPE, SLICE_BYTES, ChunkEncoder, PerWorker
+from tillroll.llm.tokenizing import BYTE_SPELLING, ID_TYPE, ChunkEncoder, PerWorker
 
 _UNSUPPORTED = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 _NO_SYMBOL = -1
@@ -145,7 +145,7 @@ class _TextEncoder:
         return ids
 
 
-_BYTE_OF_LETTER = {letter: byte for byte, letter in BYTE_SPELLING.items()}
+_BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(BYTE_SPELLING)}
 
 
 def _spelled_bytes(token: str) -> bytes:
@@ -157,7 +157,7 @@ def _spelled_bytes(token: str) -> bytes:
 def _encode_batches(
     codec: PerWorker[BytePairCodec], with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", SLICE_BYTES):
+    for batch in slices(batches, "text"):
         columns = {"doc_id": batch["doc_id"], "ids": codec.get().encode(batch["text"])}
         if with_decoded:
             columns["decoded"] = codec.get().decode(columns["ids"])
@@ -167,7 +167,7 @@ def _encode_batches(
 def _decode_batches(
     codec: PerWorker[BytePairCodec], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "ids", SLICE_BYTES):
+    for batch in slices(batches, "ids"):
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "decoded": codec.get().decode(batch["ids"])}
         )

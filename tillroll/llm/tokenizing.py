@@ -31,10 +31,12 @@ REMEMBERED_CHUNKS = 1_500_000
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_HIDDEN_BYTES)}
+BYTE_SPELLING = [0x100 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b for b in range(256)]
 
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_CUTTING_PROBE = "It's a test.\n\n  Two,three!! (x) 1 234\t\n é. 中文\u3000 \xa0 end.\r\nÉa...b ?\n"
+_CUTTING_PROBE = (
+    "It's a test.\n\n  Two,three!! (x) co-op/y's 1 234\t\n é. 中文\u3000 \xa0 end.\r\nÉa...b ?\n"
+)
 
 T = TypeVar("T")
 
@@ -78,7 +80,7 @@ class Chunks(NamedTuple):
 
 
 def chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin, white space follows a visible character, or ``,.!`` follow a letter.
+    """Where texts begin, white space follows a visible character, or ``!`` to ``/`` a letter.
 
     A cut depends on the character before it and the one after it, and on nothing else.
     """
@@ -93,8 +95,7 @@ def chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     following = data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    for mark in b",.!":
-        is_cut[1:-1] |= letter[:-1] & (following == mark)
+    is_cut[1:-1] |= letter[:-1] & in_range(following, "!", "/")
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
