@@ -104,8 +104,13 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     )
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.85"])
-def test_crowded_buckets_lose_no_link(spark, as_if_large, compared, threshold):
+@pytest.mark.parametrize("threshold, centres", [("0.8", True), ("0.85", True), ("0.85", False)])
+def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch, threshold, centres):
+    if not centres:
+        # The centres find nearly everything; without them, every link rests on the exact filters.
+        no_pairs = small_table(spark, [], "a long, b long")
+        monkeypatch.setattr(near_dedup, "_pairs_with_centres", lambda *_: no_pairs)
+
     draw, original, passage, river = random.Random(2), words(150, 1), words(70, 2), words(400, 3)
     texts = [original] * 150
     for n in range(120):
@@ -123,7 +128,6 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, compared, threshold):
     docs = dict(enumerate(map(" ".join, texts)))
     found = near_duplicates(corpus(spark, docs.items()), float(threshold))
     assert rows_of(found) == brute_force(docs, threshold)
-    assert len(compared) > 1, "the centres alone should not have been enough"
 
 
 def test_copies_just_short_of_the_threshold_are_not_all_compared(spark, compared):
