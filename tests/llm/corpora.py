@@ -38,7 +38,7 @@ AWKWARD_TEXTS = [
     " \t\r\n",
     "Two words",
     "two  WORDS\n",
-    "It's 12,345.6!!  Ünïcödé, ΣΑΣ İ é 中文　x \xa0 y  \U0001f600.\x00\x1c end ",
+    "It's 12,345.6!!  Ünïcödé, ΣΑΣ İ e\u0301 中文\u3000x \xa0 y\u2028 \U0001f600.\x00\x1c end ",
     "a<|endoftext|>b <|startoftext|>, <|ENDOFTEXT|> ×, ÷. é,",
     "ab" * 20_000,
     prose(180_000),

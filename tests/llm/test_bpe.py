@@ -15,7 +15,7 @@ from tillroll.llm.bpe import BytePairCodec, decode_ids, encode_texts, merge_symb
 from tillroll.llm.tokenizing import ChunkEncoder, library_encoder, tokenizer_file
 from tillroll.sources.tables import small_table
 
-FRAGMENTS = [*" \n\t,.!'sSaé×1\x85\xa0́ 　", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t,.!'#-/sSaé×1\x85\xa0\u0301\u2003\u3000", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
@@ -53,7 +53,7 @@ def test_any_texts_encode_and_decode_as_in_the_library(path, codec, chunked, tex
 
 
 def test_a_full_memory_changes_no_ids():
-    small = ChunkEncoder(lambda text: list(text.encode()), capacity=20)
+    small = ChunkEncoder(lambda text: list(text.encode()), capacity=800)
     for text in (prose(15, seed) for seed in [1, 2, 1, 1]):
         assert small.encode(pa.array([text]))[0].tolist() == list(text.encode())
 

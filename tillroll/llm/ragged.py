@@ -1,5 +1,6 @@
 """Rows of unequal length inside a task: one flat NumPy array, and the offsets of its rows."""
 
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -36,6 +37,28 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
     return list_rows(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+class GrowingColumn:
+    """A binary column that is extended in place. Row 0 is there from the start, and empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets.extend((len(self._data) + values.itemsize * offsets[1:]).tolist())
+        self._data += values.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(rows)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -75,3 +98,5 @@ def slices(
             cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
             for first, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and Arrow's allocator would keep each one's peak for good.
+        pa.default_memory_pool().release_unused()

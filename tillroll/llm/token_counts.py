@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import texts
 from tillroll.llm.ragged import flat_values, offsets_of, owners, ranges, row_sums, slices
 from tillroll.llm.segment_tree import CHARS, TOKENS, SegmentTree
-from tillroll.llm.tokenizing import ID_TYPE, SLICE_BYTES, ChunkEncoder, PerWorker, library_encoder
+from tillroll.llm.tokenizing import ID_TYPE, ChunkEncoder, PerWorker, library_encoder
 
 # A stretch is shared out evenly among leaves of this many words or more, but under twice as many.
 LEAF_CHUNKS = 16
@@ -82,7 +82,7 @@ class _Document:
 def _edit_batches(
     encoder: PerWorker[ChunkEncoder], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", SLICE_BYTES):
+    for batch in slices(batches, "text"):
         docs = _documents(encoder.get(), batch)
         # The first edits of all documents are encoded together, then the second ones, and so on.
         pending = docs

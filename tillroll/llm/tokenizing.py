@@ -22,12 +22,11 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.corpus import texts
 from tillroll.llm.hashing import in_range, span_hashes
-from tillroll.llm.ragged import binary_rows, flat_values, offsets_of, slices
+from tillroll.llm.ragged import GrowingColumn, binary_rows, flat_values, offsets_of, slices
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 << 20
-# About 40 bytes each. A full memory starts again, and has the frequent chunks back within a slice.
-REMEMBERED_CHUNKS = 1_500_000
+# Two million words or so. A full memory starts again, and soon has the frequent ones back.
+MEMORY_BYTES = 64 << 20
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -107,7 +106,7 @@ class ChunkEncoder:
         self,
         encode: Callable[[str], list[int]],
         added_tokens: Sequence[str] = (),
-        capacity: int = REMEMBERED_CHUNKS,
+        capacity: int = MEMORY_BYTES,
     ):
         self._encode, self._capacity = encode, capacity
         self._forget()
@@ -130,7 +129,7 @@ class ChunkEncoder:
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         """The ids of distinct chunks. A hash points to a remembered chunk; the bytes decide."""
-        if len(self._known) > self._capacity:
+        if self._known.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
         data, offsets = flat_values(distinct)
         slots = span_hashes(data, offsets[:-1], np.diff(offsets)) % np.uint64(len(self._entries))
@@ -140,18 +139,15 @@ class ChunkEncoder:
             new = distinct.take(missing)
             encoded = [self._encode(chunk.decode()) for chunk in new.to_numpy(zero_copy_only=False)]
             ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-            new_ids = binary_rows(ids, offsets_of(list(map(len, encoded))))
             entries[missing] = len(self._known) + np.arange(len(missing))
-            self._known, self._ids = (
-                pa.concat_arrays([self._known, new]),
-                pa.concat_arrays([self._ids, new_ids]),
-            )
+            self._known.extend(*flat_values(new))
+            self._ids.extend(ids, offsets_of(list(map(len, encoded))))
             self._entries[slots[missing]] = entries[missing]
         return self._ids.take(entries)
 
     def _forget(self) -> None:
-        self._entries = np.zeros(4 * self._capacity + 1, np.int32)
-        self._known = self._ids = pa.array([b""])
+        self._entries = np.zeros(self._capacity // 12 + 1, np.int32)
+        self._known, self._ids = GrowingColumn(), GrowingColumn()
 
 
 def library_encoder(definition: str) -> ChunkEncoder:
@@ -190,7 +186,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -
 def _token_ids(
     encoder: PerWorker[ChunkEncoder], end_id: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", SLICE_BYTES):
+    for batch in slices(batches, "text"):
         ids, offsets = encoder.get().encode(batch["text"])
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
