@@ -149,7 +149,7 @@ def _completed(
     groups: DataFrame, members: DataFrame, sets: DataFrame, similarity: Fraction, store: Store
 ) -> DataFrame:
     """The groups after every link that their buckets still hold."""
-    entries = store(leading_shingles(_unsettled(members, groups, sets, store), similarity, store))
+    entries = store(leading_shingles(_unsettled(members, groups, sets, store), similarity))
 
     def nearest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min_by("b", "distance").alias("b"))
@@ -161,7 +161,8 @@ def _completed(
         pairs = store(choose(pairs_across_groups(_with_group(entries, groups), similarity)))
         if pairs.count() == 0:
             break
-        links = store(_verified(pairs, sets, similarity))
+        paired = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        links = store(_verified(pairs, sets.join(paired, "doc_id", "semi"), similarity))
         if links.count() > 0:
             groups = connected_components(links.unionByName(groups.toDF("a", "b")), store)
     return groups

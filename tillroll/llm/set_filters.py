@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.ragged import owners
-from tillroll.operators.joins import broadcast_if_small, lookup_join
-from tillroll.sources.workspace import Store
+from tillroll.operators.joins import lookup_join
 
 PARITY_WORDS = 32
 
@@ -40,7 +39,7 @@ def has_several_groups() -> Column:
     return F.min("component_id") != F.max("component_id")
 
 
-def leading_shingles(sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
+def leading_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Each shingle that could be the first which a set shares with a near set of another group.
 
     ``sets`` has ``doc_id``, ``component_id``, ``shingles`` and ``parity``. The result stays good
@@ -51,11 +50,10 @@ def leading_shingles(sets: DataFrame, similarity: Fraction, store: Store) -> Dat
     uses = held.groupBy("shingle").agg(
         F.count("*").alias("uses"), has_several_groups().alias("mixed")
     )
-    contested = broadcast_if_small(store(uses.where("mixed").drop("mixed")))
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
     both = F.col("rest") * (similarity.numerator + similarity.denominator) / similarity.numerator
     return (
-        held.join(contested, "shingle")
+        lookup_join(held, uses.where("mixed").drop("mixed"), ["shingle"], "inner")
         .withColumn("rest", F.row_number().over(from_the_end).cast("long"))
         .where(reaches(F.col("rest"), F.col("size"), similarity))
         .select("doc_id", "shingle", "size", (F.floor(both) - F.col("size")).alias("room"))
