@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillroll.sources.workspace import measured, output_folder, scratch, shared_folder
+from tillroll.sources.workspace import measured, output_folder, scratch, shared_folder, write_table
 
 
 def session(master: str, settings: dict[str, str]) -> Mock:
@@ -42,3 +42,20 @@ def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
         lasting = measured(passing)
         assert exists(passing)
     assert exists(lasting) and not exists(passing)
+
+
+def test_a_table_that_is_a_single_file_is_not_replaced(spark, tmp_path):
+    table = tmp_path / "stored_facts.parquet"
+    table.write_text("the only copy")
+    with pytest.raises(FileExistsError, match="did not write"):
+        write_table(spark.range(3), str(table))
+    assert table.read_text() == "the only copy"
+
+
+def test_a_table_is_not_replaced_by_what_is_read_from_it(spark, tmp_path):
+    path, neighbour = str(tmp_path / "all totals"), str(tmp_path / "all total")
+    stored = write_table(spark.range(3), path)
+    with pytest.raises(FileExistsError, match="is an input"):
+        write_table(stored.where("id > 0"), path)
+    for _ in range(2):
+        assert write_table(stored, neighbour).count() == 3

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -86,10 +87,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result at ``path``, but never files of another origin."""
+    """A writer that replaces an earlier result at ``path``, but never files of another origin.
+
+    Nor does it replace the frame's own input, which Spark would delete before reading it.
+    """
     target = Folder(frame.sparkSession, path)
-    if target.has("*") and not target.has("{_SUCCESS,_temporary,part-*}"):
+    is_filled = target.is_file() or target.has("*")
+    if is_filled and not target.has("{_SUCCESS,_temporary,part-*}"):
         raise FileExistsError(f"{path} holds files that Spark did not write; not replacing it")
+    if is_filled and _reads_from(frame, target):
+        raise FileExistsError(f"{path} is an input of the table to be written; not replacing it")
     logger.info("writing %s", path)
     return frame.write.mode("overwrite")
 
@@ -98,3 +105,9 @@ def write_table(frame: DataFrame, path: str, compression: str | None = None) ->
     """Write a Parquet table in place of its earlier version, and return a scan of it."""
     replacing_writer(frame, path).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _reads_from(frame: DataFrame, folder: Folder) -> bool:
+    root = urlsplit(f"{folder.uri.rstrip('/')}/")
+    files = map(urlsplit, frame.inputFiles())
+    return any(file.netloc == root.netloc and file.path.startswith(root.path) for file in files)
