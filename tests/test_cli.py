@@ -43,6 +43,17 @@ def test_options_are_typed(line, option, value):
     assert getattr(cli.build_parser().parse_args(line.split()), option) == value
 
 
+def test_an_option_without_a_default_is_required(capsys):
+    def merge(spark, input_dir, *, earlier_dir: str):
+        """Merge with an earlier run."""
+
+    parser = cli.build_parser({"merge": merge})
+    assert parser.parse_args("merge a b --earlier-dir c".split()).earlier_dir == "c"
+    with pytest.raises(SystemExit):
+        parser.parse_args("merge a b".split())
+    assert "required: --earlier-dir" in capsys.readouterr().err
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -62,10 +62,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action="store_true")
             continue
         value_type = next(iter(get_args(annotation)), annotation)
+        is_required = parameter.default is parameter.empty
         command.add_argument(
             flag,
             type=_FROM_TEXT.get(value_type, value_type),
             nargs="*" if get_origin(annotation) is Sequence else None,
             default=parameter.default,
-            help="default: %(default)s",
+            required=is_required,
+            help="required" if is_required else "default: %(default)s",
         )
