@@ -1,7 +1,7 @@
 """``python -m tillroll.llm``: the library's command line, with the corpus jobs."""
 
 from tillroll.cli import main
-from tillroll.llm import jobs
+from tillroll.llm import jobs, table_jobs
 
 JOBS = {
     job.__name__: job
@@ -15,6 +15,11 @@ JOBS = {
         jobs.encode_and_decode,
         jobs.export_token_files,
         jobs.pack_documents,
+        table_jobs.write_sequences,
+        table_jobs.count_document_tokens,
+        table_jobs.update_token_counts,
+        table_jobs.index_documents,
+        table_jobs.remove_seen_documents,
     )
 }
 

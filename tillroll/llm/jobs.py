@@ -115,7 +115,7 @@ def export_token_files(
 ) -> DataFrame:
     """Write the ids of all documents as ``token_files``, and list what reads back from there."""
     path = f"{output_folder(spark, output_dir)}/token_files"
-    write_token_files(_ended_ids(read_corpus(spark, input_dir), tokenizer_dir), path)
+    write_token_files(ended_ids(read_corpus(spark, input_dir), tokenizer_dir), path)
     return read_token_files(spark, path).select(
         "doc_id",
         "start",
@@ -137,15 +137,16 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     A null or empty text is one piece with the end id alone. Rows without an id are left out, and
     rows that share one count as the row with the greatest text.
     """
-    pieces = cut_pieces(_ended_ids(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    pieces = cut_pieces(ended_ids(docs, tokenizer_dir), SEQUENCE_TOKENS)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
-
-
-def _ended_ids(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+def ended_ids(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    """The token ids of each document as training takes them, with the end id after the text."""
     docs = one_row_per_id(docs.select("doc_id", "text"))
     return token_ids(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), END_ID)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
