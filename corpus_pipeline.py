@@ -5,15 +5,22 @@ the last return documents with the columns they came with. Null and empty texts
 empty ones, rows without an id are left out, and no documents give an empty plan.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cli import main
 from tillroll.llm.corpus import read_corpus
 from tillroll.llm.exact_dedup import drop_exact_duplicates
-from tillroll.llm.jobs import packing_plan, toxicity_model
+from tillroll.llm.jobs import BYTE_VOCABULARY, packing_plan, toxicity_model
 from tillroll.llm.near_dedup import drop_near_duplicates
-from tillroll.llm.pseudonyms import pseudonymised, session_secret
+from tillroll.llm.pseudonyms import pseudonymised, secret_fingerprint, session_secret
+from tillroll.llm.tokenizing import tokenizer_file
 from tillroll.llm.toxicity import drop_toxic
+from tillroll.sources.stages import Stages, files_fingerprint
+from tillroll.sources.tables import table_path
 from tillroll.sources.workspace import output_folder, write_table
 
 
@@ -55,8 +62,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a table of its name, which the next reads."""
+    """Apply the stages to ``documents``. Each writes a table of its name, which the next reads.
+
+    A rerun into the same folder starts at the first stage that is not finished, provided that the
+    input files, the secret and the vocabulary's path are the same.
+    """
     folder, docs = output_folder(spark, output_dir), read_corpus(spark, sf_dir)
+    progress = Stages(spark, f"{folder}/stages", _fingerprint(spark, sf_dir))
+
+    def write(stage: Callable[..., DataFrame], source: DataFrame, path: str) -> None:
+        write_table(stage(spark, source, sf_dir), path)
+
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        progress.run(name, partial(write, stage, docs, f"{folder}/{name}"))
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    files = files_fingerprint(spark, [table_path(sf_dir, name) for name in ("documents", "labels")])
+    return f"{files} {secret_fingerprint(session_secret(spark))} {tokenizer_file(BYTE_VOCABULARY)}"
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -1,10 +1,15 @@
 """The corpus pipeline, with cases planted among the sample documents."""
 
+from unittest.mock import Mock
+
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.comparing import rows_of
+from tillroll.llm.pseudonyms import SECRET_SETTING
+from tillroll.session import session_settings
 from tillroll.sources.tables import table_path
 
 # Made up for the test.
@@ -46,3 +51,20 @@ def test_no_documents_give_an_empty_plan(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(table_path(sample_dir, name))[:0], table_path(tmp_path, name))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_rerun_goes_on_from_the_stage_that_stopped(spark, sample_dir, output_dir, monkeypatch):
+    first = Mock(return_value=spark.range(3))
+    second = Mock(side_effect=[OSError("stopped"), spark.range(2), spark.range(1)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+
+    def rerun() -> tuple[int, int, int]:
+        rows = corpus_pipeline.run(spark, sample_dir, output_dir).count()
+        return rows, first.call_count, second.call_count
+
+    with pytest.raises(OSError, match="stopped"):
+        rerun()
+    assert rerun() == rerun() == (2, 1, 2)
+    assert second.call_args.args[1].count() == 3
+    with session_settings(spark, {SECRET_SETTING: "made up for the test"}):
+        assert rerun() == (1, 2, 3)

@@ -29,6 +29,11 @@ def session_secret(spark: SparkSession) -> str:
     return secret or PUBLIC_SECRET
 
 
+def secret_fingerprint(secret: str) -> str:
+    """Text that tells two secrets apart, from which the key of the pseudonyms does not follow."""
+    return hashlib.pbkdf2_hmac("sha256", secret.encode(), b"fingerprint", 100_000, 8).hex()
+
+
 def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """``doc_id``, the ``text`` with pseudonyms, and their ``kind`` and ``pseudonym`` in ``found``.
 
