@@ -180,7 +180,11 @@ def _keys(rows: pa.Table) -> np.ndarray:
 
 
 def _refuted(claims: DataFrame, docs: DataFrame, known: DataFrame, store: Store) -> DataFrame:
-    """Repeats whose text is not their winner's. Only repeats and winners have their texts moved."""
+    """Repeats whose text is not their winner's.
+
+    While their ids can be broadcast, only repeats and winners have their texts moved. Beyond that,
+    all texts are shuffled by id to pick those out.
+    """
     salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("group_size") / REPEATS_PER_CHECK))
     repeats = claims.where(F.col("doc_id") != F.col("keep_id"))
     repeats = repeats.select("doc_id", "keep_id", salt.alias("salt"))
