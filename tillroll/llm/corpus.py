@@ -7,6 +7,9 @@ from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.tables import spread, table_path
 from tillroll.sources.workspace import measured
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ``documents`` table: ``doc_id``, ``text`` and any other columns."""
@@ -29,8 +32,19 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python workers `BATCH_BYTES` at a time, unless the session names a limit.
+
+    A task holds several copies of a batch outside the JVM's heap. A longer text still goes whole.
+    Results are computed later than they are defined, so the setting stays with the session.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id`` and ``text`` as Python workers take them: valid UTF-8, and work for every core."""
+    limit_batches(docs.sparkSession)
     text = F.make_valid_utf8(whole_text()).alias("text")
     return spread(docs.select(F.col("doc_id").cast("long"), text, *others))
 
