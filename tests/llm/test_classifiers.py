@@ -1,6 +1,7 @@
 """The quality and toxicity models, on held-out labels and on cases made for their methods."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm.corpora import corpus, prose, words
 from tillroll.llm import jobs
+from tillroll.llm.corpus import read_corpus
 from tillroll.llm.quality import FactorisationMachine, score_quality, train_quality
 from tillroll.llm.quality_features import SparseRows
 from tillroll.llm.subwords import SubwordBags
@@ -88,6 +90,16 @@ def test_unseen_misspellings_are_caught_anywhere_in_a_text(spark):
     assert rows_of(drop_toxic(corpus(spark, enumerate(unseen)), model), "doc_id") == [(0,), (1,)]
 
 
+def test_toxic_documents_are_dropped_without_a_shuffle(spark, sample_dir, awkward_docs, no_docs):
+    model = jobs.toxicity_model(spark, sample_dir)
+    for docs in (read_corpus(spark, sample_dir), awkward_docs, no_docs):
+        kept = drop_toxic(docs, model)
+        assert kept.columns == docs.columns
+        assert not re.search("Exchange|Join", kept._jdf.queryExecution().executedPlan().toString())
+        passed = score_toxicity(docs, model).where("predicted = 0 AND doc_id IS NOT NULL")
+        assert rows_of(kept, "doc_id") == rows_of(passed, "doc_id")
+
+
 def test_bags_hold_the_character_ngrams_of_each_word():
     bags = SubwordBags.of(pa.array(["Éab, éab", "", "x abcdefgh", " ... "]))
     assert bags.sizes.tolist() == [2 * (2 + 1), 0, 7 + 6 + 5 + 4, 0]

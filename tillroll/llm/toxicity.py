@@ -7,18 +7,23 @@ show it: the labels must cover the languages that the model is to score.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import kept_documents, texts
+from tillroll.llm.corpus import limit_batches, texts, whole_text
 from tillroll.llm.ragged import slices
 from tillroll.llm.subwords import BUCKETS, SubwordBags
-from tillroll.llm.training import Adam, SampleBound, balanced_weights, labelled_sample, with_verdict
-from tillroll.sources.workspace import measured
+from tillroll.llm.training import (
+    THRESHOLD,
+    Adam,
+    SampleBound,
+    balanced_weights,
+    labelled_sample,
+    with_verdict,
+)
 
 DIMENSIONS = 8
 STEPS = 100
@@ -71,17 +76,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of no evidence. Rows are independent: each gives one result
     row, even where its id repeats or is null, and nothing is shuffled.
     """
-    return with_verdict(texts(docs).mapInArrow(partial(_score, model), "doc_id long, score double"))
+    return with_verdict(texts(docs).select("doc_id", _score(F.col("text"), model).alias("score")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that `score_toxicity` passes, with all their columns.
 
-    Rows without an id are left out, and rows that share one all go if any of them is toxic.
+    This is a filter on one scan, so no text is shuffled however many are toxic. Rows without an id
+    are left out, and rows that share one are each judged by their own text.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    verdicts = score_toxicity(docs, model).select("doc_id", (F.col("predicted") == 0).alias("kept"))
-    return kept_documents(docs, measured(verdicts))
+    limit_batches(docs.sparkSession)
+    is_clean = _score(F.make_valid_utf8(whole_text()), model) < THRESHOLD
+    return docs.where(F.col("doc_id").isNotNull() & is_clean)
 
 
 def fit_toxicity(sample: pa.Array, labels: np.ndarray) -> ToxicityModel:
@@ -124,9 +130,14 @@ def _leaning_ngrams(bags: SubwordBags, labels: np.ndarray) -> tuple[np.ndarray,
     return used[leaning > MIN_LOG_RATIO], leaning[leaning > MIN_LOG_RATIO]
 
 
-def _score(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    evidence = np.zeros(BUCKETS, np.float32)
-    evidence[model.buckets] = model.evidence()
-    for batch in slices(batches, "text", 2 << 20):
-        scores = model.probabilities(SubwordBags.of(batch["text"]).means(evidence))[:, 1]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+def _score(text: Column, model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        evidence = np.zeros(BUCKETS, np.float32)
+        evidence[model.buckets] = model.evidence()
+        for column in columns:
+            parts = slices([pa.record_batch({"text": column})], "text", 2 << 20)
+            means = [SubwordBags.of(part["text"]).means(evidence) for part in parts]
+            yield pa.array(model.probabilities(np.concatenate(means))[:, 1])
+
+    return toxicity(text)

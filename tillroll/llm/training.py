@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import whole_text
 from tillroll.sources.workspace import scratch
 
+THRESHOLD = 0.5
+
 
 class SampleBound(NamedTuple):
     """The most that a model is fitted on. Fitting holds about 40 bytes for each byte of text."""
@@ -53,8 +55,8 @@ def balanced_weights(labels: np.ndarray) -> np.ndarray:
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
-    """Add ``predicted``: 1 where the ``score`` is 0.5 or more, else 0."""
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    """Add ``predicted``: 1 where the ``score`` is `THRESHOLD` or more, else 0."""
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 class Adam:
