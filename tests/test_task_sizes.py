@@ -1,11 +1,14 @@
 """More input brings more tasks rather than larger ones. All facts and pages are made up."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import add_rows, fact
 from tests.comparing import assert_matches_sql, rows_of
 from tillroll.operators.task_sizes import bounded_scan
+from tillroll.plans import comparisons
 from tillroll.sources.store import TableStore
 from tillroll.streaming import totals
 
@@ -14,6 +17,21 @@ def largest_task(frame) -> int:
     return max(frame.rdd.glom().map(len).collect())
 
 
+def widest_stage(spark, action) -> int:
+    """The most tasks in any stage that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def test_a_batch_of_figures_is_reduced_in_bounded_tasks(
     spark, input_dir, output_dir, as_if_large, monkeypatch
 ):
@@ -48,3 +66,15 @@ def test_small_splits_stay_where_they_are(spark, size):
     scan = spark.range(size, numPartitions=15)
     shared, n_rows = bounded_scan(scan, 200)
     assert shared is scan and n_rows == size
+
+
+def test_the_cube_takes_more_tasks_for_more_facts(spark, input_dir, monkeypatch):
+    monkeypatch.setattr(comparisons, "CUBE_ROWS_PER_TASK", 100, raising=False)
+
+    def check_cube():
+        assert_matches_sql(comparisons.sales_cube(spark, input_dir), "sales_cube", input_dir)
+
+    for naics, n_tasks in [(11, 10), (44, 20)]:
+        facts = [fact(location_id=f"{place:04}", naics=naics) for place in range(1000)]
+        add_rows(input_dir, "stored_facts", facts)
+        assert widest_stage(spark, check_cube) == n_tasks

@@ -9,9 +9,13 @@ from tillroll.functions.amounts import ratio, sum_where, widened
 from tillroll.functions.periods import ANNUAL, GRAINS, calendar_year
 from tillroll.functions.places import is_anchor
 from tillroll.operators.distributions import concentration, exact_quantiles, with_standing
+from tillroll.operators.task_sizes import task_count
 from tillroll.operators.totals import sales_by, sums
 from tillroll.plans.inputs import read_facts, read_reported_facts, row_fingerprint
 
+# A task of the cube holds up to eight subtotals for each of its rows.
+CUBE_ROWS_PER_TASK = 200_000
+
 _COUNTY_SECTOR_PERIOD = ("county_name", "naics", "period_start")
 _SECTOR_PERIOD = ("naics", "period_start")
 
@@ -29,7 +33,9 @@ def sales_cube(spark: SparkSession, input_dir: str) -> DataFrame:
         for mask in product([True, False], repeat=len(keys))
     )
     # A location's cells are brought together first, so their eight copies are summed unshuffled.
-    expanded = cells.repartition("location_id").select(
+    # Spark would size these tasks by the cells alone, so their number is given.
+    n_tasks = task_count(spark, facts.count(), CUBE_ROWS_PER_TASK)
+    expanded = cells.repartition(n_tasks, "location_id").select(
         "location_id", F.inline(F.array(*subtotals)), "sales", "units"
     )
     by_location = expanded.groupBy("location_id", *keys).agg(*measures)
