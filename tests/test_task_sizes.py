@@ -1,15 +1,19 @@
 """More input brings more tasks rather than larger ones. All facts and pages are made up."""
 
 import uuid
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import add_rows, fact
+from tests.building import add_rows, data_row, fact, report_html, report_page, sector_page
 from tests.comparing import assert_matches_sql, rows_of
 from tillroll.operators.task_sizes import bounded_scan
-from tillroll.plans import comparisons
+from tillroll.plans import collection, comparisons, flows
 from tillroll.sources.store import TableStore
+from tillroll.sources.tables import read_table
+from tillroll.sources.workspace import scratch_folder
 from tillroll.streaming import totals
 
 
@@ -78,3 +82,42 @@ def test_the_cube_takes_more_tasks_for_more_facts(spark, input_dir, monkeypatch)
         facts = [fact(location_id=f"{place:04}", naics=naics) for place in range(1000)]
         add_rows(input_dir, "stored_facts", facts)
         assert widest_stage(spark, check_cube) == n_tasks
+
+
+def add_reports(input_dir, count: int) -> None:
+    html = report_html(data_row(), data_row())
+    pages = [report_page(n, html, location_seq=n) for n in range(count)]
+    add_rows(input_dir, "report_pages", pages)
+    add_rows(input_dir, "sector_pages", [sector_page(1, ("44", "Shops"))])
+    for table in ("form_pages", "sector_labels"):
+        add_rows(input_dir, table, [])
+
+
+@pytest.mark.parametrize(
+    "job, n_rows", [(flows.run_saved_pages_to_store, 6400), (collection.load_page_folder, 3201)]
+)
+def test_small_pages_are_read_many_to_a_task(spark, input_dir, job, n_rows):
+    def check_rows():
+        assert job(spark, input_dir).count() == n_rows
+
+    add_reports(input_dir, 3200)
+    # Listing 64 subfolders and the log is the widest stage; 32 pages to a task would take 100.
+    assert widest_stage(spark, check_rows) <= 65
+
+
+def test_saved_reports_are_spread_over_subfolders(spark, input_dir, tmp_path):
+    add_reports(input_dir, 640)
+    flows.save_reports(read_table(spark, input_dir, "report_pages"), f"{tmp_path}/pages")
+    files = list((tmp_path / "pages").rglob("*.html"))
+    assert len(files) == 640 and len({file.parent for file in files}) > 32
+
+
+def test_a_scratch_folder_goes_with_all_its_branches_and_nothing_else(spark):
+    with scratch_folder(spark) as other:
+        (kept := Path(urlsplit(other).path)).mkdir()
+        with scratch_folder(spark) as folder:
+            root = Path(urlsplit(folder).path)
+            for branch in range(40):
+                (root / str(branch)).mkdir(parents=True)
+                (root / str(branch) / "1.html").write_text("<p>")
+        assert not root.exists() and kept.exists()

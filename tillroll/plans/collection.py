@@ -19,7 +19,8 @@ from tillroll.operators.forms import (
 )
 from tillroll.operators.reports import EMPTY, LOADED, SINGLE_ROW
 from tillroll.plans.inputs import read_parsed_reports
-from tillroll.sources.documents import read_page_folder, save_page_folder
+from tillroll.session import session_settings
+from tillroll.sources.documents import SMALL_FILES, read_page_folder, save_page_folder
 from tillroll.sources.tables import read_documents, read_table
 from tillroll.sources.workspace import output_folder, scratch_folder, write_table
 
@@ -137,8 +138,9 @@ def load_page_folder(
         if page_dir is None:
             save_page_folder(_stored_pages(spark, input_dir).where(F.col("html") != ""), copies)
         files = read_page_folder(spark, page_dir or copies)
-        write_table(files.where(~is_named).select("path"), f"{folder}/misnamed_files")
-        documents = write_table(files.where(is_named), f"{folder}/documents")
+        with session_settings(spark, SMALL_FILES):
+            write_table(files.where(~is_named).select("path"), f"{folder}/misnamed_files")
+            documents = write_table(files.where(is_named), f"{folder}/documents")
     return documents.select(
         "kind",
         "page_id",

@@ -35,9 +35,14 @@ from tillroll.plans.exports import (
 )
 from tillroll.plans.ingest import compile_slice_files
 from tillroll.plans.inputs import read_csv_documents, read_sectors
-from tillroll.session import side_by_side
+from tillroll.session import session_settings, side_by_side
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.documents import read_csv_folder, read_html_files, save_page_folder
+from tillroll.sources.documents import (
+    SMALL_FILES,
+    read_csv_folder,
+    read_html_files,
+    save_page_folder,
+)
 from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.workspace import (
     checkpointed,
@@ -51,6 +56,8 @@ REQUEST_LOG = "request_log.csv"
 REQUEST_LOG_SCHEMA = (
     "file_name string, page_id bigint, location_seq bigint, url string, fetched_at timestamp_ntz"
 )
+# Executors share the listing of more than 32 subfolders; a flat folder is listed by one thread.
+REPORT_FOLDERS = 64
 
 _SLICE_FACT_COLUMNS = (
     "slice_no", "record_no", *(name for name in FACT_COLUMNS if name not in ROW_IDENTITY),
@@ -110,7 +117,8 @@ def run_saved_pages_to_store(
             save_reports(read_table(spark, input_dir, "report_pages"), page_dir := copies)
         log = with_request(read_csv(spark, f"{page_dir}/{REQUEST_LOG}", REQUEST_LOG_SCHEMA))
         # Files are parsed where they are read, so that the join with the log moves no markup.
-        files = store(parse_tables(read_html_files(spark, page_dir)))
+        with session_settings(spark, SMALL_FILES):
+            files = store(parse_tables(read_html_files(spark, page_dir)))
         pages = log.join(files.drop("path"), "file_name", "left")
         pages = store(pages.fillna({"status": MALFORMED, "n_rows": 0}))
         unlogged = files.join(log, "file_name", "anti").select("path")
@@ -130,9 +138,10 @@ def run_saved_pages_to_store(
 
 
 def save_reports(pages: DataFrame, page_dir: str) -> None:
-    """Save stored responses as HTML files beside their request log."""
-    save_page_folder(pages.withColumn("kind", F.lit("report")), page_dir)
-    file_name = F.format_string("report/%d.html", "page_id").alias("file_name")
+    """Save stored responses as HTML files in subfolders, beside their request log."""
+    subfolder = F.format_string("report-%d", F.pmod(F.hash("page_id"), REPORT_FOLDERS))
+    save_page_folder(pages.withColumn("kind", subfolder), page_dir)
+    file_name = F.format_string("%s/%d.html", subfolder, "page_id").alias("file_name")
     log = pages.select(file_name, "page_id", "location_seq", "url", "fetched_at")
     write_csv(log, f"{page_dir}/{REQUEST_LOG}")
 
