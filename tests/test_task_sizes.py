@@ -4,13 +4,18 @@ import uuid
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.building import add_rows, data_row, fact, report_html, report_page, sector_page
 from tests.comparing import assert_matches_sql, rows_of
 from tillroll.operators.task_sizes import bounded_scan
 from tillroll.plans import collection, comparisons, flows
+from tillroll.session import session_settings
+from tillroll.sources.footers import split_rows
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_table
 from tillroll.sources.workspace import scratch_folder
@@ -58,6 +63,44 @@ def test_a_batch_of_figures_is_reduced_in_bounded_tasks(
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
 
 
+def test_a_first_batch_of_figures_is_read_once(spark, input_dir, monkeypatch):
+    wait, rows_read = StreamingQuery.awaitTermination, []
+
+    def noted_wait(query):
+        wait(query)
+        rows_read.extend(batch.numInputRows for batch in query.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noted_wait)
+    keys = ("county_name", "datetyp", "period_start", "naics")
+    facts = [fact(), fact(), fact(sales=11), *(fact(**{key: None}) for key in keys)]
+    add_rows(input_dir, "stored_facts", facts)
+    add_rows(input_dir, "stored_facts", [])
+    result = totals.stream_county_totals(spark, input_dir)
+    assert_matches_sql(result, "stream_county_totals", input_dir)
+    assert rows_read == [len(facts)]
+
+
+@pytest.mark.parametrize("group_rows", [70, 3000])
+def test_footers_tell_the_rows_of_each_split(spark, tmp_path, group_rows):
+    for name, size in [("large 100%", 3000), ("small", 5), ("empty", 0)]:
+        numbers = pa.table({"id": pa.array(range(size), pa.int64())})
+        pq.write_table(numbers, tmp_path / name, row_group_size=group_rows)
+    small = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, small):
+        scan = spark.read.parquet(str(tmp_path))
+        assert split_rows(scan) == scan.rdd.glom().map(len).collect()
+        shared, n_rows = bounded_scan(scan, 200)
+        assert n_rows == 3005 and largest_task(shared) <= 400
+
+
+def test_a_scan_that_skips_a_damaged_file_is_counted(spark, input_dir):
+    # The damage is made up for the test.
+    add_rows(input_dir, "stored_facts", [fact()]).with_name("cut.parquet").write_text("PAR1")
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        scan = read_table(spark, input_dir, "stored_facts")
+        assert split_rows(scan) is None and bounded_scan(scan, 200) == (scan, 1)
+
+
 def test_a_large_split_is_shared_out_even_if_its_rows_are_copies(spark):
     copies = spark.range(3000, numPartitions=1).select((F.col("id") % 1).alias("id"))
     shared, n_rows = bounded_scan(copies, 200)

stream_county_totals: drop the passes that only count rows

Symptom: Every batch was read in full just to size its tasks, and its cached changes were counted before being written.
Evidence: On 6,225,431 facts in one batch the job read 12,628,533 rows in 6 scans and 15 stages; the sizing pass alone read 6,225,431.
Fix: Take the rows of each split from the Parquet footers, counting only where there are none, and let the first write fill the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1099 -> 1106 s, shuffle 5.47 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 14.55 -> 9.57 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5401 -> 5091 s, shuffle 36.60 -> 36.63 GB, spill 0.00 -> 0.00 GB, read 79.67 -> 52.75 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1104 -> 979 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 12.36 -> 8.10 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,6 +9,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.footers import split_rows
+
 _RUNS_PER_TASK = 256
 
 
@@ -22,10 +24,15 @@ def bounded_scan(scan: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
 
     They are shuffled only if a split holds more, as one large row group does. They go in runs of
     neighbours, so copies spread too, and unlike a round robin this needs no sort.
+
+    A Parquet scan is sized by its footers, so rows that it filters out count too. Any other is
+    read once more to count its rows.
     """
-    splits = scan.groupBy(F.spark_partition_id()).count()
-    n_rows, largest = splits.agg(F.sum("count"), F.max("count")).first()
-    if n_rows and largest > 2 * rows_per_task:
+    sizes = split_rows(scan)
+    if sizes is None:
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    n_rows = sum(sizes)
+    if n_rows and max(sizes) > 2 * rows_per_task:
         run = F.floor(F.monotonically_increasing_id() / math.ceil(rows_per_task / _RUNS_PER_TASK))
         scan = scan.repartition(task_count(scan.sparkSession, n_rows, rows_per_task), run)
-    return scan, n_rows or 0
+    return scan, n_rows

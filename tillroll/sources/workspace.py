@@ -79,15 +79,19 @@ def scratch(spark: SparkSession, compression: str | None = None) -> Iterator[Sto
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the writes of one block. Lost partitions are computed again."""
+def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep a frame for the writes of one block. Lost partitions are computed again.
+
+    If ``eager`` it is filled first, or writes that run side by side would each compute it. Writes
+    that take turns need no such pass.
+    """
     # By default a cached plan keeps all its shuffle partitions, however small they are.
     merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with session_settings(frame.sparkSession, merge_partitions):
         frame.persist()
     try:
-        # Filled first, or writes that run side by side would each compute it.
-        frame.count()
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

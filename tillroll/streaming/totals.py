@@ -94,7 +94,7 @@ def _apply_figures(store: TableStore, stored: DataFrame, arrived: DataFrame) ->
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .where(old.isNull() | (new > old))
     )
-    with cached(changes):
+    with cached(changes, eager=False):
         both_entries = F.inline(F.array(_entry(new, 1), _entry(old, -1)))
         entries = changes.select("datetyp", "period_start", both_entries)
         store.append(ACCEPTED_ROWS, changes.select(*FIGURE, "new.*"))
