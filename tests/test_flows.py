@@ -114,6 +114,48 @@ def test_from_saved_pages_to_state_totals(spark, input_dir, output_dir, tmp_path
     assert rows_of(exports.export_state_annual(spark, output_dir)) == [(YEAR, 7, 6)]
 
 
+def test_repeated_and_incomplete_log_entries_each_count(spark, input_dir, output_dir, tmp_path):
+    # The gaps and repeats in this log are made up for the test.
+    url, moment = report_page(1, None)["url"], "2018-09-01T10:00:00"
+    log = [
+        ["file_name", "page_id", "location_seq", "url", "fetched_at"],
+        *[["twice.html", 1, 1, url, moment]] * 2,
+        [None, 2, 2, url, moment],
+        ["no id.html", None, 3, url, moment],
+        ["empty.html", 4, 4, url, moment],
+        ["older.html", 0, 1, url, moment],
+        ["state.html", 5, 5, None, None],
+    ]
+    html = report_html(data_row("$7"), data_row("n/a"))
+    (page_dir := tmp_path / "pages").mkdir()
+    for name in ("twice", "no id", "older", "state", "stray"):
+        (page_dir / f"{name}.html").write_text(html)
+    (page_dir / "empty.html").touch()
+    (page_dir / flows.REQUEST_LOG).write_text(csv_text(log))
+    add_sectors(input_dir)
+
+    def written(table: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{output_dir}/{table}"), *columns)
+
+    facts = flows.run_saved_pages_to_store(spark, input_dir, output_dir, page_dir=str(page_dir))
+    assert rows_of(facts, "county_name", "sales") == [("Ash County", 7)] * 2
+    assert written("page_statuses", "page_id", "file_name", "status", "n_rows") == [
+        (None, "no id.html", "loaded", 2),
+        (0, "older.html", "loaded", 2),
+        *[(1, "twice.html", "loaded", 2)] * 2,
+        (2, None, "malformed", 0),
+        (4, "empty.html", "malformed", 0),
+        (5, "state.html", "loaded", 2),
+    ]
+    assert len(written("raw_rows")) == 10
+    assert [path.rpartition("/")[2] for (path,) in written("unlogged_files")] == ["stray.html"]
+    rejected = (
+        1, 1, 1, "2009 Annual", "44", "n/a", "3", "Unincorporated Ash County", "0100", "2",
+        datetime(2018, 9, 1, 10), "Ash County", "invalid total_taxable",
+    )
+    assert written("rejected_rows") == [rejected] * 2
+
+
 def test_raw_rows_can_be_stored_for_the_jobs_on_stored_facts(spark, input_dir, output_dir):
     add_rows(input_dir, "slice_rows", [raw_row(), raw_row(row_pos=1, total_taxable="D")])
     stored = cleaning.store_facts(spark, input_dir, output_dir)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import add_rows, data_row, report_html, report_page
+from tests.building import add_rows, data_row, report_html, report_page, sector_page
 from tillroll.jobs import JOBS
 from tillroll.operators.facts import clean_facts, latest_figures
 from tillroll.operators.reports import is_loaded, parse_reports, report_rows
@@ -49,6 +49,18 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def reports_dir(input_dir) -> str:
+    """Made-up reports of eight counties, each with a year, a quarter and an invalid row."""
+    rows = data_row(), data_row(period="2009 Quarter 2"), data_row("n/a")
+    for n in range(8):
+        html = report_html(*rows, name=f"Unincorporated County {n}")
+        add_rows(input_dir, "report_pages", [report_page(n, html, location_seq=n)])
+    add_rows(input_dir, "sector_pages", [sector_page(1, ("44", "Shops"))])
+    add_rows(input_dir, "sector_labels", [])
+    return input_dir
+
+
 @pytest.fixture
 def inner_frames(spark, monkeypatch) -> dict:
     """Gathers every frame that a job writes or checkpoints, with its plan before it runs."""
@@ -94,6 +106,13 @@ def test_no_page_is_shuffled_where_nothing_can_be_broadcast(
     assert "page_id" in shuffled and "html" not in shuffled
 
 
+def test_saved_pages_and_their_log_are_read_and_stored_once(spark, reports_dir, inner_frames):
+    JOBS["run_saved_pages_to_store"](spark, reports_dir)
+    plans = "".join(inner_frames.values())
+    assert plans.count("FileScan csv") == plans.count("FileScan binaryFile") == 1
+    assert sum("rows" in frame.columns for frame in inner_frames) == 1
+
+
 def test_csv_files_are_numbered_where_they_lie(spark, tmp_path):
     (tmp_path / "slice_1.csv").write_text("Year\n2009\n" * 10_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

run_saved_pages_to_store: match files and log in one join

Symptom: Parsed pages were stored twice, and files and log were read and joined a second time to find unlogged files.
Evidence: On 19,892 pages the log and the parsed files were each scanned twice, and a 34 MB table was written only to feed those joins.
Fix: Parse straight into one full outer join and store its result, which holds both the logged pages and the unlogged files.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1427 -> 1288 s, shuffle 1.23 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 236 MB; at 6 GB of input CPU 6408 -> 5317 s, shuffle 7.19 -> 3.85 GB, spill 2.38 -> 0.00 GB, read 45.09 -> 30.99 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 872 -> 269 MB; with hot keys, at 1 GB of input CPU 1406 -> 1238 s, shuffle 1.23 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 236 MB.

@@ -118,10 +118,9 @@ def run_saved_pages_to_store(
         log = with_request(read_csv(spark, f"{page_dir}/{REQUEST_LOG}", REQUEST_LOG_SCHEMA))
         # Files are parsed where they are read, so that the join with the log moves no markup.
         with session_settings(spark, SMALL_FILES):
-            files = store(parse_tables(read_html_files(spark, page_dir)))
-        pages = log.join(files.drop("path"), "file_name", "left")
-        pages = store(pages.fillna({"status": MALFORMED, "n_rows": 0}))
-        unlogged = files.join(log, "file_name", "anti").select("path")
+            matched = store(_match_files(log, parse_tables(read_html_files(spark, page_dir))))
+        pages = matched.where(F.col("path").isNull()).drop("path")
+        unlogged = matched.where(F.col("path").isNotNull()).select("path")
         current = current_page_rows(pages)
         cleaned = stored_layout(typed_rows(current))
         facts, sectors, *_ = side_by_side(
@@ -137,6 +136,16 @@ def run_saved_pages_to_store(
     return facts
 
 
+def _match_files(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Each log entry with its parsed file, and the unlogged files, which alone keep a ``path``."""
+    matched = log.withColumn("is_logged", F.lit(True)).join(files, "file_name", "full")
+    return (
+        matched.withColumn("path", F.when(F.col("is_logged").isNull(), F.col("path")))
+        .drop("is_logged")
+        .fillna({"status": MALFORMED, "n_rows": 0})
+    )
+
+
 def save_reports(pages: DataFrame, page_dir: str) -> None:
     """Save stored responses as HTML files in subfolders, beside their request log."""
     subfolder = F.format_string("report-%d", F.pmod(F.hash("page_id"), REPORT_FOLDERS))
