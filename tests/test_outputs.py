@@ -2,15 +2,18 @@
 
 import hashlib
 import itertools
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.building import add_rows, csv_files, csv_text, fact, raw_row, sector_page
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tillroll.jobs import JOBS
 from tillroll.operators.facts import InvalidMeasureError
+from tillroll.operators.totals import COUNTY_EXPORTS, STATE_EXPORTS
 from tillroll.plans import charts, cleaning, collection, exports, ingest, pages_to_chart
+from tillroll.plans.inputs import read_facts, read_sectors
 from tillroll.sources.csv_files import read_csv
 
 
@@ -59,6 +62,31 @@ def test_export_files_are_in_key_order(spark, awkward_dir, output_dir, as_if_lar
         assert len(files) > 1 and records == sorted(records)
 
 
+@pytest.mark.parametrize("chosen", [STATE_EXPORTS, COUNTY_EXPORTS + STATE_EXPORTS])
+def test_exports_written_together_equal_those_written_alone(
+    spark, input_dir, output_dir, with_sectors, as_if_large, chosen
+):
+    def records(folder: str) -> list[list[str]]:
+        files = csv_files(f"{output_dir}/{folder}")
+        return files[0][:1] + [record for file in files for record in file[1:]]
+
+    values = {
+        "county_name": ["Ash County", "Birch County", "", None],
+        "datetyp": ["A", "Q", "M", None],
+        "period_start": [date(2009, 1, 1), date(2010, 1, 1), None],
+        "naics": [11, 44, 45, 77, None],
+    }
+    keys = itertools.product(*values.values())
+    facts = [fact(**dict(zip(values, key)), sales=n - 50) for n, key in enumerate(keys)]
+    add_rows(input_dir, "stored_facts", facts * 2)
+    stored = read_facts(spark, input_dir).withColumnRenamed("period_start", "date")
+    exports.write_exports(stored, read_sectors(spark, input_dir), f"{output_dir}/together", chosen)
+    for export in chosen:
+        JOBS[f"export_{export.name}"](spark, input_dir, f"{output_dir}/alone")
+        together = records(f"together/{export.name}")
+        assert len(together) > 2 and together == records(f"alone/{export.name}")
+
+
 def test_sorted_fact_files_are_in_line_order(spark, input_dir, output_dir, as_if_large):
     add_rows(input_dir, "stored_facts", [fact()] * 290 + [fact(sales=n) for n in range(10)])
     exports.export_sorted_facts(spark, input_dir, output_dir)

@@ -113,6 +113,13 @@ def test_saved_pages_and_their_log_are_read_and_stored_once(spark, reports_dir,
     assert sum("rows" in frame.columns for frame in inner_frames) == 1
 
 
+def test_state_exports_are_not_summed_by_county_first(spark, reports_dir, inner_frames):
+    JOBS["run_saved_pages_to_store"](spark, reports_dir)
+    exports = [frame for frame in inner_frames if "date" in frame.columns]
+    shuffled = set().union(*map(shuffled_columns, exports))
+    assert len(exports) == 3 and "naics" in shuffled and "county_name" not in shuffled
+
+
 def test_csv_files_are_numbered_where_they_lie(spark, tmp_path):
     (tmp_path / "slice_1.csv").write_text("Year\n2009\n" * 10_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

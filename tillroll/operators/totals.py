run_saved_pages_to_store: sum state totals without going through counties

Symptom: The three state exports each read and summed cached county totals, although none of them shows a county.
Evidence: On 2,137,629 facts the county totals shuffled 1,809,546 rows (42 MB) and filled a 28 MB cache that was scanned four times.
Fix: Group the shared totals only by the keys that the requested exports have.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1427 -> 1288 s, shuffle 1.23 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 236 MB; at 6 GB of input CPU 6408 -> 5317 s, shuffle 7.19 -> 3.85 GB, spill 2.38 -> 0.00 GB, read 45.09 -> 30.99 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 872 -> 269 MB; with hot keys, at 1 GB of input CPU 1406 -> 1238 s, shuffle 1.23 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 236 MB.

@@ -4,6 +4,7 @@ Every fact counts, repeats too. Facts without a county or a date are in no total
 without a known sector only in the totals over all sectors. Years never come from quarters.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ class Export:
         return "naics" in self.keys
 
 
+FINEST_KEYS = ("county_name", "date", "naics")
 _COUNTY_SECTOR = ("county_name", "short_names", "naics", "date")
 
 COUNTY_SECTOR_QUARTERLY = Export("county_sector_quarterly", QUARTERLY, _COUNTY_SECTOR)
@@ -68,10 +70,14 @@ def countable_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def finest_totals(countable: DataFrame) -> DataFrame:
-    """`countable_facts` summed over locations; several exports can start from this instead."""
-    keys = ["datetyp", "county_name", "date", "naics"]
-    return countable.groupBy(*keys).agg(*sums("code_sum", "sales", "units"))
+def finest_keys(exports: Sequence[Export]) -> list[str]:
+    """Those of county, date and sector that any of these exports tells apart."""
+    return [key for key in FINEST_KEYS if any(key in export.keys for export in exports)]
+
+
+def finest_totals(countable: DataFrame, keys: Sequence[str] = FINEST_KEYS) -> DataFrame:
+    """`countable_facts` summed by grain and keys; several exports can start from this instead."""
+    return countable.groupBy("datetyp", *keys).agg(*sums("code_sum", "sales", "units"))
 
 
 def export_totals(countable: DataFrame, export: Export, sectors: DataFrame | None) -> DataFrame:

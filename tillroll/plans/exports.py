@@ -79,7 +79,7 @@ def write_exports(
 
     These are told apart by ``scope`` (county or state), ``detail`` (sector or all) and ``datetyp``.
     """
-    finest = totals.finest_totals(totals.countable_facts(facts))
+    finest = totals.finest_totals(totals.countable_facts(facts), totals.finest_keys(exports))
 
     def write(export: totals.Export) -> DataFrame:
         def key(name: str, data_type: str) -> Column:
