@@ -120,6 +120,17 @@ def test_state_exports_are_not_summed_by_county_first(spark, reports_dir, inner_
     assert len(exports) == 3 and "naics" in shuffled and "county_name" not in shuffled
 
 
+def test_county_exports_need_no_shuffle_of_their_own(spark, reports_dir, as_if_large, inner_frames):
+    JOBS["run_pages_to_chart"](spark, reports_dir)
+    own_steps = [
+        plan.partition("InMemoryRelation")[0]
+        for frame, plan in inner_frames.items()
+        if frame.columns[0] == "county_name"
+    ]
+    assert not any(re.search(r"\bExchange|HashAggregate", steps) for steps in own_steps)
+    assert sorted("Aggregate" in steps for steps in own_steps) == [False, False, True, True]
+
+
 def test_csv_files_are_numbered_where_they_lie(spark, tmp_path):
     (tmp_path / "slice_1.csv").write_text("Year\n2009\n" * 10_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

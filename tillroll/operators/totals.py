@@ -80,13 +80,22 @@ def finest_totals(countable: DataFrame, keys: Sequence[str] = FINEST_KEYS) -> Da
     return countable.groupBy("datetyp", *keys).agg(*sums("code_sum", "sales", "units"))
 
 
-def export_totals(countable: DataFrame, export: Export, sectors: DataFrame | None) -> DataFrame:
-    """The rows of one export, from `countable_facts`. Labels join the finished sums."""
+def export_totals(
+    countable: DataFrame, export: Export, sectors: DataFrame | None, summed_by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of one export, from `countable_facts`. Labels join the finished sums.
+
+    For `finest_totals`, ``summed_by`` names their keys. An export by sector that has just those
+    takes the rows as they are.
+    """
     measures = sums("sales", "units")
     if export.sums_codes:
         measures.insert(0, F.sum("code_sum").alias("naics"))
     keys = [key for key in export.keys if key != "short_names"]
-    totals = countable.where(F.col("datetyp") == export.grain).groupBy(*keys).agg(*measures)
+    totals = countable.where(F.col("datetyp") == export.grain)
+    is_summed = export.by_sector and set(keys) == set(summed_by)
+    if not is_summed:
+        totals = totals.groupBy(*keys).agg(*measures)
     if export.by_sector:
         totals = with_labels(totals, sectors, "inner").select(*export.keys, "sales", "units")
     return totals
