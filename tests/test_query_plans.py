@@ -24,6 +24,11 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def after_cache(plan: str) -> str:
+    """The steps of a plan that follow its cached table; all of them if it has none."""
+    return plan.partition("InMemoryRelation")[0]
+
+
 def shuffled_columns(frame) -> set[str]:
     def items(sequence) -> list:
         return [sequence.apply(i) for i in range(sequence.size())]
@@ -123,7 +128,7 @@ def test_state_exports_are_not_summed_by_county_first(spark, reports_dir, inner_
 def test_county_exports_need_no_shuffle_of_their_own(spark, reports_dir, as_if_large, inner_frames):
     JOBS["run_pages_to_chart"](spark, reports_dir)
     own_steps = [
-        plan.partition("InMemoryRelation")[0]
+        after_cache(plan)
         for frame, plan in inner_frames.items()
         if frame.columns[0] == "county_name"
     ]
@@ -131,6 +136,12 @@ def test_county_exports_need_no_shuffle_of_their_own(spark, reports_dir, as_if_l
     assert sorted("Aggregate" in steps for steps in own_steps) == [False, False, True, True]
 
 
+def test_the_chart_and_the_wide_file_parse_no_export_again(spark, reports_dir, inner_frames):
+    JOBS["run_pages_to_chart"](spark, reports_dir)
+    plans = [plan for frame, plan in inner_frames.items() if "county" in frame.columns]
+    assert len(plans) == 2 and not any("FileScan" in after_cache(plan) for plan in plans)
+
+
 def test_csv_files_are_numbered_where_they_lie(spark, tmp_path):
     (tmp_path / "slice_1.csv").write_text("Year\n2009\n" * 10_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

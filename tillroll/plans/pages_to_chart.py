@@ -15,7 +15,7 @@ from tillroll.session import side_by_side
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.stages import Stages, files_fingerprint
 from tillroll.sources.tables import table_path
-from tillroll.sources.workspace import output_folder, write_table
+from tillroll.sources.workspace import cached, output_folder, write_table
 
 _INPUT_TABLES = ("report_pages", "sector_pages", "sector_labels")
 # What a later stage reads of each table that an earlier one wrote.
@@ -84,14 +84,16 @@ def _export(spark: SparkSession, folder: str) -> None:
 
 def _chart(spark: SparkSession, folder: str) -> None:
     annual = read_annual_export(spark, folder)
-    labels = occurring_labels(annual)
-    points = stack_points(total_bars(annual, labels))
-    points = points.select("county", "x", "z", "series_idx", "y", "y0", "y1")
-    side_by_side(
-        spark,
-        lambda: write_wide_file(annual, labels, folder),
-        lambda: write_table(points, f"{folder}/chart_points"),
-    )
+    # Listing the labels parses the CSV files and fills the cache for the two writes.
+    with cached(annual.select("county_name", "short_names", "date", "sales"), eager=False) as sales:
+        labels = occurring_labels(sales)
+        points = stack_points(total_bars(sales, labels))
+        points = points.select("county", "x", "z", "series_idx", "y", "y0", "y1")
+        side_by_side(
+            spark,
+            lambda: write_wide_file(sales, labels, folder),
+            lambda: write_table(points, f"{folder}/chart_points"),
+        )
 
 
 def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
