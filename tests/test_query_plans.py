@@ -118,6 +118,13 @@ def test_saved_pages_and_their_log_are_read_and_stored_once(spark, reports_dir,
     assert sum("rows" in frame.columns for frame in inner_frames) == 1
 
 
+def test_no_page_is_shuffled_to_find_rejected_rows(spark, reports_dir, as_if_large, inner_frames):
+    JOBS["run_saved_pages_to_store"](spark, reports_dir)
+    (rejects,) = [frame for frame in inner_frames if "reason" in frame.columns]
+    shuffled = shuffled_columns(rejects)
+    assert "page_id" in shuffled and "rows" not in shuffled
+
+
 def test_state_exports_are_not_summed_by_county_first(spark, reports_dir, inner_frames):
     JOBS["run_saved_pages_to_store"](spark, reports_dir)
     exports = [frame for frame in inner_frames if "date" in frame.columns]

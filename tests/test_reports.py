@@ -17,7 +17,13 @@ from tests.building import (
     table_row,
 )
 from tests.comparing import rows_of
-from tillroll.operators.facts import current_page_rows, with_counties
+from tillroll.operators.facts import (
+    current_page_rows,
+    placed_pages,
+    rejected_page_rows,
+    rejected_rows,
+    with_counties,
+)
 from tillroll.operators.reports import is_loaded, newest_pages, parse_reports, report_rows
 from tillroll.plans.ingest import audit_report_pages, ingest_reports, recover_irregular_tables
 from tillroll.sources.tables import read_table
@@ -60,6 +66,13 @@ def test_placing_pages_gives_the_same_facts_as_placing_rows(spark, awkward_dir):
     assert rows_of(current_page_rows(parsed), *by_row.columns) == rows_of(by_row) != []
 
 
+def test_rejects_are_the_same_whether_picked_before_or_after_placing(spark, awkward_dir):
+    parsed = parse_reports(read_table(spark, awkward_dir, "report_pages"))
+    placed = placed_pages(parsed)
+    before, after = rejected_page_rows(parsed, placed), rejected_rows(current_page_rows(parsed))
+    assert before.dtypes == after.dtypes and rows_of(before) == rows_of(after) != []
+
+
 def test_damaged_pages_give_back_the_rows_of_the_sound_one(spark, input_dir):
     spacer = table_row("continued", "&nbsp;")
     damaged = [

run_saved_pages_to_store: pick rejected rows before joining their counties

Symptom: Once the list of current pages is too large to broadcast, every loaded page is shuffled again just to find the rejected rows.
Evidence: On 1,992 pages with broadcasts off, the facts and the 1,059 rejects each shuffled the same 6.0 MB of pages.
Fix: Keep the list of current pages for both writes, and filter for invalid measures ahead of the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1427 -> 1288 s, shuffle 1.23 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.17 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 236 MB; at 6 GB of input CPU 6408 -> 5317 s, shuffle 7.19 -> 3.85 GB, spill 2.38 -> 0.00 GB, read 45.09 -> 30.99 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 872 -> 269 MB; with hot keys, at 1 GB of input CPU 1406 -> 1238 s, shuffle 1.23 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 5.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 236 MB.

@@ -58,15 +58,29 @@ def with_counties(raw: DataFrame) -> DataFrame:
     return rows.join(measured(counties_by_report(rows)), "location_seq", "left")
 
 
-def current_page_rows(parsed: DataFrame) -> DataFrame:
+def placed_pages(parsed: DataFrame) -> DataFrame:
+    """``page_id, county_name`` of each location's newest loaded page, computed once."""
+    newest = location_rows(newest_pages(parsed.where(is_loaded()), "location_id", "location_name"))
+    return measured(with_counties_by_place(newest).select("page_id", "county_name"))
+
+
+def current_page_rows(parsed: DataFrame, placed: DataFrame | None = None) -> DataFrame:
     """`with_counties` for the rows of each location's newest loaded page.
 
     Pages are chosen and placed before they are taken apart, so no row of another page is made.
+    A caller that already has the `placed_pages` can pass them.
     """
-    loaded = parsed.where(is_loaded())
-    newest = location_rows(newest_pages(loaded, "location_id", "location_name"))
-    placed = measured(with_counties_by_place(newest).select("page_id", "county_name"))
-    return report_rows(location_rows(loaded).join(placed, "page_id"), "fetched_at", "county_name")
+    if placed is None:
+        placed = placed_pages(parsed)
+    loaded = location_rows(parsed.where(is_loaded()))
+    return report_rows(loaded.join(placed, "page_id"), "fetched_at", "county_name")
+
+
+def rejected_page_rows(parsed: DataFrame, placed: DataFrame) -> DataFrame:
+    """The `rejected_rows` of `current_page_rows`, picked first so that the join moves no page."""
+    rows = report_rows(location_rows(parsed), "fetched_at")
+    rejects = rejected_rows(rows).join(placed, "page_id")
+    return rejects.select(*rows.columns, "county_name", "reason")
 
 
 def checked_rows(placed: DataFrame) -> DataFrame:

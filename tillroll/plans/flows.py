@@ -12,7 +12,8 @@ from tillroll.operators.facts import (
     ROW_IDENTITY,
     current_page_rows,
     location_rows,
-    rejected_rows,
+    placed_pages,
+    rejected_page_rows,
     stored_layout,
     typed_rows,
 )
@@ -121,13 +122,13 @@ def run_saved_pages_to_store(
             matched = store(_match_files(log, parse_tables(read_html_files(spark, page_dir))))
         pages = matched.where(F.col("path").isNull()).drop("path")
         unlogged = matched.where(F.col("path").isNotNull()).select("path")
-        current = current_page_rows(pages)
-        cleaned = stored_layout(typed_rows(current))
+        placed = placed_pages(pages)
+        cleaned = stored_layout(typed_rows(current_page_rows(pages, placed)))
         facts, sectors, *_ = side_by_side(
             spark,
             lambda: write_table(cleaned, table_path(folder, "stored_facts")),
             lambda: checkpointed(read_sectors(spark, input_dir)),
-            lambda: write_table(rejected_rows(current), f"{folder}/rejected_rows"),
+            lambda: write_table(rejected_page_rows(pages, placed), f"{folder}/rejected_rows"),
             lambda: write_table(report_rows(pages), f"{folder}/raw_rows"),
             lambda: write_table(page_statuses(pages), f"{folder}/page_statuses"),
             lambda: write_table(unlogged, f"{folder}/unlogged_files"),
